@@ -61,3 +61,43 @@ def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return ingest.access_lines(read_log(spark, data_dir, "access_log"), on_error=ingest.QUARANTINE).rejected
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+_PARSED_LINES = r"""
+WITH s AS (SELECT seq, string_split(line, ' ') AS f FROM access_log WHERE line IS NOT NULL AND line <> ''),
+t AS (SELECT seq, f, CASE
+        WHEN regexp_full_match(f[4], '\d{2}/\d{2}/\d{4}:\d{2}:\d{2}:\d{2}') THEN f[4]
+        WHEN regexp_full_match(f[4], '\d{2}/\d{2}/\d{2}:\d{2}:\d{2}:\d{2}') THEN substr(f[4], 1, 6) || '20'
+             || substr(f[4], 7) END AS tf
+      FROM s WHERE len(f) >= 7),
+e AS (SELECT f[1] AS ip, f[2] AS user_id, try_strptime(tf, '%d/%m/%Y:%H:%M:%S')::TIMESTAMP AS ts, f[6] AS method,
+             f[7] AS url, seq FROM t)
+"""
+
+# Parsed access events of the valid lines.
+VALID_ACCESS_EVENTS_SQL = _PARSED_LINES + "SELECT * FROM e WHERE ts IS NOT NULL"
+
+# Requests per URL in the 120 ten-minute windows (5 s slide) holding them.
+URL_REQUESTS_PER_SLIDING_WINDOW_SQL = _PARSED_LINES + """
+, w AS (SELECT url, (floor(epoch(ts) / 5)::BIGINT + 1 + r.i) * 5 AS we FROM e, range(120) AS r(i)
+        WHERE ts IS NOT NULL)
+SELECT make_timestamp(we * 1000000) AS window_end, url, count(*) AS cnt FROM w GROUP BY we, url
+"""
+
+# The five most requested URLs of every sliding ten-minute window.
+TOP5_URLS_SQL = _PARSED_LINES + """
+, w AS (SELECT url, (floor(epoch(ts) / 5)::BIGINT + 1 + r.i) * 5 AS we FROM e, range(120) AS r(i)
+        WHERE ts IS NOT NULL),
+c AS (SELECT we, url, count(*) AS cnt FROM w GROUP BY we, url),
+k AS (SELECT *, row_number() OVER (PARTITION BY we ORDER BY cnt DESC, url) AS rk FROM c)
+SELECT make_timestamp(we * 1000000) AS window_end, rk::INTEGER AS rank, url, cnt FROM k WHERE rk <= 5
+"""
+
+# Hits and distinct client addresses per URL per UTC hour.
+HOURLY_URL_REACH_SQL = _PARSED_LINES + """
+SELECT make_timestamp((floor(epoch(ts) / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end, url,
+       count(*) AS hits, count(DISTINCT ip) AS unique_ips
+FROM e WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

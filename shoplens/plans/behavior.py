@@ -168,3 +168,94 @@ def publish_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour log as keyless comma-separated messages, ready for a topic."""
     from ..sources.messages import behavior_messages
     return behavior_messages(behavior_log(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, logs registered as views under their own
+# names) stating what each job returns. Tests compare the jobs with it.
+
+# Views counted in each of the 12 one-hour windows (5-minute slide) holding them.
+VIEWS_PER_SLIDING_HOUR_SQL = """
+WITH v AS (SELECT item_id, epoch_s FROM user_behavior WHERE behavior = 'pv'),
+w AS (SELECT item_id, (floor(epoch_s / 300)::BIGINT + 1 + r.i) * 300 AS e FROM v, range(12) AS r(i))
+SELECT make_timestamp(e * 1000000) AS window_end, item_id, count(*) AS cnt FROM w GROUP BY e, item_id
+"""
+
+# Every item of every sliding hour, ranked by views descending then id.
+RANKED_VIEWS_PER_SLIDING_HOUR_SQL = """
+WITH v AS (SELECT item_id, epoch_s FROM user_behavior WHERE behavior = 'pv'),
+w AS (SELECT item_id, (floor(epoch_s / 300)::BIGINT + 1 + r.i) * 300 AS e FROM v, range(12) AS r(i)),
+c AS (SELECT e, item_id, count(*) AS cnt FROM w GROUP BY e, item_id)
+SELECT make_timestamp(e * 1000000) AS window_end, item_id, cnt,
+       (row_number() OVER (PARTITION BY e ORDER BY cnt DESC, item_id))::INTEGER AS rank
+FROM c
+"""
+
+# The five most viewed items of every sliding hour.
+TOP5_VIEWED_ITEMS_SQL = """
+WITH v AS (SELECT item_id, epoch_s FROM user_behavior WHERE behavior = 'pv'),
+w AS (SELECT item_id, (floor(epoch_s / 300)::BIGINT + 1 + r.i) * 300 AS e FROM v, range(12) AS r(i)),
+c AS (SELECT e, item_id, count(*) AS cnt FROM w GROUP BY e, item_id),
+k AS (SELECT e, item_id, cnt, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, item_id) AS rk FROM c)
+SELECT make_timestamp(e * 1000000) AS window_end, rk::INTEGER AS rank, item_id, cnt FROM k WHERE rk <= 5
+"""
+
+# The five most bought items of every sliding hour.
+TOP5_BOUGHT_ITEMS_SQL = TOP5_VIEWED_ITEMS_SQL.replace("behavior = 'pv'", "behavior = 'buy'")
+
+# The five most viewed categories of every sliding hour.
+TOP5_VIEWED_CATEGORIES_SQL = """
+WITH v AS (SELECT category_id, epoch_s FROM user_behavior WHERE behavior = 'pv' AND category_id IS NOT NULL),
+w AS (SELECT category_id, (floor(epoch_s / 300)::BIGINT + 1 + r.i) * 300 AS e FROM v, range(12) AS r(i)),
+c AS (SELECT e, category_id, count(*) AS cnt FROM w GROUP BY e, category_id),
+k AS (SELECT e, category_id, cnt, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, category_id) AS rk
+      FROM c)
+SELECT make_timestamp(e * 1000000) AS window_end, rk::INTEGER AS rank, category_id, cnt FROM k WHERE rk <= 5
+"""
+
+# The top-5 board of each sliding hour as text.
+LEADERBOARD_TEXT_SQL = """
+WITH v AS (SELECT item_id, epoch_s FROM user_behavior WHERE behavior = 'pv'),
+w AS (SELECT item_id, (floor(epoch_s / 300)::BIGINT + 1 + r.i) * 300 AS e FROM v, range(12) AS r(i)),
+c AS (SELECT e, item_id, count(*) AS cnt FROM w GROUP BY e, item_id),
+k AS (SELECT e, item_id, cnt, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, item_id) AS rk FROM c)
+SELECT make_timestamp(e * 1000000) AS window_end,
+       'time: ' || strftime(make_timestamp(e * 1000000 - 1000), '%Y-%m-%d %H:%M:%S.%g') || chr(10)
+       || string_agg('No.' || rk || ': item_id=' || item_id || ' count=' || cnt, chr(10) ORDER BY rk)
+       || chr(10) || repeat('-', 29) AS board
+FROM k WHERE rk <= 5 GROUP BY e
+"""
+
+# Views per UTC hour.
+HOURLY_VIEWS_SQL = """
+SELECT make_timestamp((floor(epoch_s / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end, count(*) AS pv
+FROM user_behavior WHERE behavior = 'pv' GROUP BY 1
+"""
+
+# Distinct viewers per UTC hour.
+HOURLY_DISTINCT_VIEWERS_SQL = """
+SELECT make_timestamp((floor(epoch_s / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end,
+       count(DISTINCT user_id) AS uv
+FROM user_behavior WHERE behavior = 'pv' GROUP BY 1
+"""
+
+# Rows per UTC hour and recorded behaviour value.
+HOURLY_BEHAVIOR_ROWS_SQL = """
+SELECT make_timestamp((floor(epoch_s / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end, behavior,
+       count(*) AS cnt
+FROM user_behavior GROUP BY 1, 2
+"""
+
+# Behaviour rows with all numeric fields present, stamped with their time.
+VALID_BEHAVIOR_ROWS_SQL = """
+SELECT user_id, item_id, category_id, behavior, epoch_s, seq, make_timestamp(epoch_s * 1000000) AS ts
+FROM user_behavior
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND epoch_s IS NOT NULL
+"""
+
+# Each behaviour row as a comma-separated message.
+BEHAVIOR_MESSAGES_SQL = """
+SELECT coalesce(user_id::VARCHAR, '') || ',' || coalesce(item_id::VARCHAR, '') || ','
+       || coalesce(category_id::VARCHAR, '') || ',' || coalesce(behavior, '') || ','
+       || coalesce(epoch_s::VARCHAR, '') AS value
+FROM user_behavior
+"""

@@ -75,3 +75,31 @@ def login_fail_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid login rows with ``ts``; rows lacking user or time are quarantined."""
     return ingest.logins(login_log(spark, data_dir), on_error=ingest.QUARANTINE).valid
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+# Neighbouring failures of a user less than 2 s apart.
+CLOSE_FAILURE_PAIRS_SQL = """
+WITH l AS (
+  SELECT user_id, epoch_s, seq, coalesce(event_type = 'fail', false) AS f,
+         lag(epoch_s) OVER w AS pe, lag(seq) OVER w AS ps, lag(coalesce(event_type = 'fail', false)) OVER w AS pf
+  FROM login_log WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq))
+SELECT user_id, make_timestamp(pe * 1000000) AS first_ts, make_timestamp(epoch_s * 1000000) AS second_ts,
+       ps AS first_seq, seq AS second_seq
+FROM l WHERE f AND pf AND epoch_s - pe < 2
+"""
+
+# Attempts, failures and failing users per UTC hour.
+HOURLY_LOGIN_FAILURES_SQL = """
+SELECT make_timestamp((floor(epoch_s / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end,
+       count(*) AS attempts, count(*) FILTER (WHERE event_type = 'fail') AS failures,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'fail') AS failing_users
+FROM login_log GROUP BY 1
+"""
+
+# Login rows with user and time present.
+VALID_LOGINS_SQL = """
+SELECT user_id, ip, event_type, epoch_s, seq, make_timestamp(epoch_s * 1000000) AS ts
+FROM login_log WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL
+"""

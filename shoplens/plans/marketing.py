@@ -105,3 +105,81 @@ def top_ad_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = province_counts(passed_clicks(ad_clicks(spark, data_dir)))
     ranked = ranking.rank_within(counts, ["window_end"], "cnt", ["province"], TOP_N)
     return ranked.select(event_ts("window_end").alias("window_end"), "rank", "province", "cnt")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+# App actions per behaviour and channel in the 360 sliding-hour windows (10 s slide) holding them.
+CHANNEL_ACTIONS_PER_SLIDING_HOUR_SQL = """
+WITH v AS (SELECT behavior, channel, epoch_ms FROM app_events WHERE behavior <> 'UNINSTALL'),
+w AS (SELECT behavior, channel, (floor(epoch_ms / 10000)::BIGINT + 1 + r.i) * 10000 AS e
+      FROM v, range(360) AS r(i))
+SELECT make_timestamp((e - 3600000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end,
+       behavior, channel, count(*) AS cnt
+FROM w GROUP BY e, behavior, channel
+"""
+
+# Events and distinct users per channel per UTC hour.
+HOURLY_CHANNEL_USERS_SQL = """
+SELECT make_timestamp((floor(epoch_ms / 3600000)::BIGINT + 1) * 3600000 * 1000) AS window_end, channel,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM app_events WHERE behavior <> 'UNINSTALL' GROUP BY 1, 2
+"""
+
+# App events with all fields present, stamped with millisecond time.
+VALID_APP_EVENTS_SQL = """
+SELECT user_id, behavior, channel, epoch_ms, seq, make_timestamp(epoch_ms * 1000) AS ts
+FROM app_events
+WHERE user_id IS NOT NULL AND behavior IS NOT NULL AND channel IS NOT NULL AND epoch_ms IS NOT NULL
+"""
+
+# Ad clicks with user, ad and time present.
+VALID_AD_CLICKS_SQL = """
+SELECT user_id, ad_id, province, city, epoch_s, seq, make_timestamp(epoch_s * 1000000) AS ts
+FROM ad_click_log WHERE user_id IS NOT NULL AND ad_id IS NOT NULL AND epoch_s IS NOT NULL
+"""
+
+# Every click numbered within its (user, ad, UTC day) by time then seq.
+NUMBERED_CLICKS_SQL = """
+WITH d AS (SELECT *, DATE '1970-01-01' + floor(epoch_s / 86400)::INTEGER AS day FROM ad_click_log),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY epoch_s, seq) AS ordinal FROM d)
+SELECT user_id, ad_id, province, city, seq, make_timestamp(epoch_s * 1000000) AS ts, day, ordinal,
+       ordinal <= 100 AS passed
+FROM n
+"""
+
+# The 101st click of every (user, ad, UTC day).
+FIRST_CLICK_OVER_QUOTA_SQL = """
+WITH d AS (SELECT *, DATE '1970-01-01' + floor(epoch_s / 86400)::INTEGER AS day FROM ad_click_log),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY epoch_s, seq) AS ordinal FROM d)
+SELECT user_id, ad_id, day, make_timestamp(epoch_s * 1000000) AS ts, seq FROM n WHERE ordinal = 101
+"""
+
+# Clicks seen, passed, dropped and blocked pairs per UTC day.
+DAILY_QUOTA_SUMMARY_SQL = """
+WITH g AS (SELECT DATE '1970-01-01' + floor(epoch_s / 86400)::INTEGER AS day, user_id, ad_id, count(*) AS n
+           FROM ad_click_log GROUP BY 1, 2, 3)
+SELECT day, sum(n)::BIGINT AS clicks, sum(least(n, 100))::BIGINT AS passed,
+       sum(greatest(n - 100, 0))::BIGINT AS dropped, count(*) FILTER (WHERE n > 100) AS blocked_pairs
+FROM g GROUP BY day
+"""
+
+# Quota-passed clicks per province in the 360 sliding-hour windows holding them.
+PASSED_CLICKS_PER_PROVINCE_SQL = """
+WITH d AS (SELECT *, DATE '1970-01-01' + floor(epoch_s / 86400)::INTEGER AS day FROM ad_click_log),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY epoch_s, seq) AS ordinal FROM d),
+w AS (SELECT province, (floor(epoch_s / 10)::BIGINT + 1 + r.i) * 10 AS e
+      FROM n, range(360) AS r(i) WHERE ordinal <= 100)
+SELECT make_timestamp(e * 1000000) AS window_end, province, count(*) AS cnt FROM w GROUP BY e, province
+"""
+
+# The five provinces with most quota-passed clicks per sliding hour.
+TOP5_PROVINCES_SQL = """
+WITH d AS (SELECT *, DATE '1970-01-01' + floor(epoch_s / 86400)::INTEGER AS day FROM ad_click_log),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY epoch_s, seq) AS ordinal FROM d),
+w AS (SELECT province, (floor(epoch_s / 10)::BIGINT + 1 + r.i) * 10 AS e
+      FROM n, range(360) AS r(i) WHERE ordinal <= 100),
+c AS (SELECT e, province, count(*) AS cnt FROM w GROUP BY e, province),
+k AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, province) AS rk FROM c)
+SELECT make_timestamp(e * 1000000) AS window_end, rk::INTEGER AS rank, province, cnt FROM k WHERE rk <= 5
+"""

@@ -81,3 +81,63 @@ def payment_match_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid receipts with ``ts``; rows without a transaction id or time are quarantined."""
     return ingest.receipts(receipts(spark, data_dir), on_error=ingest.QUARANTINE).valid
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+# Every payment-receipt pair of a transaction within 5 s.
+PAYMENT_RECEIPT_PAIRS_SQL = """
+SELECT p.tx_id, p.order_id, make_timestamp(p.epoch_s * 1000000) AS pay_ts, p.seq AS pay_seq,
+       make_timestamp(r.epoch_s * 1000000) AS receipt_ts, r.seq AS receipt_seq, r.pay_channel
+FROM order_log p JOIN receipt_log r ON p.tx_id = r.tx_id
+ AND r.epoch_s BETWEEN p.epoch_s - 5 AND p.epoch_s + 5
+WHERE p.event_type = 'pay' AND p.tx_id <> ''
+"""
+
+_FIRST_SIDES = """
+WITH p AS (SELECT tx_id, order_id, epoch_s FROM order_log WHERE event_type = 'pay' AND tx_id <> ''
+           QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY epoch_s, seq) = 1),
+r AS (SELECT tx_id, pay_channel, epoch_s FROM receipt_log
+      QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY epoch_s, seq) = 1),
+j AS (SELECT coalesce(p.tx_id, r.tx_id) AS tx_id, p.order_id, p.epoch_s AS pt, r.epoch_s AS rt, r.pay_channel,
+             p.tx_id IS NOT NULL AS has_p, r.tx_id IS NOT NULL AS has_r,
+             coalesce(abs(r.epoch_s - p.epoch_s) <= 5, false) AS matched
+      FROM p FULL OUTER JOIN r ON p.tx_id = r.tx_id)
+"""
+
+# First payment and first receipt per transaction, matched within 5 s or reported alone.
+RECONCILED_TRANSACTIONS_SQL = _FIRST_SIDES + """
+SELECT tx_id, 'matched' AS status, order_id, make_timestamp(pt * 1000000) AS pay_ts,
+       make_timestamp(rt * 1000000) AS receipt_ts, pay_channel FROM j WHERE matched
+UNION ALL
+SELECT tx_id, 'lone_payment', order_id, make_timestamp(pt * 1000000), NULL, NULL FROM j WHERE has_p AND NOT matched
+UNION ALL
+SELECT tx_id, 'lone_receipt', NULL, NULL, make_timestamp(rt * 1000000), pay_channel FROM j
+WHERE has_r AND NOT matched
+"""
+
+# Payments without a receipt within 5 s.
+LONE_PAYMENTS_SQL = _FIRST_SIDES + """
+SELECT tx_id, order_id, make_timestamp(pt * 1000000) AS pay_ts, has_r AS has_receipt FROM j
+WHERE has_p AND NOT matched
+"""
+
+# Receipts without a payment within 5 s.
+LONE_RECEIPTS_SQL = _FIRST_SIDES + """
+SELECT tx_id, make_timestamp(rt * 1000000) AS receipt_ts, pay_channel, has_p AS has_payment FROM j
+WHERE has_r AND NOT matched
+"""
+
+# First receipts per UTC hour and channel, and how many matched.
+HOURLY_CHANNEL_MATCHES_SQL = _FIRST_SIDES + """
+SELECT make_timestamp((floor(rt / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end, pay_channel,
+       count(*) AS receipts, count(*) FILTER (WHERE matched) AS matched,
+       count(*) FILTER (WHERE NOT matched) AS lone
+FROM j WHERE has_r GROUP BY 1, 2
+"""
+
+# Receipts with a transaction id and time.
+VALID_RECEIPTS_SQL = """
+SELECT tx_id, pay_channel, epoch_s, seq, make_timestamp(epoch_s * 1000000) AS ts
+FROM receipt_log WHERE tx_id IS NOT NULL AND tx_id <> '' AND epoch_s IS NOT NULL
+"""
