@@ -35,16 +35,35 @@ from ..functions.time import HOUR
 from . import sequences
 
 
+def _collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per distinct event with its number of copies ``_copies``.
+
+    Copies tie in every order column, and separate window passes may break
+    such ties differently; collapsing them makes the order total.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def failure_pairs(events: DataFrame, key: str, time_col: str, seq_col: str, is_failure: Column, span: int,
                   chunk_len: int = HOUR) -> DataFrame:
-    """``key, first_time, second_time, first_seq, second_seq`` for each close failure pair."""
-    rows = events.select(key, time_col, seq_col, is_failure.alias("_fail"))
+    """``key, first_time, second_time, first_seq, second_seq`` for each close failure pair.
+
+    ``n`` copies of a failure are ``n`` neighbouring events: they pair with
+    each other ``n - 1`` times, and the first copy pairs with the previous event.
+    """
+    rows = _collapse_copies(events.select(key, time_col, seq_col, is_failure.alias("_fail")))
     with_prev = sequences.previous_row(rows, [key], [time_col, seq_col], [time_col, seq_col, "_fail"], "_p",
                                        chunk_len)
     p = F.col("_p")
-    return (with_prev.filter(F.col("_fail") & p["_fail"] & (F.col(time_col) - p[time_col] < F.lit(span)))
-            .select(key, p[time_col].alias("first_time"), F.col(time_col).alias("second_time"),
-                    p[seq_col].alias("first_seq"), F.col(seq_col).alias("second_seq")))
+    cross = (with_prev.filter(F.col("_fail") & p["_fail"] & (F.col(time_col) - p[time_col] < F.lit(span)))
+             .select(key, p[time_col].alias("first_time"), F.col(time_col).alias("second_time"),
+                     p[seq_col].alias("first_seq"), F.col(seq_col).alias("second_seq")))
+    within = (rows.filter(F.col("_fail") & (F.col("_copies") > 1) & F.lit(span > 0))
+              .select(key, F.col(time_col).alias("first_time"), F.col(time_col).alias("second_time"),
+                      F.col(seq_col).alias("first_seq"), F.col(seq_col).alias("second_seq"),
+                      F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
+              .drop("_copy"))
+    return cross.unionByName(within)
 
 
 _ASSIGN_SCHEMA = "k string, streak long, t long, t0 long"
@@ -71,14 +90,14 @@ def failure_bursts(events: DataFrame, key: str, time_col: str, seq_col: str, is_
     ``time_col`` must be an integer time (the span uses the same unit).
     """
     extra = [extra_distinct] if extra_distinct else []
-    rows = events.select(key, time_col, seq_col, *extra, is_failure.alias("_fail"))
+    rows = _collapse_copies(events.select(key, time_col, seq_col, *extra, is_failure.alias("_fail")))
     order = [time_col, seq_col]
     scan = sequences.previous_row(rows, [key], order, [time_col, "_fail"], "_p", chunk_len)
     scan = sequences.next_row(scan, [key], order, [time_col, "_fail"], "_n", chunk_len)
     p, n = F.col("_p"), F.col("_n")
     starts = p.isNull() | ~p["_fail"] | (F.col(time_col) - p[time_col] > F.lit(span))
     fails = scan.filter(F.col("_fail")).select(
-        key, time_col, seq_col, *extra,
+        key, time_col, seq_col, *extra, "_copies",
         F.when(starts, F.col(seq_col)).alias("_start_seq"),
         F.when(starts, F.col(time_col)).alias("_start_t"),
         F.when(n.isNotNull() & ~n["_fail"], n[time_col]).alias("_cancel_t"))
@@ -102,7 +121,7 @@ def failure_bursts(events: DataFrame, key: str, time_col: str, seq_col: str, is_
                          & (joined["_streak"] == assigned_k["_a_streak"])
                          & (joined[time_col].cast("long") == assigned_k["_a_t"]), "left")
     joined = joined.withColumn("_t0", F.coalesce(F.col("_t0_long"), F.col("_first").cast("long")))
-    aggs = [F.count(F.lit(1)).alias("fail_count"), F.max(time_col).alias("last_time"),
+    aggs = [F.sum("_copies").alias("fail_count"), F.max(time_col).alias("last_time"),
             F.first("_cancel").alias("_cancel")]
     if extra_distinct:
         aggs.append(F.count_distinct(extra_distinct).alias(f"distinct_{extra_distinct}"))
