@@ -75,14 +75,14 @@ def sliding_counts(df: DataFrame, keys: list[str], time_col: str | Column, size:
                    .select(*keys, F.explode(F.sequence(start, last)).alias("end_idx"), "cnt")
                    .groupBy(*keys, "end_idx").agg(F.sum("cnt").alias("cnt")))
     elif method == "delta":
-        counted = _delta_plan(panes, keys, start, last)
+        counted = delta_plan(panes, keys, start, last)
     else:
         raise ValueError(f"unknown method {method!r}")
     return counted.select(*keys, (F.col("end_idx") * F.lit(slide)).alias("window_end"),
                           F.col("cnt").cast("long").alias("cnt"))
 
 
-def _delta_plan(panes: DataFrame, keys: list[str], start: Column, last: Column) -> DataFrame:
+def delta_plan(panes: DataFrame, keys: list[str], start: Column, last: Column) -> DataFrame:
     steps = (panes.filter(start <= last)
              .select(*keys, F.inline(F.array(
                  F.struct(start.alias("t"), F.col("cnt").alias("d")),

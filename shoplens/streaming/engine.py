@@ -1,0 +1,206 @@
+"""Micro-batch engine: arrival watermarks, per-batch state tables, replay.
+
+Logs are read with Spark's file stream source, file by file in arrival
+order; the streaming checkpoint records which files form each micro-batch,
+so a restarted query resumes after the last committed batch and a failed
+batch is re-run on exactly the same files.
+
+**Arrival watermark.** The streaming jobs define lateness per row: when a
+row arrives, ``m`` is the largest event time among rows of smaller ``seq``
+(arrival position). Spark's own watermark advances once per micro-batch,
+so with one large batch it would drop nothing. Each batch therefore
+computes ``m`` exactly, as a distributed prefix maximum: rows are cut into
+blocks of ``seq``, each block's maximum is prefix-maxed over the (few) block
+rows, and inside a block a window over ``seq`` finishes the job. The
+maximum of all earlier batches is carried in a one-row-per-log table.
+
+**State.** Every batch writes its outputs and its state snapshot to folders
+named by the batch id, overwriting them on a retry, so a batch that is run
+twice has the effect of running once. The next batch reads the previous
+snapshot. Outputs are read back as one table.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.time import floor_div
+from ..sources.tables import stream_log
+
+SEQ_BLOCK = 1 << 16
+FLUSH = "flush"
+
+
+def arrival_marks(df: DataFrame, time_col: str, seq_col: str = "seq", side_col: str | None = None,
+                  carried: dict | None = None, block: int = SEQ_BLOCK) -> DataFrame:
+    """Add ``m``: the largest ``time_col`` among rows of smaller ``seq`` (per side), null if none.
+
+    ``carried`` maps a side (or None) to the maximum of earlier batches.
+    """
+    sides = [side_col] if side_col else []
+    d = df.withColumn("_blk", floor_div(seq_col, block))
+    blocks = d.groupBy(*sides, "_blk").agg(F.max(time_col).alias("_bmax"))
+    before = Window.partitionBy(*sides).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*sides, "_blk", F.max("_bmax").over(before).alias("_before_blk"))
+    inside = Window.partitionBy(*sides, "_blk").orderBy(seq_col).rangeBetween(Window.unboundedPreceding, -1)
+    carried_col = F.lit(None).cast("long")
+    for side, value in (carried or {}).items():
+        if value is None:
+            continue
+        if side_col:
+            carried_col = F.when(F.col(side_col) == F.lit(side), F.lit(value)).otherwise(carried_col)
+        else:
+            carried_col = F.lit(value)
+    return (d.join(blocks, [*sides, "_blk"])
+            .withColumn("m", F.greatest(carried_col, F.col("_before_blk"), F.max(time_col).over(inside)))
+            .drop("_blk", "_before_blk"))
+
+
+@dataclass
+class BatchContext:
+    """What a job knows about the micro-batch it is processing."""
+
+    spark: SparkSession
+    batch_id: int
+    prev_max: dict
+    new_max: dict
+    tables: "StateTables"
+    final: bool = False
+
+
+@dataclass
+class StateTables:
+    """Folders of a job's outputs and state, one sub-folder per batch id."""
+
+    root: str
+    schemas: dict = field(default_factory=dict)
+
+    def path(self, name: str, batch) -> str:
+        return f"{self.root}/{name}/batch={batch}"
+
+    def write(self, df: DataFrame, name: str, batch) -> None:
+        self.schemas[name] = df.schema
+        df.write.mode("overwrite").parquet(self.path(name, batch))
+
+    def read(self, spark: SparkSession, name: str, batch, schema: T.StructType) -> DataFrame:
+        """The named table of one batch, empty when that batch wrote none."""
+        if batch is None or batch < 0:
+            return spark.createDataFrame([], schema)
+        try:
+            return spark.read.schema(schema).parquet(self.path(name, batch))
+        except Exception:
+            return spark.createDataFrame([], schema)
+
+    def read_all(self, spark: SparkSession, name: str, schema: T.StructType, with_batch: bool = False) -> DataFrame:
+        """Every batch of the named table as one DataFrame; ``batch`` (text) on request."""
+        if with_batch:
+            schema = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
+        try:
+            df = spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(
+                f"{self.root}/{name}/batch=*")
+        except Exception:
+            return spark.createDataFrame([], schema)
+        return df if with_batch else df.select(*schema.fieldNames())
+
+
+MARKS_SCHEMA = T.StructType([T.StructField("side", T.StringType()), T.StructField("hwm", T.LongType())])
+
+
+class StreamJob:
+    """A micro-batch job. Subclasses set ``sides`` and define ``on_batch`` and ``output``.
+
+    ``sides`` lists ``(side, log, time_col)``; several logs are read as one
+    stream and handed to ``on_batch`` as a dict of per-side DataFrames that
+    carry ``m``, their own arrival mark.
+    """
+
+    sides: list = []
+
+    def prepare(self, side: str, rows: DataFrame) -> DataFrame:
+        """Rows of a side that take part, before marks are computed (default: all)."""
+        return rows
+
+    def on_batch(self, rows: dict, ctx: BatchContext) -> None:
+        raise NotImplementedError
+
+    def on_end(self, ctx: BatchContext) -> None:
+        """Called once the input is exhausted, to close what is still open."""
+
+    def output(self, spark: SparkSession, tables: StateTables) -> DataFrame:
+        raise NotImplementedError
+
+
+def _stream(spark: SparkSession, data_dir: str, job: StreamJob, files_per_trigger: int) -> DataFrame:
+    parts = [stream_log(spark, data_dir, log, files_per_trigger).withColumn("_side", F.lit(side))
+             for side, log, _t in job.sides]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def read_marks(spark: SparkSession, tables: StateTables, batch_id: int) -> dict:
+    rows = tables.read(spark, "marks", batch_id, MARKS_SCHEMA).collect()
+    return {r.side: r.hwm for r in rows}
+
+
+def _max(*values):
+    present = [v for v in values if v is not None]
+    return max(present) if present else None
+
+
+def run(spark: SparkSession, data_dir: str, job: StreamJob, root: str, files_per_trigger: int = 1,
+        finish: bool = True) -> StateTables:
+    """Process all available input with checkpointed micro-batches, then close what is open.
+
+    ``root`` holds the checkpoint, the state and the outputs; running again
+    with the same ``root`` resumes after the last committed batch.
+    """
+    from ..sources.schemas import LOGS
+
+    tables = StateTables(root)
+    seen = []
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prev = read_marks(spark, tables, batch_id - 1)
+        new, marked = dict(prev), {}
+        for side, log, time_col in job.sides:
+            rows = job.prepare(side, batch.filter(F.col("_side") == side).select(*LOGS[log].fieldNames()))
+            with_m = arrival_marks(rows, time_col, "seq", None, {None: prev.get(side)}).persist()
+            marked[side] = with_m
+            new[side] = _max(prev.get(side), with_m.agg(F.max(time_col)).first()[0])
+        job.on_batch(marked, BatchContext(spark, batch_id, prev, new, tables))
+        tables.write(spark.createDataFrame(list(new.items()), MARKS_SCHEMA), "marks", batch_id)
+        for df in marked.values():
+            df.unpersist()
+        seen.append(batch_id)
+
+    query = (_stream(spark, data_dir, job, files_per_trigger).writeStream.foreachBatch(process)
+             .option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if finish:
+        last = max(seen) if seen else _last_committed(spark, root)
+        marks = read_marks(spark, tables, last) if last is not None else {}
+        job.on_end(BatchContext(spark, last if last is not None else -1, marks, marks, tables, final=True))
+    return tables
+
+
+def _last_committed(spark: SparkSession, root: str):
+    """Highest batch id in the checkpoint's commit log, None when nothing was committed."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/checkpoint/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
+    return max(ids) if ids else None
+
+
+def cut_index(m: Column, allowance: int, slide: int) -> Column:
+    """First window-end index (end / slide) a row may count in, given its arrival mark."""
+    return F.when(m.isNotNull(), floor_div(m - F.lit(allowance), slide) + F.lit(1))

@@ -1,0 +1,491 @@
+"""The streaming jobs, built on :mod:`shoplens.streaming.engine`.
+
+* :class:`WindowCounter` keeps sliding-window counts: each batch adds its
+  pane counts (a late row only counts in windows that were still open when
+  it arrived), emits every window that closed in this batch, and keeps as
+  state only the pane counts of windows still open.
+* :class:`SlidingCountStream` and :class:`QuotaStream` use it for the
+  leaderboards, traffic counts and the quota-filtered province counts.
+* :class:`DetectorStream` keeps the rows that are not late and emits each
+  detector result once it is final in event time: once no row that could
+  still arrive can change it.
+* :class:`PairStream` and :class:`ReconcileStream` reconcile two logs.
+* :class:`CountTableStream` merges each batch into a per-window count table
+  and reports the touched windows; :class:`ChangelogStream` turns the
+  touched windows' rankings into add and remove records.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.time import DAY, floor_div, utc_day
+from ..operators import ranking, sequences, windows
+from ..operators.reconcile import interval_join
+from .engine import FLUSH, BatchContext, StateTables, StreamJob, cut_index
+
+
+def _closed_index(hwm, allowance: int, slide: int):
+    """Largest window-end index already closed at high-water mark ``hwm`` (None: none)."""
+    if hwm is None:
+        return None
+    return (hwm - allowance) // slide
+
+
+class WindowCounter:
+    """Sliding-window counts over rows with arrival marks, emitted when windows close."""
+
+    def __init__(self, name: str, keys: list[str], time_col: str, size: int, slide: int, allowance: int,
+                 top_n: int | None = None, rank_keys: list[str] | None = None, distinct_col: str | None = None):
+        self.name, self.keys, self.time_col = name, keys, time_col
+        self.size, self.slide, self.allowance = size, slide, allowance
+        self.k = size // slide
+        self.top_n, self.rank_keys, self.distinct_col = top_n, rank_keys or keys, distinct_col
+        self.group = keys + ([distinct_col] if distinct_col else [])
+
+    def _state_schema(self, rows: DataFrame) -> T.StructType:
+        fields = [rows.schema[c] for c in self.group]
+        return T.StructType(fields + [T.StructField("pane_end", T.LongType()),
+                                      T.StructField("first_end", T.LongType()),
+                                      T.StructField("cnt", T.LongType())])
+
+    def _windows(self, contrib: DataFrame, lo, hi) -> DataFrame:
+        start = F.col("first_end")
+        if lo is not None:
+            start = F.greatest(start, F.lit(lo + 1))
+        last = F.col("pane_end") + F.lit(self.k - 1)
+        if hi is not None:
+            last = F.least(last, F.lit(hi))
+        if self.distinct_col:
+            rows = (contrib.filter(start <= last)
+                    .select(*self.group, F.explode(F.sequence(start, last)).alias("end_idx")))
+            counted = rows.groupBy(*self.keys, "end_idx").agg(F.count_distinct(self.distinct_col).alias("cnt"))
+        elif self.k <= windows.EXPLODE_LIMIT:
+            counted = (contrib.filter(start <= last)
+                       .select(*self.keys, F.explode(F.sequence(start, last)).alias("end_idx"), "cnt")
+                       .groupBy(*self.keys, "end_idx").agg(F.sum("cnt").alias("cnt")))
+        else:
+            counted = windows.delta_plan(contrib, self.keys, start, last)
+        counted = counted.select(*self.keys, "end_idx", F.col("cnt").cast("long").alias("cnt"))
+        if self.top_n:
+            counted = ranking.rank_within(counted, ["end_idx"], "cnt", self.rank_keys, self.top_n)
+        return counted
+
+    def update(self, rows: DataFrame, ctx: BatchContext, side: str) -> None:
+        cut = cut_index(F.col("m"), self.allowance, self.slide)
+        contrib = windows.pane_counts(rows, self.group, self.time_col, self.slide, cut)
+        contrib = contrib.select(*self.group, "pane_end", F.coalesce("first_end", "pane_end").alias("first_end"),
+                                 F.col("cnt").cast("long").alias("cnt"))
+        schema = self._state_schema(contrib)
+        state = ctx.tables.read(ctx.spark, f"{self.name}_state", ctx.batch_id - 1, schema)
+        merged = state.unionByName(contrib)
+        lo = _closed_index(ctx.prev_max.get(side), self.allowance, self.slide)
+        hi = _closed_index(ctx.new_max.get(side), self.allowance, self.slide)
+        if hi is not None and (lo is None or hi > lo):
+            ctx.tables.write(self._windows(merged, lo, hi), f"{self.name}_out", ctx.batch_id)
+        keep = merged if hi is None else merged.filter(F.col("pane_end") + F.lit(self.k - 1) > F.lit(hi))
+        keep = keep.groupBy(*self.group, "pane_end", "first_end").agg(F.sum("cnt").cast("long").alias("cnt"))
+        ctx.tables.write(keep, f"{self.name}_state", ctx.batch_id)
+        ctx.tables.schemas[f"{self.name}_state"] = schema
+
+    def flush(self, ctx: BatchContext, side: str, schema: T.StructType) -> None:
+        state = ctx.tables.read(ctx.spark, f"{self.name}_state", ctx.batch_id, schema)
+        lo = _closed_index(ctx.new_max.get(side), self.allowance, self.slide)
+        ctx.tables.write(self._windows(state, lo, None), f"{self.name}_out", FLUSH)
+
+    def out_schema(self, key_fields: list[T.StructField]) -> T.StructType:
+        fields = key_fields + [T.StructField("end_idx", T.LongType()), T.StructField("cnt", T.LongType())]
+        if self.top_n:
+            fields.append(T.StructField("rank", T.IntegerType()))
+        return T.StructType(fields)
+
+
+def _key_fields(log_schema: T.StructType, keys: list[str]) -> list[T.StructField]:
+    return [log_schema[k] for k in keys]
+
+
+class SlidingCountStream(StreamJob):
+    """Per-key counts (or top-n) in sliding windows over one log."""
+
+    def __init__(self, log: str, time_col: str, keys: list[str], size: int, slide: int, allowance: int = 0,
+                 row_filter: Column | None = None, top_n: int | None = None, distinct_col: str | None = None,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None, key_fields=None):
+        self.sides = [("main", log, time_col)]
+        self.row_filter, self._prepare = row_filter, prepare
+        self.counter = WindowCounter("counts", keys, time_col, size, slide, allowance, top_n,
+                                     distinct_col=distinct_col)
+        self.key_fields = key_fields
+        self.log, self.distinct_col = log, distinct_col
+
+    def prepare(self, side, rows):
+        return self._prepare(rows) if self._prepare else rows
+
+    def _rows(self, rows: DataFrame) -> DataFrame:
+        return rows.filter(self.row_filter) if self.row_filter is not None else rows
+
+    def on_batch(self, rows, ctx):
+        self.counter.update(self._rows(rows["main"]), ctx, "main")
+
+    def _state_schema(self, spark):
+        fields = list(self.key_fields)
+        if self.distinct_col:
+            from ..sources.schemas import LOGS
+            fields.append(LOGS[self.log][self.distinct_col])
+        return T.StructType(fields + [T.StructField("pane_end", T.LongType()),
+                                      T.StructField("first_end", T.LongType()),
+                                      T.StructField("cnt", T.LongType())])
+
+    def on_end(self, ctx):
+        self.counter.flush(ctx, "main", self._state_schema(ctx.spark))
+
+    def output(self, spark, tables):
+        return tables.read_all(spark, "counts_out", self.counter.out_schema(list(self.key_fields)))
+
+
+CLICK_GROUP = ["user_id", "ad_id", "day"]
+
+
+class QuotaStream(StreamJob):
+    """Daily click quota numbered by arrival, optionally feeding per-province window counts.
+
+    State per (user, ad, day) is the number of clicks seen; a day's counters
+    are dropped once the arrival high-water mark is ``retention`` past the
+    day's end.
+    """
+
+    def __init__(self, limit: int = 100, retention: int = DAY, province_windows: tuple | None = None):
+        self.sides = [("main", "ad_click_log", "epoch_s")]
+        self.limit, self.retention = limit, retention
+        self.counter = None
+        if province_windows:
+            size, slide = province_windows
+            self.counter = WindowCounter("province", ["province"], "epoch_s", size, slide, 0)
+
+    COUNT_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("ad_id", T.LongType()),
+                                 T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
+
+    def on_batch(self, rows, ctx):
+        clicks = rows["main"].withColumn("day", utc_day("epoch_s"))
+        local = sequences.ordinal(clicks, CLICK_GROUP, ["seq"], "_local", 1 << 20)
+        state = ctx.tables.read(ctx.spark, "quota_state", ctx.batch_id - 1, self.COUNT_SCHEMA)
+        numbered = (local.join(state, CLICK_GROUP, "left")
+                    .withColumn("ordinal", F.coalesce(F.col("n"), F.lit(0)) + F.col("_local"))
+                    .drop("n", "_local")).persist()
+        ctx.tables.write(numbered.filter(F.col("ordinal") <= self.limit), "passed", ctx.batch_id)
+        ctx.tables.write(numbered.filter(F.col("ordinal") == self.limit + 1), "warnings", ctx.batch_id)
+        counts = clicks.groupBy(*CLICK_GROUP).agg(F.count(F.lit(1)).alias("n"))
+        merged = state.unionByName(counts).groupBy(*CLICK_GROUP).agg(F.sum("n").cast("long").alias("n"))
+        hwm = ctx.new_max.get("main")
+        if hwm is not None:
+            day_end = (F.unix_date("day") + F.lit(1)).cast("long") * F.lit(DAY)
+            merged = merged.filter(day_end + F.lit(self.retention) > F.lit(hwm))
+        ctx.tables.write(merged, "quota_state", ctx.batch_id)
+        if self.counter:
+            self.counter.update(numbered.filter(F.col("ordinal") <= self.limit), ctx, "main")
+        numbered.unpersist()
+
+    def on_end(self, ctx):
+        if self.counter:
+            schema = T.StructType([T.StructField("province", T.StringType()),
+                                   T.StructField("pane_end", T.LongType()), T.StructField("first_end", T.LongType()),
+                                   T.StructField("cnt", T.LongType())])
+            self.counter.flush(ctx, "main", schema)
+
+    def clicks_schema(self) -> T.StructType:
+        from ..sources.schemas import AD_CLICK_LOG
+        return T.StructType(list(AD_CLICK_LOG.fields) + [T.StructField("m", T.LongType()),
+                                                         T.StructField("day", T.DateType()),
+                                                         T.StructField("ordinal", T.LongType())])
+
+    def output(self, spark, tables):
+        return tables.read_all(spark, "passed", self.clicks_schema())
+
+
+class DetectorStream(StreamJob):
+    """Rows not late by more than ``delay`` are kept; results are emitted once final.
+
+    ``compute`` maps kept rows to results with ``final_t``, the event time
+    after which no row that may still arrive can change the result. A batch
+    emits the results whose ``final_t`` the settled time passed in it; the
+    settled time is the arrival high-water mark minus ``delay``, and every
+    row still to come is at or after it. Results are computed from the kept
+    rows of the last ``lookback`` before the settled time, which must cover
+    what a result depends on.
+    """
+
+    def __init__(self, log: str, time_col: str, delay: int, lookback: int,
+                 compute: Callable[[DataFrame], DataFrame], out_schema: T.StructType,
+                 once_per: list[str] | None = None):
+        self.sides = [("main", log, time_col)]
+        self.log, self.time_col, self.delay, self.lookback = log, time_col, delay, lookback
+        self.compute, self.out_schema, self.once_per = compute, out_schema, once_per
+
+    def _kept_schema(self):
+        from ..sources.schemas import LOGS
+        return LOGS[self.log]
+
+    def _settled(self, hwm):
+        return None if hwm is None else hwm - self.delay
+
+    def _results(self, ctx, lower, upper, name):
+        kept = ctx.tables.read_all(ctx.spark, "kept", self._kept_schema())
+        if lower is not None:
+            kept = kept.filter(F.col(self.time_col) >= F.lit(lower - self.lookback))
+        res = self.compute(kept)
+        if lower is not None:
+            res = res.filter(F.col("final_t") >= F.lit(lower))
+        if upper is not None:
+            res = res.filter(F.col("final_t") < F.lit(upper))
+        if self.once_per:
+            done = ctx.tables.read_all(ctx.spark, "out", self.out_schema, with_batch=True).filter(
+                F.col("batch") != F.lit(str(name))).select(*self.once_per)
+            res = res.join(done, self.once_per, "left_anti")
+        ctx.tables.write(res.drop("final_t"), "out", name)
+
+    def on_batch(self, rows, ctx):
+        r = rows["main"]
+        t = F.col(self.time_col)
+        kept = r.filter(F.col("m").isNull() | (t >= F.col("m") - F.lit(self.delay))).drop("m")
+        ctx.tables.write(kept, "kept", ctx.batch_id)
+        lower = self._settled(ctx.prev_max.get("main"))
+        upper = self._settled(ctx.new_max.get("main"))
+        if upper is not None and (lower is None or upper > lower):
+            self._results(ctx, lower, upper, ctx.batch_id)
+
+    def on_end(self, ctx):
+        self._results(ctx, self._settled(ctx.new_max.get("main")), None, FLUSH)
+
+    def output(self, spark, tables):
+        return tables.read_all(spark, "out", self.out_schema)
+
+
+PAY_SCHEMA = T.StructType([T.StructField("tx_id", T.StringType()), T.StructField("order_id", T.LongType()),
+                           T.StructField("pay_t", T.LongType()), T.StructField("pay_seq", T.LongType()),
+                           T.StructField("pay_batch", T.LongType())])
+REC_SCHEMA = T.StructType([T.StructField("tx_id", T.StringType()), T.StructField("receipt_t", T.LongType()),
+                           T.StructField("receipt_seq", T.LongType()), T.StructField("pay_channel", T.StringType()),
+                           T.StructField("rec_batch", T.LongType())])
+
+
+def _kept(rows: DataFrame, delay: int) -> DataFrame:
+    return rows.filter(F.col("m").isNull() | (F.col("epoch_s") >= F.col("m") - F.lit(delay)))
+
+
+def _payments(orders: DataFrame) -> DataFrame:
+    return orders.filter((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+
+
+class PairStream(StreamJob):
+    """Every payment-receipt pair within ``tolerance`` s, emitted in the batch completing it."""
+
+    sides = [("pay", "order_log", "epoch_s"), ("rec", "receipt_log", "epoch_s")]
+
+    def __init__(self, delay: int = 0, tolerance: int = 5):
+        self.delay, self.tolerance = delay, tolerance
+
+    def on_batch(self, rows, ctx):
+        b = ctx.batch_id
+        pays = _payments(_kept(rows["pay"], self.delay)).select(
+            "tx_id", "order_id", F.col("epoch_s").alias("pay_t"), F.col("seq").alias("pay_seq"),
+            F.lit(b).cast("long").alias("pay_batch"))
+        recs = _kept(rows["rec"], self.delay).select(
+            "tx_id", F.col("epoch_s").alias("receipt_t"), F.col("seq").alias("receipt_seq"), "pay_channel",
+            F.lit(b).cast("long").alias("rec_batch"))
+        ctx.tables.write(pays, "pays", b)
+        ctx.tables.write(recs, "recs", b)
+        span = (ctx.tables.read(ctx.spark, "pays", b, PAY_SCHEMA).select(F.col("pay_t").alias("t"))
+                .unionByName(ctx.tables.read(ctx.spark, "recs", b, REC_SCHEMA).select(F.col("receipt_t").alias("t")))
+                .agg(F.min("t"), F.max("t")).first())
+        if span[0] is None:
+            return
+        lo, hi = span[0] - self.tolerance, span[1] + self.tolerance
+        all_pays = ctx.tables.read_all(ctx.spark, "pays", PAY_SCHEMA).filter(F.col("pay_t").between(lo, hi))
+        all_recs = ctx.tables.read_all(ctx.spark, "recs", REC_SCHEMA).filter(F.col("receipt_t").between(lo, hi))
+        pairs = interval_join(all_pays, all_recs, "tx_id", "pay_t", "receipt_t", -self.tolerance, self.tolerance)
+        new = pairs.filter((F.col("pay_batch") == b) | (F.col("rec_batch") == b))
+        ctx.tables.write(new.drop("pay_batch", "rec_batch"), "out", b)
+
+    def output(self, spark, tables):
+        schema = T.StructType([f for f in PAY_SCHEMA.fields if f.name != "pay_batch"]
+                              + [f for f in REC_SCHEMA.fields if f.name not in ("tx_id", "rec_batch")])
+        return tables.read_all(spark, "out", schema)
+
+
+TX_STATE = T.StructType([
+    T.StructField("tx_id", T.StringType()),
+    T.StructField("pay", T.StructType([T.StructField("seq", T.LongType()), T.StructField("order_id", T.LongType()),
+                                       T.StructField("t", T.LongType())])),
+    T.StructField("rec", T.StructType([T.StructField("seq", T.LongType()),
+                                       T.StructField("pay_channel", T.StringType()),
+                                       T.StructField("t", T.LongType())])),
+    T.StructField("pay_done", T.BooleanType()),
+    T.StructField("rec_done", T.BooleanType()),
+])
+RECONCILED = T.StructType([
+    T.StructField("tx_id", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("order_id", T.LongType()), T.StructField("pay_t", T.LongType()),
+    T.StructField("receipt_t", T.LongType()), T.StructField("pay_channel", T.StringType()),
+])
+
+
+class ReconcileStream(StreamJob):
+    """One-to-one reconciliation on the first kept row per side by arrival.
+
+    A transaction with both sides is decided as soon as both are present. A
+    lone side is reported once the other log's settled time is more than
+    ``tolerance`` past it. Decided transactions stay in state, so later
+    copies are ignored, until the settled time is ``retention`` past them.
+    """
+
+    sides = [("pay", "order_log", "epoch_s"), ("rec", "receipt_log", "epoch_s")]
+
+    def __init__(self, delay: int = 0, tolerance: int = 5, retention: int = DAY):
+        self.delay, self.tolerance, self.retention = delay, tolerance, retention
+
+    def _decide(self, merged: DataFrame, pay_settled, rec_settled, final: bool) -> tuple[DataFrame, DataFrame]:
+        pay, rec = F.col("pay"), F.col("rec")
+        both = pay.isNotNull() & rec.isNotNull()
+        close = F.abs(rec["t"] - pay["t"]) <= F.lit(self.tolerance)
+        undecided = ~F.col("pay_done") & ~F.col("rec_done")
+        match = both & close & undecided
+
+        def passed(settled, t):
+            return F.lit(True) if final else (F.lit(False) if settled is None else F.lit(settled) > t + F.lit(
+                self.tolerance))
+
+        lone_pay = (pay.isNotNull() & ~F.col("pay_done") & ~match
+                    & (rec.isNotNull() | passed(rec_settled, pay["t"])))
+        lone_rec = (rec.isNotNull() & ~F.col("rec_done") & ~match
+                    & (pay.isNotNull() | passed(pay_settled, rec["t"])))
+        null_l, null_s = F.lit(None).cast("long"), F.lit(None).cast("string")
+
+        def row(status, order_id, pay_t, rec_t, channel):
+            return F.struct(F.lit(status).alias("status"), order_id.alias("order_id"), pay_t.alias("pay_t"),
+                            rec_t.alias("receipt_t"), channel.alias("pay_channel"))
+
+        options = F.array(
+            F.when(match, row("matched", pay["order_id"], pay["t"], rec["t"], rec["pay_channel"])),
+            F.when(lone_pay, row("lone_payment", pay["order_id"], pay["t"], null_l, null_s)),
+            F.when(lone_rec, row("lone_receipt", null_l, null_l, rec["t"], rec["pay_channel"])))
+        decided = merged.select("tx_id", F.inline(F.filter(options, lambda r: r.isNotNull())))
+        state = merged.select("tx_id", "pay", "rec", (F.col("pay_done") | match | lone_pay).alias("pay_done"),
+                              (F.col("rec_done") | match | lone_rec).alias("rec_done"))
+        return decided, state
+
+    def on_batch(self, rows, ctx):
+        b = ctx.batch_id
+        pays = _payments(_kept(rows["pay"], self.delay)).groupBy("tx_id").agg(
+            F.min_by(F.struct("seq", "order_id", F.col("epoch_s").alias("t")), F.col("seq")).alias("new_pay"))
+        recs = _kept(rows["rec"], self.delay).groupBy("tx_id").agg(
+            F.min_by(F.struct("seq", "pay_channel", F.col("epoch_s").alias("t")), F.col("seq")).alias("new_rec"))
+        state = ctx.tables.read(ctx.spark, "tx_state", b - 1, TX_STATE)
+        merged = (state.join(pays, "tx_id", "full_outer").join(recs, "tx_id", "full_outer")
+                  .select("tx_id", F.coalesce("pay", "new_pay").alias("pay"), F.coalesce("rec", "new_rec").alias("rec"),
+                          F.coalesce("pay_done", F.lit(False)).alias("pay_done"),
+                          F.coalesce("rec_done", F.lit(False)).alias("rec_done")))
+        pay_settled = None if ctx.new_max.get("pay") is None else ctx.new_max["pay"] - self.delay
+        rec_settled = None if ctx.new_max.get("rec") is None else ctx.new_max["rec"] - self.delay
+        decided, new_state = self._decide(merged, pay_settled, rec_settled, final=False)
+        ctx.tables.write(decided, "out", b)
+        settled = min(v for v in [pay_settled, rec_settled] if v is not None) if (
+            pay_settled is not None or rec_settled is not None) else None
+        if settled is not None:
+            latest = F.greatest(F.col("pay.t"), F.col("rec.t"))
+            done = F.col("pay_done") & F.col("rec_done") | (F.col("pay_done") & F.col("rec").isNull()) | (
+                F.col("rec_done") & F.col("pay").isNull())
+            new_state = new_state.filter(~(done & (latest + F.lit(self.retention) < F.lit(settled))))
+        ctx.tables.write(new_state, "tx_state", b)
+
+    def on_end(self, ctx):
+        state = ctx.tables.read(ctx.spark, "tx_state", ctx.batch_id, TX_STATE)
+        decided, _ = self._decide(state, None, None, final=True)
+        ctx.tables.write(decided, "out", FLUSH)
+
+    def output(self, spark, tables):
+        return tables.read_all(spark, "out", RECONCILED)
+
+
+COUNT_TABLE = T.StructType([T.StructField("end_idx", T.LongType()), T.StructField("item_id", T.LongType()),
+                            T.StructField("cnt", T.LongType())])
+
+
+class CountTableStream(StreamJob):
+    """Per-window item view counts merged batch by batch into a versioned table.
+
+    Version ``b`` of the table is version ``b - 1`` plus batch ``b``'s
+    counts, so a retried batch rewrites the same version. Each batch also
+    records the windows it touched.
+    """
+
+    sides = [("main", "user_behavior", "epoch_s")]
+
+    def __init__(self, size: int = 3600, slide: int = 300, behavior: str = "pv"):
+        self.size, self.slide, self.behavior = size, slide, behavior
+        self.last = None
+
+    def batch_counts(self, rows: DataFrame) -> DataFrame:
+        views = rows.filter(F.col("behavior") == F.lit(self.behavior)).select("item_id", "epoch_s")
+        counts = windows.sliding_counts(views, ["item_id"], "epoch_s", self.size, self.slide)
+        return counts.select((F.col("window_end") / F.lit(self.slide)).cast("long").alias("end_idx"), "item_id",
+                             "cnt")
+
+    def on_batch(self, rows, ctx):
+        b = ctx.batch_id
+        delta = self.batch_counts(rows["main"]).persist()
+        table = ctx.tables.read(ctx.spark, "table", b - 1, COUNT_TABLE)
+        merged = table.unionByName(delta).groupBy("end_idx", "item_id").agg(F.sum("cnt").cast("long").alias("cnt"))
+        ctx.tables.write(merged, "table", b)
+        ctx.tables.write(delta.select("end_idx").distinct(), "touched", b)
+        self.after_merge(delta, ctx)
+        delta.unpersist()
+        self.last = b
+
+    def after_merge(self, delta: DataFrame, ctx: BatchContext) -> None:
+        """Hook for jobs that react to the touched windows."""
+
+    def on_end(self, ctx):
+        self.last = ctx.batch_id
+
+    def output(self, spark, tables):
+        return tables.read(spark, "table", self.last, COUNT_TABLE)
+
+
+CHANGES = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("is_add", T.BooleanType()),
+                        T.StructField("end_idx", T.LongType()), T.StructField("rank", T.IntegerType()),
+                        T.StructField("item_id", T.LongType()), T.StructField("cnt", T.LongType())])
+
+
+class ChangelogStream(CountTableStream):
+    """Add and remove records of the top-n per window as counts change, batch by batch.
+
+    For every window a batch touched, the ranking before and after the merge
+    are compared; rows only in the old ranking are removed, rows only in the
+    new one added. Replaying all records in batch order gives the final
+    ranking.
+    """
+
+    def __init__(self, size: int = 3600, slide: int = 300, top_n: int = 5):
+        super().__init__(size, slide)
+        self.top_n = top_n
+
+    def _top(self, table: DataFrame, touched: DataFrame) -> DataFrame:
+        t = table.join(touched, "end_idx", "left_semi")
+        return ranking.rank_within(t, ["end_idx"], "cnt", ["item_id"], self.top_n).select(
+            "end_idx", "rank", "item_id", "cnt")
+
+    def after_merge(self, delta, ctx):
+        b = ctx.batch_id
+        touched = delta.select("end_idx").distinct()
+        old = self._top(ctx.tables.read(ctx.spark, "table", b - 1, COUNT_TABLE), touched)
+        new = self._top(ctx.tables.read(ctx.spark, "table", b, COUNT_TABLE), touched)
+        removes = old.exceptAll(new).select(F.lit(b).cast("long").alias("batch_id"), F.lit(False).alias("is_add"),
+                                            "*")
+        adds = new.exceptAll(old).select(F.lit(b).cast("long").alias("batch_id"), F.lit(True).alias("is_add"), "*")
+        ctx.tables.write(removes.unionByName(adds), "changes", b)
+
+    def output(self, spark, tables):
+        return tables.read_all(spark, "changes", CHANGES)
