@@ -32,6 +32,8 @@ from ..functions.time import floor_div
 from ..sources.tables import stream_log
 
 SEQ_BLOCK = 1 << 16
+# How many arrival positions a re-delivered copy may trail its original.
+REDELIVERY = 1024
 FLUSH = "flush"
 
 
@@ -62,12 +64,16 @@ def arrival_marks(df: DataFrame, time_col: str, seq_col: str = "seq", side_col:
 
 @dataclass
 class BatchContext:
-    """What a job knows about the micro-batch it is processing."""
+    """What a job knows about the micro-batch it is processing.
+
+    ``prev_close`` and ``new_close`` map each side to its closing mark before
+    and after this batch (None while nothing is closed).
+    """
 
     spark: SparkSession
     batch_id: int
-    prev_max: dict
-    new_max: dict
+    prev_close: dict
+    new_close: dict
     tables: "StateTables"
     final: bool = False
 
@@ -107,7 +113,7 @@ class StateTables:
         return df if with_batch else df.select(*schema.fieldNames())
 
 
-MARKS_SCHEMA = T.StructType([T.StructField("side", T.StringType()), T.StructField("hwm", T.LongType())])
+MARKS_SCHEMA = T.StructType([T.StructField("side", T.StringType()), T.StructField("close", T.LongType())])
 
 
 class StreamJob:
@@ -145,7 +151,7 @@ def _stream(spark: SparkSession, data_dir: str, job: StreamJob, files_per_trigge
 
 def read_marks(spark: SparkSession, tables: StateTables, batch_id: int) -> dict:
     rows = tables.read(spark, "marks", batch_id, MARKS_SCHEMA).collect()
-    return {r.side: r.hwm for r in rows}
+    return {r.side: r.close for r in rows}
 
 
 def _max(*values):
@@ -153,6 +159,49 @@ def _max(*values):
     return max(present) if present else None
 
 
+BLOCKS_SCHEMA = T.StructType([T.StructField("blk", T.LongType()), T.StructField("bmax", T.LongType())])
+TAIL_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("t", T.LongType())])
+TAIL_BLOCKS = 2
+
+
+def _marks_with_history(spark: SparkSession, tables: "StateTables", side: str, rows: DataFrame, time_col: str,
+                        batch_id: int, block: int = SEQ_BLOCK):
+    """Marks for this batch's rows given earlier batches; also the next history tables."""
+    blocks = tables.read(spark, f"arrival_blocks_{side}", batch_id - 1, BLOCKS_SCHEMA)
+    tail = tables.read(spark, f"arrival_tail_{side}", batch_id - 1, TAIL_SCHEMA)
+    cur = rows.withColumn("_cur", F.lit(True))
+    past = tail.select(F.col("seq"), F.col("t").alias(time_col), F.lit(False).alias("_cur"))
+    # Each earlier block's maximum as one row at the block's last seq: it then
+    # counts for every later block and for no row of its own block, whose
+    # earlier rows the tail supplies one by one.
+    summary = blocks.select(((F.col("blk") + F.lit(1)) * F.lit(block) - F.lit(1)).alias("seq"),
+                            F.col("bmax").alias(time_col), F.lit(False).alias("_cur"))
+    union = cur.unionByName(past, allowMissingColumns=True).unionByName(summary, allowMissingColumns=True)
+    with_hist = arrival_marks(union, time_col, "seq", None, None, block).filter("_cur").drop("_cur")
+    new_blocks = (blocks.unionByName(rows.groupBy(floor_div("seq", block).alias("blk"))
+                                     .agg(F.max(time_col).cast("long").alias("bmax")))
+                  .groupBy("blk").agg(F.max("bmax").alias("bmax")))
+    top = new_blocks.agg(F.max("blk")).first()[0]
+    new_tail = tail.unionByName(rows.select(F.col("seq").cast("long"), F.col(time_col).cast("long").alias("t")))
+    if top is not None:
+        new_tail = new_tail.filter(floor_div("seq", block) > F.lit(top - TAIL_BLOCKS))
+    return with_hist, new_blocks, new_tail
+
+
+def _closing_mark(spark: SparkSession, tables: "StateTables", side: str, batch_id: int, block: int = SEQ_BLOCK,
+                  redelivery: int = REDELIVERY):
+    """Largest time among rows more than ``redelivery`` positions before the newest seq."""
+    blocks = tables.read(spark, f"arrival_blocks_{side}", batch_id, BLOCKS_SCHEMA)
+    tail = tables.read(spark, f"arrival_tail_{side}", batch_id, TAIL_SCHEMA)
+    newest = tail.agg(F.max("seq")).first()[0]
+    if newest is None:
+        return None
+    bound = newest - redelivery
+    from_blocks = blocks.filter(F.col("blk") < F.lit(bound // block)).agg(F.max("bmax")).first()[0]
+    from_tail = tail.filter(F.col("seq") < F.lit(bound)).agg(F.max("t")).first()[0]
+    return _max(from_blocks, from_tail)
+
+
 def run(spark: SparkSession, data_dir: str, job: StreamJob, root: str, files_per_trigger: int = 1,
         finish: bool = True) -> StateTables:
     """Process all available input with checkpointed micro-batches, then close what is open.
@@ -170,9 +219,11 @@ def run(spark: SparkSession, data_dir: str, job: StreamJob, root: str, files_per
         new, marked = dict(prev), {}
         for side, log, time_col in job.sides:
             rows = job.prepare(side, batch.filter(F.col("_side") == side).select(*LOGS[log].fieldNames()))
-            with_m = arrival_marks(rows, time_col, "seq", None, {None: prev.get(side)}).persist()
-            marked[side] = with_m
-            new[side] = _max(prev.get(side), with_m.agg(F.max(time_col)).first()[0])
+            with_m, blocks, tail = _marks_with_history(spark, tables, side, rows, time_col, batch_id)
+            marked[side] = with_m.persist()
+            tables.write(blocks, f"arrival_blocks_{side}", batch_id)
+            tables.write(tail, f"arrival_tail_{side}", batch_id)
+            new[side] = _max(prev.get(side), _closing_mark(spark, tables, side, batch_id))
         job.on_batch(marked, BatchContext(spark, batch_id, prev, new, tables))
         tables.write(spark.createDataFrame(list(new.items()), MARKS_SCHEMA), "marks", batch_id)
         for df in marked.values():

@@ -83,8 +83,8 @@ class WindowCounter:
         schema = self._state_schema(contrib)
         state = ctx.tables.read(ctx.spark, f"{self.name}_state", ctx.batch_id - 1, schema)
         merged = state.unionByName(contrib)
-        lo = _closed_index(ctx.prev_max.get(side), self.allowance, self.slide)
-        hi = _closed_index(ctx.new_max.get(side), self.allowance, self.slide)
+        lo = _closed_index(ctx.prev_close.get(side), self.allowance, self.slide)
+        hi = _closed_index(ctx.new_close.get(side), self.allowance, self.slide)
         if hi is not None and (lo is None or hi > lo):
             ctx.tables.write(self._windows(merged, lo, hi), f"{self.name}_out", ctx.batch_id)
         keep = merged if hi is None else merged.filter(F.col("pane_end") + F.lit(self.k - 1) > F.lit(hi))
@@ -94,7 +94,7 @@ class WindowCounter:
 
     def flush(self, ctx: BatchContext, side: str, schema: T.StructType) -> None:
         state = ctx.tables.read(ctx.spark, f"{self.name}_state", ctx.batch_id, schema)
-        lo = _closed_index(ctx.new_max.get(side), self.allowance, self.slide)
+        lo = _closed_index(ctx.new_close.get(side), self.allowance, self.slide)
         ctx.tables.write(self._windows(state, lo, None), f"{self.name}_out", FLUSH)
 
     def out_schema(self, key_fields: list[T.StructField]) -> T.StructType:
@@ -179,7 +179,7 @@ class QuotaStream(StreamJob):
         ctx.tables.write(numbered.filter(F.col("ordinal") == self.limit + 1), "warnings", ctx.batch_id)
         counts = clicks.groupBy(*CLICK_GROUP).agg(F.count(F.lit(1)).alias("n"))
         merged = state.unionByName(counts).groupBy(*CLICK_GROUP).agg(F.sum("n").cast("long").alias("n"))
-        hwm = ctx.new_max.get("main")
+        hwm = ctx.new_close.get("main")
         if hwm is not None:
             day_end = (F.unix_date("day") + F.lit(1)).cast("long") * F.lit(DAY)
             merged = merged.filter(day_end + F.lit(self.retention) > F.lit(hwm))
@@ -251,13 +251,13 @@ class DetectorStream(StreamJob):
         t = F.col(self.time_col)
         kept = r.filter(F.col("m").isNull() | (t >= F.col("m") - F.lit(self.delay))).drop("m")
         ctx.tables.write(kept, "kept", ctx.batch_id)
-        lower = self._settled(ctx.prev_max.get("main"))
-        upper = self._settled(ctx.new_max.get("main"))
+        lower = self._settled(ctx.prev_close.get("main"))
+        upper = self._settled(ctx.new_close.get("main"))
         if upper is not None and (lower is None or upper > lower):
             self._results(ctx, lower, upper, ctx.batch_id)
 
     def on_end(self, ctx):
-        self._results(ctx, self._settled(ctx.new_max.get("main")), None, FLUSH)
+        self._results(ctx, self._settled(ctx.new_close.get("main")), None, FLUSH)
 
     def output(self, spark, tables):
         return tables.read_all(spark, "out", self.out_schema)
@@ -387,8 +387,8 @@ class ReconcileStream(StreamJob):
                   .select("tx_id", F.coalesce("pay", "new_pay").alias("pay"), F.coalesce("rec", "new_rec").alias("rec"),
                           F.coalesce("pay_done", F.lit(False)).alias("pay_done"),
                           F.coalesce("rec_done", F.lit(False)).alias("rec_done")))
-        pay_settled = None if ctx.new_max.get("pay") is None else ctx.new_max["pay"] - self.delay
-        rec_settled = None if ctx.new_max.get("rec") is None else ctx.new_max["rec"] - self.delay
+        pay_settled = None if ctx.new_close.get("pay") is None else ctx.new_close["pay"] - self.delay
+        rec_settled = None if ctx.new_close.get("rec") is None else ctx.new_close["rec"] - self.delay
         decided, new_state = self._decide(merged, pay_settled, rec_settled, final=False)
         ctx.tables.write(decided, "out", b)
         settled = min(v for v in [pay_settled, rec_settled] if v is not None) if (
