@@ -8,7 +8,7 @@ A line is space separated with no quoting: ``ip user - time zone method url
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_FIELDS = 7
@@ -27,18 +27,38 @@ def field(parts: Column, i: int) -> Column:
 
 
 def parse_log_time(text: Column) -> Column:
-    """A real date-time in one of the two layouts as a UTC timestamp, else null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_FIELD_PATTERN, i)
+    """A real date-time in one of the two layouts as a UTC timestamp, else null.
 
-    year_text = part(3)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.cast("int")).otherwise(year_text.cast("int"))
+    One regular-expression check; the parts are then cut out by position.
+    """
+    four = F.length(text) == 19
+    year = F.when(four, F.substring(text, 7, 4)).otherwise(F.concat(F.lit("20"), F.substring(text, 7, 2)))
+    clock = F.when(four, F.substring(text, 12, 8)).otherwise(F.substring(text, 10, 8))
     stamp = F.try_make_timestamp(
-        year, part(2).cast("int"), part(1).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(8,6)"), F.lit("UTC"))
+        year.cast("int"), F.substring(text, 4, 2).cast("int"), F.substring(text, 1, 2).cast("int"),
+        F.substring(clock, 1, 2).cast("int"), F.substring(clock, 4, 2).cast("int"),
+        F.substring(clock, 7, 2).cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(text.rlike(TIME_FIELD_PATTERN), stamp)
 
 
+def parse_lines(df: DataFrame) -> DataFrame:
+    """``line, seq`` rows to ``ip, user_id, ts, method, url, seq, line, reason``.
+
+    The split and the parsed time are separate projections, so Spark computes
+    each once per line instead of once per field that uses it.
+    """
+    parts = df.select("line", "seq", fields(F.col("line")).alias("_f"))
+    cols = parts.select("line", "seq", field(F.col("_f"), 0).alias("ip"), field(F.col("_f"), 1).alias("user_id"),
+                        field(F.col("_f"), 3).alias("_time"), field(F.col("_f"), 5).alias("method"),
+                        field(F.col("_f"), 6).alias("url"), F.size("_f").alias("_n"))
+    timed = cols.withColumn("ts", parse_log_time(F.col("_time")))
+    line = F.col("line")
+    reason = (F.when(line.isNull() | (line == ""), F.lit("empty line"))
+              .when(F.col("_n") < MIN_FIELDS, F.lit("fewer than 7 fields"))
+              .when(F.col("ts").isNull(), F.lit("bad time field")))
+    return timed.select("ip", "user_id", "ts", "method", "url", "seq", "line", reason.alias("reason"))
+
+
 def parsed_access(line: Column) -> Column:
     """A struct of the parsed line: ip, user_id, ts, method, url and a reject reason."""
     parts = fields(line)

@@ -92,8 +92,7 @@ def failure_bursts(events: DataFrame, key: str, time_col: str, seq_col: str, is_
     extra = [extra_distinct] if extra_distinct else []
     rows = _collapse_copies(events.select(key, time_col, seq_col, *extra, is_failure.alias("_fail")))
     order = [time_col, seq_col]
-    scan = sequences.previous_row(rows, [key], order, [time_col, "_fail"], "_p", chunk_len)
-    scan = sequences.next_row(scan, [key], order, [time_col, "_fail"], "_n", chunk_len)
+    scan = sequences.neighbours(rows, [key], order, [time_col, "_fail"], "_p", "_n", chunk_len)
     p, n = F.col("_p"), F.col("_n")
     starts = p.isNull() | ~p["_fail"] | (F.col(time_col) - p[time_col] > F.lit(span))
     fails = scan.filter(F.col("_fail")).select(

@@ -65,6 +65,23 @@ def _neighbour(df, keys, order_cols, values, out, chunk_len, forward):
             .drop("_across", CHUNK))
 
 
+def neighbours(df: DataFrame, keys: list[str], order_cols: list[str], values: list[str], prev_out: str = "prev",
+               next_out: str = "next", chunk_len: int = HOUR) -> DataFrame:
+    """Add both ``prev_out`` and ``next_out`` in one two-level pass."""
+    d = _with_chunk(df, order_cols[0], chunk_len)
+    payload = F.struct(*[F.col(v) for v in values])
+    chunks = d.groupBy(*keys, CHUNK).agg(F.max_by(payload, _order(order_cols)).alias("_last"),
+                                         F.min_by(payload, _order(order_cols)).alias("_first"))
+    cw = Window.partitionBy(*keys).orderBy(CHUNK)
+    chunks = chunks.select(*keys, CHUNK, F.lag("_last").over(cw).alias("_before"),
+                           F.lead("_first").over(cw).alias("_after"))
+    lw = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
+    return (d.join(chunks, [*keys, CHUNK])
+            .withColumn(prev_out, F.coalesce(F.lag(payload).over(lw), F.col("_before")))
+            .withColumn(next_out, F.coalesce(F.lead(payload).over(lw), F.col("_after")))
+            .drop("_before", "_after", CHUNK))
+
+
 def next_matching(df: DataFrame, keys: list[str], order_cols: list[str], predicate: Column, values: list[str],
                   out: str = "next_match", chunk_len: int = HOUR) -> DataFrame:
     """Add ``out``: ``values`` of the first later row of the key for which ``predicate`` holds."""

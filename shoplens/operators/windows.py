@@ -33,6 +33,7 @@ from ..functions.time import floor_div
 EXPLODE_LIMIT = 32
 
 
+
 def _check(size: int, slide: int) -> int:
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("window size must be a positive multiple of the slide")
@@ -83,17 +84,22 @@ def sliding_counts(df: DataFrame, keys: list[str], time_col: str | Column, size:
 
 
 def delta_plan(panes: DataFrame, keys: list[str], start: Column, last: Column) -> DataFrame:
+    """Window counts from ``+cnt`` at ``start`` and ``-cnt`` after ``last``, per key.
+
+    A range frame sums all steps at or before each step's time (peers
+    included), so steps need no aggregation by time first; the last step of
+    each time then opens a stretch up to the next time.
+    """
     steps = (panes.filter(start <= last)
              .select(*keys, F.inline(F.array(
                  F.struct(start.alias("t"), F.col("cnt").alias("d")),
-                 F.struct((last + F.lit(1)).alias("t"), (-F.col("cnt")).alias("d")))))
-             .groupBy(*keys, "t").agg(F.sum("d").alias("d")))
+                 F.struct((last + F.lit(1)).alias("t"), (-F.col("cnt")).alias("d"))))))
     # Per key, the rows are bounded by the time span over the slide, not by data volume.
     w = Window.partitionBy(*keys).orderBy("t")
     level = (steps.select(*keys, "t",
-                          F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cnt"),
+                          F.sum("d").over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("cnt"),
                           F.lead("t").over(w).alias("next_t"))
-             .filter((F.col("cnt") > 0) & F.col("next_t").isNotNull()))
+             .filter((F.col("cnt") > 0) & (F.col("next_t") > F.col("t"))))
     return level.select(*keys, F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(1))).alias("end_idx"), "cnt")
 
 

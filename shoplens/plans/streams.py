@@ -88,9 +88,8 @@ def channel_stats_stream(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def _access_rows(rows: DataFrame) -> DataFrame:
-    parsed = rows.select(access_fn.parsed_access(F.col("line")).alias("p"), "seq")
-    return parsed.filter(F.col("p.reason").isNull()).select(
-        F.col("p.url").alias("url"), F.unix_seconds(F.col("p.ts")).alias("t"), "seq")
+    parsed = access_fn.parse_lines(rows)
+    return parsed.filter(F.col("reason").isNull()).select("url", F.unix_seconds("ts").alias("t"), "seq")
 
 
 def hot_pages_job() -> J.SlidingCountStream:

@@ -105,15 +105,14 @@ def access_lines(df: DataFrame, on_error: str = FAIL) -> Ingested:
 
     Rejected lines keep ``seq``, the ``line`` itself and the ``reason``.
     """
-    parsed = df.select(access.parsed_access(F.col("line")).alias("p"), "line", "seq")
-    reason = F.col("p.reason")
-    cols = [F.col("p.ip").alias("ip"), F.col("p.user_id").alias("user_id"), F.col("p.ts").alias("ts"),
-            F.col("p.method").alias("method"), F.col("p.url").alias("url"), F.col("seq")]
+    parsed = access.parse_lines(df)
+    reason = F.col("reason")
+    cols = ["ip", "user_id", "ts", "method", "url", "seq"]
     if on_error == FAIL:
         valid = _guard(parsed, reason, "access line").select(*cols)
     elif on_error == QUARANTINE:
         valid = parsed.filter(reason.isNull()).select(*cols)
     else:
         raise ValueError(f"on_error must be {FAIL!r} or {QUARANTINE!r}")
-    rejected = parsed.filter(reason.isNotNull()).select("seq", "line", reason.alias("reason"))
+    rejected = parsed.filter(reason.isNotNull()).select("seq", "line", "reason")
     return Ingested(valid, rejected)

@@ -2,7 +2,6 @@
 
 import random
 
-import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -38,12 +37,18 @@ def test_scans_equal_plain_windows(spark, events, chunk):
         F.row_number().over(w).cast("long").alias("ord"))
     s = sequences.previous_row(events, ["k"], ["t", "seq"], ["t"], "p", chunk)
     s = sequences.next_row(s, ["k"], ["t", "seq"], ["t"], "n", chunk)
+    both = sequences.neighbours(events, ["k"], ["t", "seq"], ["t"], "p", "n", chunk)
+    one_pass = sorted(tuple(r) for r in both.select("k", "t", "seq", "p.t", "n.t").collect())
+    lag_lead = sorted(tuple(r) for r in plain.select("k", "t", "seq", "prev_t", "next_t").collect())
+    assert one_pass == lag_lead
     s = sequences.next_matching(s, ["k"], ["t", "seq"], F.col("hit"), ["t"], "m", chunk)
     s = sequences.last_value(s, ["k"], ["t", "seq"], F.when(F.col("hit"), F.col("seq")), "l", chunk)
     s = sequences.ordinal(s, ["k"], ["t", "seq"], "ord", chunk)
     got = s.select("k", "t", "seq", "hit", F.col("p.t").alias("prev_t"), F.col("n.t").alias("next_t"),
                    F.col("m.t").alias("match_t"), F.col("l").alias("last_seq"), "ord")
-    cols = ["k", "t", "seq", "hit", "prev_t", "next_t", "match_t", "last_seq", "ord"]
-    a = pd.DataFrame(plain.collect(), columns=cols).sort_values(cols).reset_index(drop=True)
-    b = pd.DataFrame(got.collect(), columns=cols).sort_values(cols).reset_index(drop=True)
-    pd.testing.assert_frame_equal(a, b, check_dtype=False)
+    # Copies tie in the order, and separate window passes may place them
+    # differently, so each derived column is compared on its own.
+    for col in ["prev_t", "next_t", "match_t", "last_seq", "ord"]:
+        a = sorted(tuple(r) for r in plain.select("k", "t", "seq", "hit", col).collect())
+        b = sorted(tuple(r) for r in got.select("k", "t", "seq", "hit", col).collect())
+        assert a == b, col
