@@ -403,3 +403,19 @@ UNION ALL
 SELECT tx_id, 'lone_receipt', NULL, NULL, make_timestamp(rt * 1000000), pay_channel FROM j
 WHERE has_r AND NOT matched
 """
+
+
+def hot_pages_revisions_job() -> J.RevisionStream:
+    return J.RevisionStream(_access_rows, "url", "t", 600, 5, 60, 60, 5, "access_log",
+                            T.StructField("url", T.StringType()))
+
+
+def hot_pages_revisions(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
+                        root: str | None = None) -> DataFrame:
+    """Hot-page rankings, re-emitted whenever late lines within the allowed lateness change a window.
+
+    ``revision`` is the micro-batch that emitted the ranking; a window's
+    latest revision equals its final ``hot_pages`` ranking.
+    """
+    out = _run(spark, data_dir, hot_pages_revisions_job(), "hot_pages_revisions", files_per_trigger, root=root)
+    return out.select("revision", event_ts(F.col("end_idx") * 5).alias("window_end"), "rank", "url", "cnt")

@@ -489,3 +489,78 @@ class ChangelogStream(CountTableStream):
 
     def output(self, spark, tables):
         return tables.read_all(spark, "changes", CHANGES)
+
+
+class RevisionStream(StreamJob):
+    """Top-n per window, emitted when a window closes and again when late rows change it.
+
+    A window is first emitted once the closing mark is ``disorder`` past its
+    end. Rows keep counting in it until the mark is ``disorder + lateness``
+    past its end; every batch that adds such rows to an emitted window emits
+    its ranking again. Each output row carries ``revision``, the batch that
+    emitted it, so the latest revision of a window is its final ranking.
+    """
+
+    def __init__(self, prepare: Callable[[DataFrame], DataFrame], key: str, time_col: str, size: int, slide: int,
+                 disorder: int, lateness: int, top_n: int, log: str, key_field: T.StructField):
+        self.sides = [("main", log, time_col)]
+        self._prepare, self.key, self.time_col = prepare, key, time_col
+        self.size, self.slide, self.k = size, slide, size // slide
+        self.disorder, self.allowance, self.top_n = disorder, disorder + lateness, top_n
+        self.key_field = key_field
+        self.counter = WindowCounter("rev", [key], time_col, size, slide, self.allowance, top_n)
+
+    def prepare(self, side, rows):
+        return self._prepare(rows)
+
+    def _state_schema(self) -> T.StructType:
+        return T.StructType([self.key_field, T.StructField("pane_end", T.LongType()),
+                             T.StructField("first_end", T.LongType()), T.StructField("cnt", T.LongType())])
+
+    def _emit(self, ctx, merged: DataFrame, lo, hi, touched: DataFrame | None, revision: int, name) -> None:
+        counts = self.counter._windows(merged, lo, hi)
+        first = F.col("end_idx") > F.lit(self._first_index(ctx.prev_close.get("main")) if ctx.prev_close.get(
+            "main") is not None else -(1 << 62))
+        if touched is not None:
+            counts = counts.join(touched.withColumn("_touched", F.lit(True)), "end_idx", "left").filter(
+                first | F.col("_touched").isNotNull()).drop("_touched")
+        ctx.tables.write(counts.withColumn("revision", F.lit(revision).cast("long")), "rev_out", name)
+
+    def _first_index(self, close):
+        return _closed_index(close, self.disorder, self.slide)
+
+    def on_batch(self, rows, ctx):
+        cut = cut_index(F.col("m"), self.allowance, self.slide)
+        contrib = windows.pane_counts(rows["main"], [self.key], self.time_col, self.slide, cut)
+        contrib = contrib.select(self.key, "pane_end", F.coalesce("first_end", "pane_end").alias("first_end"),
+                                 F.col("cnt").cast("long").alias("cnt")).persist()
+        state = ctx.tables.read(ctx.spark, "rev_state", ctx.batch_id - 1, self._state_schema())
+        merged = state.unionByName(contrib)
+        prev, new = ctx.prev_close.get("main"), ctx.new_close.get("main")
+        frozen_prev = _closed_index(prev, self.allowance, self.slide)
+        first_prev, first_new = self._first_index(prev), self._first_index(new)
+        if first_new is not None:
+            touched = None
+            if first_prev is not None:
+                start = F.greatest(F.col("first_end"), F.lit(frozen_prev + 1))
+                last = F.least(F.col("pane_end") + F.lit(self.k - 1), F.lit(first_prev))
+                touched = (contrib.filter(start <= last)
+                           .select(F.explode(F.sequence(start, last)).alias("end_idx")).distinct())
+            self._emit(ctx, merged, frozen_prev, first_new, touched, ctx.batch_id, ctx.batch_id)
+        frozen_new = _closed_index(new, self.allowance, self.slide)
+        keep = merged if frozen_new is None else merged.filter(
+            F.col("pane_end") + F.lit(self.k - 1) > F.lit(frozen_new))
+        keep = keep.groupBy(self.key, "pane_end", "first_end").agg(F.sum("cnt").cast("long").alias("cnt"))
+        ctx.tables.write(keep, "rev_state", ctx.batch_id)
+        contrib.unpersist()
+
+    def on_end(self, ctx):
+        state = ctx.tables.read(ctx.spark, "rev_state", ctx.batch_id, self._state_schema())
+        lo = self._first_index(ctx.new_close.get("main"))
+        counts = self.counter._windows(state, lo, None)
+        ctx.tables.write(counts.withColumn("revision", F.lit(ctx.batch_id + 1).cast("long")), "rev_out", FLUSH)
+
+    def output(self, spark, tables):
+        schema = T.StructType(list(self.counter.out_schema([self.key_field]).fields)
+                              + [T.StructField("revision", T.LongType())])
+        return tables.read_all(spark, "rev_out", schema)

@@ -139,3 +139,19 @@ def test_changelog_replays_to_final_ranking(spark, sf_dir, split_dirs):
     assert board == final
     table = job.output if False else None
     assert table is None
+
+
+def test_hot_page_revisions_end_in_final_ranking(spark, duck, sf_dir, split_dirs):
+    job, tables = _restarted(spark, split_dirs, sf_dir, streams.hot_pages_revisions_job, "revisions")
+    rows = job.output(spark, tables).collect()
+    latest = {}
+    for r in rows:
+        latest.setdefault(r.end_idx, {}).setdefault(r.revision, []).append((r.rank, r.url, r.cnt))
+    got = set()
+    for end, revs in latest.items():
+        for rank, url, cnt in revs[max(revs)]:
+            got.add((end * 5, rank, url, cnt))
+    want = {(int(w.timestamp()), rank, url, cnt) for w, rank, url, cnt in
+            duck.execute(streams.STREAMED_TOP5_URLS_SQL).fetchall()}
+    assert got == want
+    assert len({(r.end_idx, r.revision) for r in rows}) >= len(latest)
