@@ -55,3 +55,27 @@ def test_job_equals_reference_sql(spark, duck, sf_dir, job, sql):
     got = spark_rows(job(spark, sf_dir))
     want = duck_rows(duck, sql)
     assert got == want, diff(got, want)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    from .conftest import duck_for
+    con = duck_for(odd_dir)
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_equals_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, job, sql):
+    got = spark_rows(job(spark, odd_dir))
+    want = duck_rows(odd_duck, sql)
+    assert got == want, diff(got, want)
