@@ -1,18 +1,29 @@
-"""Micro-batch engine: arrival watermarks, per-batch state tables, replay.
+"""Micro-batch engine: arrival marks, per-batch state tables, replay.
 
 Logs are read with Spark's file stream source, file by file in arrival
 order; the streaming checkpoint records which files form each micro-batch,
 so a restarted query resumes after the last committed batch and a failed
 batch is re-run on exactly the same files.
 
-**Arrival watermark.** The streaming jobs define lateness per row: when a
-row arrives, ``m`` is the largest event time among rows of smaller ``seq``
+**Arrival marks.** The streaming jobs define lateness per row: when a row
+arrives, ``m`` is the largest event time among rows of smaller ``seq``
 (arrival position). Spark's own watermark advances once per micro-batch,
 so with one large batch it would drop nothing. Each batch therefore
 computes ``m`` exactly, as a distributed prefix maximum: rows are cut into
-blocks of ``seq``, each block's maximum is prefix-maxed over the (few) block
-rows, and inside a block a window over ``seq`` finishes the job. The
-maximum of all earlier batches is carried in a one-row-per-log table.
+blocks of ``seq``, each block's maximum is prefix-maxed over the (few)
+block rows, and inside a block a window over ``seq`` finishes the job.
+Earlier batches are summarised by one number, the largest time of all but
+the last few thousand arrival positions, plus the raw ``(seq, time)`` of
+those last positions: a re-delivered copy keeps its original ``seq`` and
+may arrive in a later batch than rows with larger ``seq``, and the raw
+tail keeps its mark exact as long as it trails its original by less than
+that.
+
+**Closing.** Because a copy keeps its small mark however late it is
+delivered, what has closed is judged by the *closing mark*: the largest
+time among rows more than ``REDELIVERY`` positions before the newest
+``seq``. Every row still to come, new or copy, has a mark at least that
+large.
 
 **State.** Every batch writes its outputs and its state snapshot to folders
 named by the batch id, overwriting them on a retry, so a batch that is run
@@ -159,47 +170,37 @@ def _max(*values):
     return max(present) if present else None
 
 
-BLOCKS_SCHEMA = T.StructType([T.StructField("blk", T.LongType()), T.StructField("bmax", T.LongType())])
-TAIL_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("t", T.LongType())])
-TAIL_BLOCKS = 2
+HISTORY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("t", T.LongType())])
+# Raw arrivals kept from earlier batches: a few times the re-delivery distance.
+TAIL_ROWS = 4 * REDELIVERY
 
 
 def _marks_with_history(spark: SparkSession, tables: "StateTables", side: str, rows: DataFrame, time_col: str,
                         batch_id: int, block: int = SEQ_BLOCK):
-    """Marks for this batch's rows given earlier batches; also the next history tables."""
-    blocks = tables.read(spark, f"arrival_blocks_{side}", batch_id - 1, BLOCKS_SCHEMA)
-    tail = tables.read(spark, f"arrival_tail_{side}", batch_id - 1, TAIL_SCHEMA)
+    """Marks for this batch's rows given earlier batches, the next history, and the closing mark.
+
+    The history of earlier batches is one row holding the largest time of
+    everything older than the tail (``seq`` null) plus the raw ``(seq, t)``
+    of the last ``TAIL_ROWS`` arrival positions.
+    """
+    history = tables.read(spark, f"arrival_history_{side}", batch_id - 1, HISTORY_SCHEMA)
+    older = history.filter(F.col("seq").isNull()).agg(F.max("t")).first()[0]
+    tail = history.filter(F.col("seq").isNotNull())
     cur = rows.withColumn("_cur", F.lit(True))
     past = tail.select(F.col("seq"), F.col("t").alias(time_col), F.lit(False).alias("_cur"))
-    # Each earlier block's maximum as one row at the block's last seq: it then
-    # counts for every later block and for no row of its own block, whose
-    # earlier rows the tail supplies one by one.
-    summary = blocks.select(((F.col("blk") + F.lit(1)) * F.lit(block) - F.lit(1)).alias("seq"),
-                            F.col("bmax").alias(time_col), F.lit(False).alias("_cur"))
-    union = cur.unionByName(past, allowMissingColumns=True).unionByName(summary, allowMissingColumns=True)
-    with_hist = arrival_marks(union, time_col, "seq", None, None, block).filter("_cur").drop("_cur")
-    new_blocks = (blocks.unionByName(rows.groupBy(floor_div("seq", block).alias("blk"))
-                                     .agg(F.max(time_col).cast("long").alias("bmax")))
-                  .groupBy("blk").agg(F.max("bmax").alias("bmax")))
-    top = new_blocks.agg(F.max("blk")).first()[0]
-    new_tail = tail.unionByName(rows.select(F.col("seq").cast("long"), F.col(time_col).cast("long").alias("t")))
-    if top is not None:
-        new_tail = new_tail.filter(floor_div("seq", block) > F.lit(top - TAIL_BLOCKS))
-    return with_hist, new_blocks, new_tail
-
-
-def _closing_mark(spark: SparkSession, tables: "StateTables", side: str, batch_id: int, block: int = SEQ_BLOCK,
-                  redelivery: int = REDELIVERY):
-    """Largest time among rows more than ``redelivery`` positions before the newest seq."""
-    blocks = tables.read(spark, f"arrival_blocks_{side}", batch_id, BLOCKS_SCHEMA)
-    tail = tables.read(spark, f"arrival_tail_{side}", batch_id, TAIL_SCHEMA)
-    newest = tail.agg(F.max("seq")).first()[0]
+    union = cur.unionByName(past, allowMissingColumns=True)
+    marked = arrival_marks(union, time_col, "seq", None, {None: older}, block).filter("_cur").drop("_cur")
+    arrivals = tail.unionByName(rows.select(F.col("seq").cast("long"), F.col(time_col).cast("long").alias("t")))
+    newest = arrivals.agg(F.max("seq")).first()[0]
     if newest is None:
-        return None
-    bound = newest - redelivery
-    from_blocks = blocks.filter(F.col("blk") < F.lit(bound // block)).agg(F.max("bmax")).first()[0]
-    from_tail = tail.filter(F.col("seq") < F.lit(bound)).agg(F.max("t")).first()[0]
-    return _max(from_blocks, from_tail)
+        return marked, history, older
+    closing_bound, tail_bound = newest - REDELIVERY, newest - TAIL_ROWS
+    below = arrivals.agg(F.max(F.when(F.col("seq") < F.lit(closing_bound), F.col("t"))),
+                         F.max(F.when(F.col("seq") < F.lit(tail_bound), F.col("t")))).first()
+    new_older = _max(older, below[1])
+    new_history = arrivals.filter(F.col("seq") >= F.lit(tail_bound)).unionByName(
+        spark.createDataFrame([(None, new_older)], HISTORY_SCHEMA))
+    return marked, new_history, _max(older, below[0])
 
 
 def run(spark: SparkSession, data_dir: str, job: StreamJob, root: str, files_per_trigger: int = 1,
@@ -219,11 +220,10 @@ def run(spark: SparkSession, data_dir: str, job: StreamJob, root: str, files_per
         new, marked = dict(prev), {}
         for side, log, time_col in job.sides:
             rows = job.prepare(side, batch.filter(F.col("_side") == side).select(*LOGS[log].fieldNames()))
-            with_m, blocks, tail = _marks_with_history(spark, tables, side, rows, time_col, batch_id)
+            with_m, history, closing = _marks_with_history(spark, tables, side, rows, time_col, batch_id)
             marked[side] = with_m.persist()
-            tables.write(blocks, f"arrival_blocks_{side}", batch_id)
-            tables.write(tail, f"arrival_tail_{side}", batch_id)
-            new[side] = _max(prev.get(side), _closing_mark(spark, tables, side, batch_id))
+            tables.write(history, f"arrival_history_{side}", batch_id)
+            new[side] = _max(prev.get(side), closing)
         job.on_batch(marked, BatchContext(spark, batch_id, prev, new, tables))
         tables.write(spark.createDataFrame(list(new.items()), MARKS_SCHEMA), "marks", batch_id)
         for df in marked.values():

@@ -79,7 +79,7 @@ class WindowCounter:
         cut = cut_index(F.col("m"), self.allowance, self.slide)
         contrib = windows.pane_counts(rows, self.group, self.time_col, self.slide, cut)
         contrib = contrib.select(*self.group, "pane_end", F.coalesce("first_end", "pane_end").alias("first_end"),
-                                 F.col("cnt").cast("long").alias("cnt"))
+                                 F.col("cnt").cast("long").alias("cnt")).persist()
         schema = self._state_schema(contrib)
         state = ctx.tables.read(ctx.spark, f"{self.name}_state", ctx.batch_id - 1, schema)
         merged = state.unionByName(contrib)
@@ -90,7 +90,7 @@ class WindowCounter:
         keep = merged if hi is None else merged.filter(F.col("pane_end") + F.lit(self.k - 1) > F.lit(hi))
         keep = keep.groupBy(*self.group, "pane_end", "first_end").agg(F.sum("cnt").cast("long").alias("cnt"))
         ctx.tables.write(keep, f"{self.name}_state", ctx.batch_id)
-        ctx.tables.schemas[f"{self.name}_state"] = schema
+        contrib.unpersist()
 
     def flush(self, ctx: BatchContext, side: str, schema: T.StructType) -> None:
         state = ctx.tables.read(ctx.spark, f"{self.name}_state", ctx.batch_id, schema)
