@@ -66,7 +66,7 @@ def failure_pairs(events: DataFrame, key: str, time_col: str, seq_col: str, is_f
     return cross.unionByName(within)
 
 
-_ASSIGN_SCHEMA = "k string, streak long, t long, t0 long"
+_ASSIGN_SCHEMA = "k string, streak long, t long, t0 long, last_t0 long"
 
 
 def _greedy_starts(span: int):
@@ -79,7 +79,8 @@ def _greedy_starts(span: int):
             starts[i] = True
             i = nxt[i]
         t0 = t[starts][np.cumsum(starts) - 1]
-        return pd.DataFrame({"k": pdf["k"].iloc[0], "streak": pdf["streak"].iloc[0], "t": t, "t0": t0})
+        return pd.DataFrame({"k": pdf["k"].iloc[0], "streak": pdf["streak"].iloc[0], "t": t, "t0": t0,
+                             "last_t0": t0[-1]})
     return assign
 
 
@@ -105,28 +106,31 @@ def failure_bursts(events: DataFrame, key: str, time_col: str, seq_col: str, is_
                       F.struct(F.col("_start_t").alias("t"), F.col("_start_seq").alias("s")))
     fails = sequences.last_value(fails, [key], order, start_id, "_streak_id", chunk_len)
     fails = fails.withColumn("_streak", F.xxhash64(F.col("_streak_id.t"), F.col("_streak_id.s")))
-    streaks = fails.groupBy(key, "_streak").agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"),
-                                                F.max("_cancel_t").alias("_cancel"))
-    long_streaks = streaks.filter(F.col("_last") - F.col("_first") > F.lit(span)).select(key, "_streak")
-    distinct_times = (fails.join(long_streaks, [key, "_streak"], "left_semi")
-                      .select(F.col(key).cast("string").alias("k"), F.col("_streak").alias("streak"),
-                              F.col(time_col).cast("long").alias("t")).distinct())
+    streak = Window.partitionBy(key, "_streak")
+    fails = (fails.withColumn("_first", F.min(time_col).over(streak))
+             .withColumn("_last", F.max(time_col).over(streak))
+             .withColumn("_cancel", F.max("_cancel_t").over(streak)))
+    is_long = F.col("_last") - F.col("_first") > F.lit(span)
+    # A streak lasting at most the span is a single burst starting at its first failure.
+    short = (fails.filter(~is_long).withColumn("_t0", F.col("_first").cast("long"))
+             .withColumn("_last_t0", F.col("_t0")))
+    long_rows = fails.filter(is_long).withColumn("_k", F.col(key).cast("string"))
+    distinct_times = long_rows.select(F.col("_k").alias("k"), F.col("_streak").alias("streak"),
+                                      F.col(time_col).cast("long").alias("t")).distinct()
     assigned = (distinct_times.groupBy("k", "streak").applyInPandas(_greedy_starts(span), _ASSIGN_SCHEMA)
-                .select(F.col("k").alias("_k"), F.col("streak").alias("_streak"), F.col("t").alias(time_col),
-                        F.col("t0").alias("_t0_long")))
-    joined = fails.join(streaks, [key, "_streak"])
-    assigned_k = assigned.withColumnRenamed("_streak", "_a_streak").withColumnRenamed(time_col, "_a_t")
-    joined = joined.join(assigned_k, (joined[key].cast("string") == assigned_k["_k"])
-                         & (joined["_streak"] == assigned_k["_a_streak"])
-                         & (joined[time_col].cast("long") == assigned_k["_a_t"]), "left")
-    joined = joined.withColumn("_t0", F.coalesce(F.col("_t0_long"), F.col("_first").cast("long")))
+                .select(F.col("k").alias("_k"), F.col("streak").alias("_streak"), F.col("t").alias("_t"),
+                        F.col("t0").alias("_t0"), F.col("last_t0").alias("_last_t0")))
+    long_tagged = (long_rows.withColumn("_t", F.col(time_col).cast("long"))
+                   .join(assigned, ["_k", "_streak", "_t"]).drop("_k", "_t"))
+    tagged = short.unionByName(long_tagged)
     aggs = [F.sum("_copies").alias("fail_count"), F.max(time_col).alias("last_time"),
-            F.first("_cancel").alias("_cancel")]
+            F.first("_cancel").alias("_cancel"), F.first("_last_t0").alias("_last_t0")]
     if extra_distinct:
         aggs.append(F.count_distinct(extra_distinct).alias(f"distinct_{extra_distinct}"))
-    bursts = joined.groupBy(key, "_streak", "_t0").agg(*aggs)
-    is_last = F.col("_t0") == F.max("_t0").over(Window.partitionBy(key, "_streak"))
-    cancelled = is_last & F.col("_cancel").isNotNull() & (F.col("_cancel") <= F.col("_t0") + F.lit(span))
+    bursts = tagged.groupBy(key, "_streak", "_t0").agg(*aggs)
+    # Only a streak's last burst can be cancelled, by the event that ends the streak.
+    cancelled = ((F.col("_t0") == F.col("_last_t0")) & F.col("_cancel").isNotNull()
+                 & (F.col("_cancel") <= F.col("_t0") + F.lit(span)))
     out = [key, F.col("_t0").alias("first_time"), "last_time", F.col("fail_count").cast("long").alias("fail_count")]
     if extra_distinct:
         out.append(F.col(f"distinct_{extra_distinct}").cast("long").alias(f"distinct_{extra_distinct}"))
