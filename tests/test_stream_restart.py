@@ -155,3 +155,15 @@ def test_hot_page_revisions_end_in_final_ranking(spark, duck, sf_dir, split_dirs
             duck.execute(streams.STREAMED_TOP5_URLS_SQL).fetchall()}
     assert got == want
     assert len({(r.end_idx, r.revision) for r in rows}) >= len(latest)
+
+
+def test_burst_stream_after_restart(spark, duck, sf_dir, split_dirs):
+    from shoplens.functions.time import HOUR
+    from .test_detectors import brute_bursts
+    from .test_streams import _kept_login_rows
+    job, tables = _restarted(spark, split_dirs, sf_dir, lambda: J.DetectorStream(
+        "login_log", "epoch_s", 5, HOUR, streams._bursts, streams.BURSTS), "bursts")
+    got = spark_rows(job.output(spark, tables).select("user_id", F.unix_seconds("first_ts"),
+                                                      F.unix_seconds("last_ts"), "fail_count"))
+    want = {(k, t0, last, n): c for (k, t0, last, n, _users), c in brute_bursts(_kept_login_rows(duck)).items()}
+    assert got == want, diff(got, want)

@@ -33,3 +33,20 @@ def test_stream_equals_reference_sql(spark, duck, sf_dir, job, sql):
     got = spark_rows(job(spark, sf_dir))
     want = duck_rows(duck, sql)
     assert got == want, diff(got, want)
+
+
+def _kept_login_rows(duck):
+    kept = duck.execute("""
+        WITH a AS (SELECT *, max(epoch_s) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+                   FROM login_log)
+        SELECT user_id, epoch_s, seq, event_type = 'fail' AS f FROM a WHERE m IS NULL OR epoch_s >= m - 5
+    """).fetchall()
+    return [(u, t, s, bool(f), u) for u, t, s, f in kept]
+
+
+def test_burst_stream_matches_rule_on_kept_rows(spark, duck, sf_dir):
+    from .test_detectors import brute_bursts
+    want = {(k, t0, last, n): c for (k, t0, last, n, _users), c in brute_bursts(_kept_login_rows(duck)).items()}
+    got = spark_rows(streams.login_fail_bursts_stream(spark, sf_dir).select(
+        "user_id", F.unix_seconds("first_ts"), F.unix_seconds("last_ts"), "fail_count"))
+    assert got == want, diff(got, want)
