@@ -17,9 +17,10 @@ never reaches past a gap over ``span`` and a non-failure either cancels the
 burst it falls in or lies outside any. A streak that lasts at most ``span``
 is a single burst. Only longer streaks need the sequential rule (each
 burst starts at the first failure after the previous one's span); they are
-reduced to one row per distinct time and resolved by a vectorised pandas
-function per streak, whose size is bounded by the streak's duration, not
-by its number of events. Only a streak's last burst can be cancelled, by
+reduced to one row per distinct time. Streaks with few distinct times are
+resolved by a fold over their sorted times inside the JVM; the rare longer
+ones by a vectorised pandas function per streak, whose size is bounded by
+the streak's duration, not by its number of events. Only a streak's last burst can be cancelled, by
 the non-failure that ends the streak.
 """
 
@@ -67,6 +68,8 @@ def failure_pairs(events: DataFrame, key: str, time_col: str, seq_col: str, is_f
 
 
 _ASSIGN_SCHEMA = "k string, streak long, t long, t0 long, last_t0 long"
+# Streaks with at most this many distinct seconds are resolved by a fold inside the JVM.
+FOLD_LIMIT = 64
 
 
 def _greedy_starts(span: int):
@@ -114,14 +117,32 @@ def failure_bursts(events: DataFrame, key: str, time_col: str, seq_col: str, is_
     # A streak lasting at most the span is a single burst starting at its first failure.
     short = (fails.filter(~is_long).withColumn("_t0", F.col("_first").cast("long"))
              .withColumn("_last_t0", F.col("_t0")))
-    long_rows = fails.filter(is_long).withColumn("_k", F.col(key).cast("string"))
-    distinct_times = long_rows.select(F.col("_k").alias("k"), F.col("_streak").alias("streak"),
-                                      F.col(time_col).cast("long").alias("t")).distinct()
-    assigned = (distinct_times.groupBy("k", "streak").applyInPandas(_greedy_starts(span), _ASSIGN_SCHEMA)
+    long_rows = fails.filter(is_long)
+    distinct_times = long_rows.select(key, "_streak", F.col(time_col).cast("long").alias("_t")).distinct()
+    sizes = distinct_times.groupBy(key, "_streak").agg(F.count(F.lit(1)).alias("_n"))
+    # Streaks with few distinct seconds: greedy burst starts by a fold over their sorted times.
+    few = sizes.filter(F.col("_n") <= F.lit(FOLD_LIMIT)).select(key, "_streak")
+    times = (distinct_times.join(few, [key, "_streak"]).groupBy(key, "_streak")
+             .agg(F.array_sort(F.collect_list("_t")).alias("_times")))
+    init = F.struct(F.lit(None).cast("long").alias("t0"), F.array().cast("array<bigint>").alias("starts"))
+    fold = F.aggregate("_times", init, lambda acc, x: F.when(
+        acc["t0"].isNull() | (x > acc["t0"] + F.lit(span)),
+        F.struct(x.alias("t0"), F.array_append(acc["starts"], x).alias("starts"))).otherwise(acc))
+    starts = times.select(key, "_streak", fold["starts"].alias("_starts"))
+    folded = (long_rows.join(starts, [key, "_streak"])
+              .withColumn("_t0", F.element_at(F.filter("_starts", lambda b: b <= F.col(time_col)), -1))
+              .withColumn("_last_t0", F.element_at("_starts", -1)).drop("_starts"))
+    # Longer streaks: a vectorised pandas function per streak, on one row per distinct second.
+    many = sizes.filter(F.col("_n") > F.lit(FOLD_LIMIT)).select(key, "_streak")
+    assigned = (distinct_times.join(many, [key, "_streak"])
+                .select(F.col(key).cast("string").alias("k"), F.col("_streak").alias("streak"),
+                        F.col("_t").alias("t"))
+                .groupBy("k", "streak").applyInPandas(_greedy_starts(span), _ASSIGN_SCHEMA)
                 .select(F.col("k").alias("_k"), F.col("streak").alias("_streak"), F.col("t").alias("_t"),
                         F.col("t0").alias("_t0"), F.col("last_t0").alias("_last_t0")))
-    long_tagged = (long_rows.withColumn("_t", F.col(time_col).cast("long"))
-                   .join(assigned, ["_k", "_streak", "_t"]).drop("_k", "_t"))
+    greedy = (long_rows.withColumn("_k", F.col(key).cast("string")).withColumn("_t", F.col(time_col).cast("long"))
+              .join(assigned, ["_k", "_streak", "_t"]).drop("_k", "_t"))
+    long_tagged = folded.unionByName(greedy)
     tagged = short.unionByName(long_tagged)
     aggs = [F.sum("_copies").alias("fail_count"), F.max(time_col).alias("last_time"),
             F.first("_cancel").alias("_cancel"), F.first("_last_t0").alias("_last_t0")]

@@ -46,7 +46,10 @@ def _login_rows(spark, folder):
     return [(r.user_id, r.ip, r.epoch_s, r.seq, r.event_type == "fail", r.user_id) for r in df.collect()]
 
 
-def test_bursts_match_event_by_event_rule(spark, sf_dir):
+@pytest.mark.parametrize("fold_limit", [64, 0], ids=["fold", "pandas"])
+def test_bursts_match_event_by_event_rule(spark, sf_dir, fold_limit, monkeypatch):
+    from shoplens.operators import detectors
+    monkeypatch.setattr(detectors, "FOLD_LIMIT", fold_limit)
     rows = _login_rows(spark, sf_dir)
     want = brute_bursts([(u, t, s, f, usr) for u, _ip, t, s, f, usr in rows])
     got_df = logins.login_fail_bursts(spark, sf_dir).select(
@@ -72,6 +75,10 @@ EDGE = [
     ("single failure", [("fail", 0)], []),
     ("success first", [("success", 0), ("fail", 0), ("fail", 1)], [(0, 1, 2)]),
     ("long streak", [("fail", t) for t in range(0, 10)], [(0, 2, 3), (3, 5, 3), (6, 8, 3)]),
+    ("very long streak", [("fail", t) for t in range(0, 200)],
+     [(t, t + 2, 3) for t in range(0, 198, 3)] + [(198, 199, 2)]),
+    ("long streak ended by a success", [("fail", t) for t in range(0, 8)] + [("success", 8)],
+     [(0, 2, 3), (3, 5, 3)]),
 ]
 
 
