@@ -102,19 +102,28 @@ def hot_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.col("w.end").alias("window_end"), "rank", "item_id", "cnt"))
 
 
-# The hot-items leaderboard as one Spark SQL statement over the registered view.
+# The hot-items leaderboard as one Spark SQL statement over the registered view. Views are
+# counted per 5-minute pane first (partial aggregation), and each pane count is then spread
+# over the 12 one-hour windows that contain the pane, instead of copying every raw row.
 HOT_ITEMS_SPARK_SQL = """
-SELECT window_end, rank, item_id, cnt
-FROM (
-  SELECT window_end, item_id, cnt,
-         row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS rank
-  FROM (
-    SELECT window.end AS window_end, item_id, count(*) AS cnt
-    FROM {view}
-    WHERE behavior = 'pv'
-    GROUP BY window(ts, '1 hour', '5 minutes'), item_id
-  )
+WITH panes AS (
+  SELECT item_id, (unix_seconds(ts) - pmod(unix_seconds(ts), 300)) DIV 300 + 1 AS pane_end, count(*) AS cnt
+  FROM {view}
+  WHERE behavior = 'pv'
+  GROUP BY 1, 2
+),
+counts AS (
+  SELECT item_id, pane_end + offset AS end_idx, sum(cnt) AS cnt
+  FROM panes LATERAL VIEW explode(sequence(0, 11)) o AS offset
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT end_idx, item_id, cnt,
+         row_number() OVER (PARTITION BY end_idx ORDER BY cnt DESC, item_id ASC) AS rank
+  FROM counts
 )
+SELECT timestamp_seconds(end_idx * 300) AS window_end, rank, item_id, cnt
+FROM ranked
 WHERE rank <= 5
 """
 
