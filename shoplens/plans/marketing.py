@@ -34,7 +34,8 @@ def ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_uninstall():
-    return F.coalesce(F.col("behavior") != F.lit("UNINSTALL"), F.lit(False))
+    """Every row whose behaviour is not exactly ``UNINSTALL`` (a missing behaviour included)."""
+    return F.coalesce(F.col("behavior") != F.lit("UNINSTALL"), F.lit(True))
 
 
 def channel_counts(events: DataFrame, size_s: int = SIZE_S, slide_s: int = SLIDE_S) -> DataFrame:
@@ -111,7 +112,7 @@ def top_ad_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # App actions per behaviour and channel in the 360 sliding-hour windows (10 s slide) holding them.
 CHANNEL_ACTIONS_PER_SLIDING_HOUR_SQL = """
-WITH v AS (SELECT behavior, channel, epoch_ms FROM app_events WHERE behavior <> 'UNINSTALL'),
+WITH v AS (SELECT behavior, channel, epoch_ms FROM app_events WHERE behavior IS DISTINCT FROM 'UNINSTALL'),
 w AS (SELECT behavior, channel, (floor(epoch_ms / 10000)::BIGINT + 1 + r.i) * 10000 AS e
       FROM v, range(360) AS r(i))
 SELECT make_timestamp((e - 3600000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end,
@@ -123,7 +124,7 @@ FROM w GROUP BY e, behavior, channel
 HOURLY_CHANNEL_USERS_SQL = """
 SELECT make_timestamp((floor(epoch_ms / 3600000)::BIGINT + 1) * 3600000 * 1000) AS window_end, channel,
        count(*) AS events, count(DISTINCT user_id) AS users
-FROM app_events WHERE behavior <> 'UNINSTALL' GROUP BY 1, 2
+FROM app_events WHERE behavior IS DISTINCT FROM 'UNINSTALL' GROUP BY 1, 2
 """
 
 # App events with all fields present, stamped with millisecond time.
