@@ -57,21 +57,3 @@ def parse_lines(df: DataFrame) -> DataFrame:
               .when(F.col("_n") < MIN_FIELDS, F.lit("fewer than 7 fields"))
               .when(F.col("ts").isNull(), F.lit("bad time field")))
     return timed.select("ip", "user_id", "ts", "method", "url", "seq", "line", reason.alias("reason"))
-
-
-def parsed_access(line: Column) -> Column:
-    """A struct of the parsed line: ip, user_id, ts, method, url and a reject reason."""
-    parts = fields(line)
-    n = F.size(parts)
-    ts = parse_log_time(field(parts, 3))
-    reason = (F.when(line.isNull() | (line == ""), F.lit("empty line"))
-              .when(n < MIN_FIELDS, F.lit("fewer than 7 fields"))
-              .when(ts.isNull(), F.lit("bad time field")))
-    return F.struct(
-        field(parts, 0).alias("ip"),
-        field(parts, 1).alias("user_id"),
-        ts.alias("ts"),
-        field(parts, 5).alias("method"),
-        field(parts, 6).alias("url"),
-        reason.alias("reason"),
-    )

@@ -24,18 +24,6 @@ def behavior_messages(df: DataFrame) -> DataFrame:
     return delimited(df, BEHAVIOR_FIELDS)
 
 
-def parse_delimited(messages: DataFrame, schema_ddl: str, sep: str = ",") -> DataFrame:
-    """Read messages back by position into typed columns (empty field -> null)."""
-    names = [f.strip().split()[0] for f in schema_ddl.split(",")]
-    types = [f.strip().split()[1] for f in schema_ddl.split(",")]
-    parts = F.split(F.col("value"), sep, -1)
-    cols = []
-    for i, (name, typ) in enumerate(zip(names, types)):
-        raw = F.get(parts, i)
-        cols.append(F.when(raw != "", raw.cast(typ) if typ != "string" else raw).alias(name))
-    return messages.select(*cols)
-
-
 def publish(messages: DataFrame, topic: str, bootstrap_servers: str, options: dict | None = None) -> None:
     """Write ``value`` messages to a Kafka topic (needs the Kafka connector on the classpath)."""
     writer = (messages.select("value").write.format("kafka")

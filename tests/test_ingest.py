@@ -1,10 +1,12 @@
 """Ingest keeps valid rows exactly, quarantines the rest, and fails by default."""
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.sources import ingest
-from shoplens.sources.messages import behavior_messages, parse_delimited
+from shoplens.sources.messages import behavior_messages
+from shoplens.sources.schemas import USER_BEHAVIOR
+from shoplens.sources.text import ingest_delimited
 
 
 def test_access_lines(spark):
@@ -55,6 +57,6 @@ def test_messages_round_trip(spark):
     df = spark.createDataFrame(rows, schema)
     msgs = behavior_messages(df)
     assert sorted(r.value for r in msgs.collect()) == ["1,2,3,pv,10", "4,5,,,11", "6,7,8, pv,12"]
-    back = parse_delimited(msgs, "user_id bigint, item_id bigint, category_id int, behavior string, epoch_s bigint")
-    assert sorted(back.collect()) == sorted(df.drop("seq").collect())
-    assert F is not None
+    five = T.StructType(USER_BEHAVIOR.fields[:5])
+    back = ingest_delimited(msgs.withColumnRenamed("value", "line"), five).valid
+    assert sorted(back.collect(), key=str) == sorted(df.drop("seq").collect(), key=str)
