@@ -19,7 +19,7 @@ the exact path and makes small counts exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ranking import rank_within
@@ -31,17 +31,16 @@ def approx_top_n(df: DataFrame, key: str, time_col: str | Column, size: int, sli
     """Approximate top-n keys per sliding window: ``window_end, rank, key, est``."""
     k = _check(size, slide)
     panes = pane_counts(df, [key], time_col, slide)
-    # One pass per pane gives its total and the order of its keys.
-    per_pane = Window.partitionBy("pane_end").orderBy(key)
-    p = panes.select(key, "pane_end", "cnt",
-                     F.sum("cnt").over(per_pane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-                     .alias("n_p"),
-                     F.row_number().over(per_pane).alias("_rn"))
+    # Pane totals by partial aggregation (one row per pane), joined back; the fillers come from
+    # a limited rank, which Spark cuts to n rows per pane before the shuffle. No task ever holds
+    # all items of a pane.
+    totals = panes.groupBy("pane_end").agg(F.sum("cnt").alias("n_p"))
     slack = F.floor(F.col("n_p") / F.lit(error_den)).cast("long")
-    totals = p.filter(F.col("_rn") == 1).select("pane_end", "n_p")
-    cand = (p.filter(F.col("cnt") * F.lit(error_den) > F.col("n_p"))
+    with_tot = panes.join(totals, "pane_end")
+    cand = (with_tot.filter(F.col("cnt") * F.lit(error_den) > F.col("n_p"))
             .select(key, "pane_end", (F.col("cnt") - slack).alias("delta")))
-    fill = p.filter(F.col("_rn") <= F.lit(n)).select(key, "pane_end")
+    fill = (rank_within(panes.withColumn("one", F.lit(1)), ["pane_end"], "one", [key], n, "fill_rank")
+            .select(key, "pane_end"))
 
     def to_windows(frame: DataFrame, *cols: str) -> DataFrame:
         return frame.select(*cols, F.explode(F.sequence(F.col("pane_end"), F.col("pane_end") + F.lit(k - 1)))
