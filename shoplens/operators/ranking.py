@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import sequences
+
 
 def rank_within(df: DataFrame, group_cols: list[str], value_col: str, key_cols: list[str],
                 n: int | None = None, rank_col: str = "rank") -> DataFrame:
@@ -24,6 +26,27 @@ def rank_within(df: DataFrame, group_cols: list[str], value_col: str, key_cols:
     return ranked
 
 
+def full_rank(df: DataFrame, group_col: str, value_col: str, key_col: str, rank_col: str = "rank",
+              key_chunk: int = 1 << 20) -> DataFrame:
+    """Rank every row of each group (value descending, then integer key ascending) without a per-group sort.
+
+    A row's rank is the number of rows of its group with a larger value, plus
+    its position among rows of equal value ordered by key. The first part
+    comes from one row per (group, value), a table bounded by the distinct
+    values; the second from a chunked ordinal over key ranges, so even the
+    largest tie group (usually count 1) is spread over many tasks.
+    """
+    per_value = df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(group_col).orderBy(F.col(value_col).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_value = per_value.select(group_col, value_col,
+                                 F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
+    positioned = sequences.ordinal(df, [group_col, value_col], [key_col], "_pos", key_chunk)
+    return (positioned.join(per_value, [group_col, value_col])
+            .withColumn(rank_col, (F.col("_above") + F.col("_pos")).cast("int"))
+            .drop("_above", "_pos"))
+
+
 def leaderboard_text(top: DataFrame, key_col: str, time_col: str = "window_end",
                      rank_col: str = "rank", value_col: str = "cnt", rule_width: int = 29) -> DataFrame:
     """One text block per window: a time header, a line per rank, a rule.

@@ -65,8 +65,10 @@ def sliding_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_window_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every viewed item of every sliding hour with its rank in that window."""
-    ranked = top_keys(rows_with_behavior(spark, data_dir, "pv"), "item_id", n=None)
-    return ranked.select("window_end", "item_id", "cnt", "rank")
+    views = rows_with_behavior(spark, data_dir, "pv").select("item_id", "epoch_s")
+    counts = windows.sliding_counts(views, ["item_id"], "epoch_s", HOT_SIZE, HOT_SLIDE)
+    ranked = ranking.full_rank(counts, "window_end", "cnt", "item_id")
+    return ranked.select(event_ts("window_end").alias("window_end"), "item_id", "cnt", "rank")
 
 
 def leaderboard_text(spark: SparkSession, data_dir: str) -> DataFrame:
