@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Jobs compute all calendar fields (hours, days, window bounds) from epoch
 # numbers, so they do not depend on the zone; the zone only affects how
@@ -43,21 +43,33 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for job state under the cluster's checkpoint directory.
+    """A fresh folder, seen by every machine, for tables that a job writes and reads again.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared, fault-tolerant
-    folder (HDFS, object store). When it is unset, as in local tests, a new
-    temporary folder is created and registered as the checkpoint directory.
+    It lies under ``spark.checkpoint.dir``, which on a cluster names a shared,
+    fault-tolerant folder. The path is resolved by Hadoop, so one without a
+    scheme lands on the cluster's default file system. Only a local session,
+    whose driver and tasks share one machine, may go without the setting; it
+    then gets a temporary folder. Any other session without it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-    root = root.rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" not in root:
-        os.makedirs(root, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{purpose}-", dir=root)
-    import uuid
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
+        root = f"file://{tempfile.mkdtemp(prefix='shoplens-')}"
+        context.setCheckpointDir(root)
+    path = context._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    return files.makeQualified(path).toString()
+
+
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a shared folder and return it as read back.
+
+    Cuts the lineage: what follows neither repeats the work before it nor
+    depends on executors that may be lost.
+    """
+    folder = shared_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
