@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 
 #: What tokenizers' patterns take as white space (Unicode White_Space).
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CUT = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
 BLOCK_CHARS = 1 << 20
