@@ -230,6 +230,22 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, bits: int
     return marked.join(groups, "fp", "left").select("doc_id", "fp", "component_id")
 
 
+def one_of_each(docs: DataFrame, words_each: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
+    """One row of every component, that with the smallest doc_id, with all its columns.
+
+    Of the rows that repeat a doc_id one stays. Rows without a doc_id can't be told apart and all stay.
+    """
+    ids = near_duplicates(docs, words_each, bits).filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.bool_or(F.col("component_id") == F.col("doc_id")).alias("first"), F.count("*").alias("rows"))
+    # Written, as Spark then knows its size: it sends a short list to all tasks and shuffles for a long one.
+    ids = write_and_read(ids.filter("NOT first OR rows > 1"), "repeated-documents")
+    once = ids.filter("first")
+    kept = docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    if once.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(once, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its component of near-duplicates."""
     found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
