@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MIN_FIELDS = 7
 # The two accepted layouts of the time field: day/month/year:hour:minute:second
 # with a four- or two-digit year.
-TIME_FIELD_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}|\d{2}):(\d{2}):(\d{2}):(\d{2})$"
+TIME_FIELD_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}|\d{2}):(\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def fields(line: Column) -> Column:

@@ -68,8 +68,8 @@ def access_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 _PARSED_LINES = r"""
 WITH s AS (SELECT seq, string_split(line, ' ') AS f FROM access_log WHERE line IS NOT NULL AND line <> ''),
 t AS (SELECT seq, f, CASE
-        WHEN regexp_full_match(f[4], '\d{2}/\d{2}/\d{4}:\d{2}:\d{2}:\d{2}') THEN f[4]
-        WHEN regexp_full_match(f[4], '\d{2}/\d{2}/\d{2}:\d{2}:\d{2}:\d{2}') THEN substr(f[4], 1, 6) || '20'
+        WHEN regexp_full_match(f[4], '\d{2}/\d{2}/\d{4}:\d{2}:\d{2}:[0-5]\d') THEN f[4]
+        WHEN regexp_full_match(f[4], '\d{2}/\d{2}/\d{2}:\d{2}:\d{2}:[0-5]\d') THEN substr(f[4], 1, 6) || '20'
              || substr(f[4], 7) END AS tf
       FROM s WHERE len(f) >= 7),
 e AS (SELECT f[1] AS ip, f[2] AS user_id, try_strptime(tf, '%d/%m/%Y:%H:%M:%S')::TIMESTAMP AS ts, f[6] AS method,

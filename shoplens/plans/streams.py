@@ -1,102 +1,93 @@
-"""Streaming jobs: each reads its log(s) as a stream and returns the output table.
+"""Streaming jobs: the shop's logs followed as they grow, and what follows from them.
 
-Calling a job runs the stream over all input available now, with a
-checkpoint under the session's checkpoint directory, then closes the
-windows and verdicts still open, and returns the job's output table. For a
-continuously running deployment, call :func:`shoplens.streaming.engine.run`
-with a fixed folder on each trigger; it resumes after the last committed
-micro-batch.
-
-Lateness is judged per row against ``m``, the largest event time among rows
-that arrived before it (smaller ``seq``).
+Each job first takes what is new in its logs into tables of its own (see
+:mod:`shoplens.streaming.follow`), then returns its result over all rows taken so
+far. Lateness is judged per row against the rows of smaller ``seq``, so a result
+depends neither on how the input is sliced into files and batches nor on
+restarts. Run a job again with the same ``root`` to go on where it stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import access as access_fn
-from ..functions.time import DAY, HOUR, event_ts
-from ..operators import detectors
+from ..functions.time import HOUR, event_ts, utc_day
+from ..operators import detectors, ranking, reconcile, windows
 from ..operators import orders as order_ops
+from ..operators.quota import DAILY_LIMIT
 from ..session import ensure_utc, shared_dir
-from ..sources.schemas import AD_CLICK_LOG, APP_EVENTS, USER_BEHAVIOR
-from ..streaming import engine
-from ..streaming import jobs as J
+from ..streaming.follow import arrival_marks, cut_index, follow, read_slices
 from . import orders as order_plans
 
 LOGIN_DISORDER_S = 5
 ORDER_DISORDER_S = 0
+PAGE_DISORDER_S, PAGE_LATENESS_S = 60, 60
+CLICK_GROUP = ["user_id", "ad_id", "day"]
 
 
-def _run(spark: SparkSession, data_dir: str, job: engine.StreamJob, name: str, files_per_trigger: int = 1,
-         root: str | None = None) -> DataFrame:
+def _root(spark: SparkSession, name: str, root: str | None) -> str:
     ensure_utc(spark)
-    root = root or shared_dir(spark, name)
-    tables = engine.run(spark, data_dir, job, root, files_per_trigger)
-    return job.output(spark, tables)
+    return root or shared_dir(spark, name)
 
 
-def hot_items_job() -> J.SlidingCountStream:
-    return J.SlidingCountStream("user_behavior", "epoch_s", ["item_id"], HOUR, 300, 0,
-                                row_filter=F.col("behavior") == "pv", top_n=5,
-                                key_fields=[USER_BEHAVIOR["item_id"]])
+def _marked(spark: SparkSession, data_dir: str, log: str, time_col: str, root: str) -> DataFrame:
+    """All rows of a log taken so far, with their arrival mark ``m``."""
+    return arrival_marks(follow(spark, data_dir, log, root), time_col)
 
 
-def hot_items_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Top 5 viewed items per sliding hour over the behaviour stream, late views dropped."""
-    out = _run(spark, data_dir, hot_items_job(), "hot_items_stream", root=root)
-    return out.select(event_ts(F.col("end_idx") * 300).alias("window_end"), "rank", "item_id", "cnt")
+def _kept(spark: SparkSession, data_dir: str, log: str, delay: int, root: str) -> DataFrame:
+    """Rows no more than ``delay`` seconds behind those that arrived before them."""
+    rows = _marked(spark, data_dir, log, "epoch_s", root)
+    return rows.filter(F.col("m").isNull() | (F.col("epoch_s") >= F.col("m") - F.lit(delay))).drop("m", "batch")
 
 
-def page_views_job() -> J.SlidingCountStream:
-    return J.SlidingCountStream("user_behavior", "epoch_s", [], HOUR, HOUR, 0, row_filter=F.col("behavior") == "pv",
-                                key_fields=[])
+def _on_time(rows: DataFrame, keys: list[str], time_col: str, size: int, slide: int, allowance: int = 0) -> DataFrame:
+    """Counts per key in windows that were open when each row arrived."""
+    return windows.sliding_counts(rows, keys, time_col, size, slide, cut_index(F.col("m"), allowance, slide))
 
 
-def page_views_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Views per hour over the behaviour stream, each hour appended once closed."""
-    out = _run(spark, data_dir, page_views_job(), "page_views_stream", root=root)
-    return out.select(event_ts(F.col("end_idx") * HOUR).alias("window_end"), F.col("cnt").alias("pv"))
+def _views(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    return _marked(spark, data_dir, "user_behavior", "epoch_s", root).filter(F.col("behavior") == "pv")
 
 
-def unique_visitors_job() -> J.SlidingCountStream:
-    return J.SlidingCountStream("user_behavior", "epoch_s", [], HOUR, HOUR, 0, row_filter=F.col("behavior") == "pv",
-                                distinct_col="user_id", key_fields=[])
+def hot_items_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Top 5 viewed items per sliding hour over the behaviour stream, late views dropped."""
+    counts = _on_time(_views(spark, data_dir, _root(spark, "hot-items-stream", root)), ["item_id"], "epoch_s", HOUR, 300)
+    top = ranking.rank_within(counts, ["window_end"], "cnt", ["item_id"], 5)
+    return top.select(event_ts("window_end").alias("window_end"), "rank", "item_id", "cnt")
 
 
-def unique_visitors_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Distinct viewers per hour over the behaviour stream."""
-    out = _run(spark, data_dir, unique_visitors_job(), "unique_visitors_stream", root=root)
-    return out.select(event_ts(F.col("end_idx") * HOUR).alias("window_end"), F.col("cnt").alias("uv"))
+def page_views_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Views per hour over the behaviour stream."""
+    counts = _on_time(_views(spark, data_dir, _root(spark, "page-views-stream", root)), [], "epoch_s", HOUR, HOUR)
+    return counts.select(event_ts("window_end").alias("window_end"), F.col("cnt").alias("pv"))
 
 
-def channel_stats_job() -> J.SlidingCountStream:
-    return J.SlidingCountStream("app_events", "epoch_ms", ["behavior", "channel"], HOUR * 1000, 10_000, 0,
-                                row_filter=F.coalesce(F.col("behavior") != "UNINSTALL", F.lit(True)),
-                                key_fields=[APP_EVENTS["behavior"], APP_EVENTS["channel"]])
+def unique_visitors_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct viewers per hour over the behaviour stream."""
+    users = _on_time(_views(spark, data_dir, _root(spark, "visitors-stream", root)), ["user_id"], "epoch_s", HOUR, HOUR)
+    counts = users.groupBy("window_end").agg(F.count("*").alias("uv"))  # a user has one row per hour
+    return counts.select(event_ts("window_end").alias("window_end"), "uv")
 
 
 def channel_stats_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """App actions per behaviour and channel per sliding hour, over the app event stream."""
-    out = _run(spark, data_dir, channel_stats_job(), "channel_stats_stream", root=root)
-    end = F.col("end_idx") * 10_000
-    return out.select(event_ts(end - F.lit(HOUR * 1000), 1000).alias("window_start"),
-                      event_ts(end, 1000).alias("window_end"), "behavior", "channel", "cnt")
+    rows = _marked(spark, data_dir, "app_events", "epoch_ms", _root(spark, "channel-stats-stream", root))
+    rows = rows.filter(F.coalesce(F.col("behavior") != "UNINSTALL", F.lit(True)))
+    counts = _on_time(rows, ["behavior", "channel"], "epoch_ms", HOUR * 1000, 10_000)
+    return counts.select(event_ts(F.col("window_end") - F.lit(HOUR * 1000), 1000).alias("window_start"),
+                         event_ts("window_end", 1000).alias("window_end"), "behavior", "channel", "cnt")
 
 
-def _access_rows(rows: DataFrame) -> DataFrame:
+def _requests(rows: DataFrame) -> DataFrame:
     parsed = access_fn.parse_lines(rows)
     return parsed.filter(F.col("reason").isNull()).select("url", F.unix_seconds("ts").alias("t"), "seq")
 
 
-def hot_pages_job() -> J.SlidingCountStream:
-    job = J.SlidingCountStream("access_log", "t", ["url"], 600, 5, 120, top_n=5, prepare=_access_rows,
-                               key_fields=[T.StructField("url", T.StringType())])
-    job.sides = [("main", "access_log", "t")]
-    return job
+def _page_counts(rows: DataFrame) -> DataFrame:
+    return _on_time(arrival_marks(_requests(rows), "t"), ["url"], "t", 600, 5, PAGE_DISORDER_S + PAGE_LATENESS_S)
 
 
 def hot_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -105,150 +96,167 @@ def hot_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     One minute of disorder plus one minute of allowed lateness: a line counts
     in a window that ended up to two minutes before the newest line seen.
     """
-    out = _run(spark, data_dir, hot_pages_job(), "hot_pages", root=root)
-    return out.select(event_ts(F.col("end_idx") * 5).alias("window_end"), "rank", "url", "cnt")
+    counts = _page_counts(follow(spark, data_dir, "access_log", _root(spark, "hot-pages", root)))
+    top = ranking.rank_within(counts, ["window_end"], "cnt", ["url"], 5)
+    return top.select(event_ts("window_end").alias("window_end"), "rank", "url", "cnt")
 
 
-def _click_columns(df: DataFrame) -> DataFrame:
-    return df.select("user_id", "ad_id", "province", "city", "seq", event_ts("epoch_s").alias("ts"), "day",
-                     "ordinal")
+def _numbered_clicks(clicks: DataFrame) -> DataFrame:
+    """Each group's clicks up to the one over the quota, numbered as they came: by batch, then by seq.
+
+    Spark cuts every group to that many rows before it shuffles them.
+    """
+    order = Window.partitionBy(*CLICK_GROUP).orderBy("batch", "seq")
+    numbered = clicks.withColumn("day", utc_day("epoch_s")).withColumn("ordinal", F.row_number().over(order))
+    return numbered.filter(F.col("ordinal") <= DAILY_LIMIT + 1).withColumn("ordinal", F.col("ordinal").cast("long"))
 
 
 def click_quota_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Clicks passed at once while among the first 100 of their user, ad and UTC day."""
-    return _click_columns(_run(spark, data_dir, J.QuotaStream(), "click_quota_stream", root=root))
+    """Clicks among the first 100 of their user, ad and UTC day to arrive."""
+    clicks = _numbered_clicks(follow(spark, data_dir, "ad_click_log", _root(spark, "click-quota-stream", root)))
+    return clicks.filter(F.col("ordinal") <= DAILY_LIMIT).select(
+        "user_id", "ad_id", "province", "city", "seq", event_ts("epoch_s").alias("ts"), "day", "ordinal")
 
 
 def click_blacklist_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One warning per user, ad and UTC day at the 101st arriving click."""
-    job = J.QuotaStream()
-    ensure_utc(spark)
-    tables = engine.run(spark, data_dir, job, root or shared_dir(spark, "click_blacklist_stream"))
-    warnings = tables.read_all(spark, "warnings", job.clicks_schema())
-    return warnings.select("user_id", "ad_id", "day", event_ts("epoch_s").alias("ts"), "seq")
+    clicks = _numbered_clicks(follow(spark, data_dir, "ad_click_log", _root(spark, "click-blacklist-stream", root)))
+    return clicks.filter(F.col("ordinal") == DAILY_LIMIT + 1).select(
+        "user_id", "ad_id", "day", event_ts("epoch_s").alias("ts"), "seq")
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quota-passed clicks per province per sliding hour over the click stream."""
-    job = J.QuotaStream(province_windows=(HOUR, 10))
-    ensure_utc(spark)
-    tables = engine.run(spark, data_dir, job, root or shared_dir(spark, "ad_clicks_by_province_stream"))
-    schema = job.counter.out_schema([AD_CLICK_LOG["province"]])
-    counts = tables.read_all(spark, "province_out", schema)
-    return counts.select(event_ts(F.col("end_idx") * 10).alias("window_end"), "province", "cnt")
+    clicks = _numbered_clicks(_marked(spark, data_dir, "ad_click_log", "epoch_s", _root(spark, "province-stream", root)))
+    counts = _on_time(clicks.filter(F.col("ordinal") <= DAILY_LIMIT), ["province"], "epoch_s", HOUR, 10)
+    return counts.select(event_ts("window_end").alias("window_end"), "province", "cnt")
 
 
-BURSTS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("first_ts", T.TimestampType()),
-                       T.StructField("last_ts", T.TimestampType()), T.StructField("fail_count", T.LongType())])
-PAIRS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("first_ts", T.TimestampType()),
-                      T.StructField("second_ts", T.TimestampType()), T.StructField("first_seq", T.LongType()),
-                      T.StructField("second_seq", T.LongType())])
-VERDICTS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
-                         T.StructField("create_ts", T.TimestampType()), T.StructField("pay_ts", T.TimestampType())])
-PATTERN = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("create_ts", T.TimestampType()),
-                        T.StructField("create_seq", T.LongType()), T.StructField("status", T.StringType()),
-                        T.StructField("pay_ts", T.TimestampType())])
-
-
-def _is_fail():
+def _is_fail() -> Column:
     return F.coalesce(F.col("event_type") == "fail", F.lit(False))
 
 
-def _bursts(kept: DataFrame) -> DataFrame:
-    b = detectors.failure_bursts(kept, "user_id", "epoch_s", "seq", _is_fail(), 2, 2)
-    return b.select("user_id", event_ts("first_time").alias("first_ts"), event_ts("last_time").alias("last_ts"),
-                    "fail_count", (F.col("first_time") + F.lit(2)).alias("final_t"))
-
-
 def login_fail_bursts_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Failure-burst alerts over the login stream with 5 s of allowed disorder."""
-    job = J.DetectorStream("login_log", "epoch_s", LOGIN_DISORDER_S, HOUR, _bursts, BURSTS)
-    return _run(spark, data_dir, job, "login_fail_bursts_stream", root=root)
-
-
-def _pairs(kept: DataFrame) -> DataFrame:
-    p = detectors.failure_pairs(kept, "user_id", "epoch_s", "seq", _is_fail(), 2)
-    return p.select("user_id", event_ts("first_time").alias("first_ts"), event_ts("second_time").alias("second_ts"),
-                    "first_seq", "second_seq", F.col("second_time").alias("final_t"))
+    kept = _kept(spark, data_dir, "login_log", LOGIN_DISORDER_S, _root(spark, "login-bursts-stream", root))
+    found = detectors.failure_bursts(kept, "user_id", "epoch_s", "seq", _is_fail(), 2, 2)
+    return found.select("user_id", event_ts("first_time").alias("first_ts"), event_ts("last_time").alias("last_ts"), "fail_count")
 
 
 def login_fail_pairs_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Close failure pairs over the login stream with 5 s of allowed disorder."""
-    job = J.DetectorStream("login_log", "epoch_s", LOGIN_DISORDER_S, HOUR, _pairs, PAIRS)
-    return _run(spark, data_dir, job, "login_fail_pairs_stream", root=root)
-
-
-def _verdicts(v: DataFrame, final: F.Column) -> DataFrame:
-    return v.select("order_id", "status", event_ts("c").alias("create_ts"), event_ts("p").alias("pay_ts"),
-                    final.alias("final_t"))
-
-
-def _early(kept: DataFrame) -> DataFrame:
-    v = order_ops.status(kept)
-    return _verdicts(v, F.when(F.col("status") == "timeout", F.col("c") + F.lit(order_ops.TIMEOUT_S))
-                     .otherwise(F.col("p")))
-
-
-def _deadline(kept: DataFrame) -> DataFrame:
-    return _verdicts(order_ops.status_at_deadline(kept), F.col("c") + F.lit(order_ops.TIMEOUT_S))
-
-
-def _pattern(kept: DataFrame) -> DataFrame:
-    v = order_ops.pay_pattern(kept)
-    final = F.when(F.col("status") == "paid", F.col("p")).otherwise(F.col("c") + F.lit(order_ops.TIMEOUT_S))
-    return v.select("order_id", event_ts("c").alias("create_ts"), "create_seq", "status",
-                    event_ts("p").alias("pay_ts"), final.alias("final_t"))
+    kept = _kept(spark, data_dir, "login_log", LOGIN_DISORDER_S, _root(spark, "login-pairs-stream", root))
+    found = detectors.failure_pairs(kept, "user_id", "epoch_s", "seq", _is_fail(), 2)
+    return found.select("user_id", event_ts("first_time").alias("first_ts"), event_ts("second_time").alias("second_ts"),
+                        "first_seq", "second_seq")
 
 
 def order_status_stream(spark: SparkSession, data_dir: str, delay: int = ORDER_DISORDER_S,
                         root: str | None = None) -> DataFrame:
-    """Order verdicts emitted as early as they are final, one per order."""
-    job = J.DetectorStream("order_log", "epoch_s", delay, DAY, _early, VERDICTS, once_per=["order_id"])
-    return _run(spark, data_dir, job, "order_status_stream", root=root)
+    """Order verdicts over the order stream, one per order."""
+    found = order_ops.status(_kept(spark, data_dir, "order_log", delay, _root(spark, "order-status-stream", root)))
+    return found.select("order_id", "status", event_ts("c").alias("create_ts"), event_ts("p").alias("pay_ts"))
 
 
 def order_status_at_deadline_stream(spark: SparkSession, data_dir: str, delay: int = ORDER_DISORDER_S,
                                     root: str | None = None) -> DataFrame:
-    """Order verdicts emitted when each order's 15-minute deadline passes in event time."""
-    job = J.DetectorStream("order_log", "epoch_s", delay, DAY, _deadline, VERDICTS, once_per=["order_id"])
-    return _run(spark, data_dir, job, "order_status_at_deadline_stream", root=root)
+    """Order verdicts at each order's 15-minute deadline over the order stream."""
+    found = order_ops.status_at_deadline(_kept(spark, data_dir, "order_log", delay, _root(spark, "order-deadline-stream", root)))
+    return found.select("order_id", "status", event_ts("c").alias("create_ts"), event_ts("p").alias("pay_ts"))
 
 
 def order_pay_pattern_stream(spark: SparkSession, data_dir: str, delay: int = ORDER_DISORDER_S,
                              root: str | None = None) -> DataFrame:
     """Create-followed-by-pay within 15 minutes, or timed out, over the order stream."""
-    job = J.DetectorStream("order_log", "epoch_s", delay, DAY, _pattern, PATTERN)
-    return _run(spark, data_dir, job, "order_pay_pattern_stream", root=root)
+    found = order_ops.pay_pattern(_kept(spark, data_dir, "order_log", delay, _root(spark, "order-pattern-stream", root)))
+    return found.select("order_id", event_ts("c").alias("create_ts"), "create_seq", "status", event_ts("p").alias("pay_ts"))
+
+
+def _payments_and_receipts(spark: SparkSession, data_dir: str, delay: int, root: str) -> tuple[DataFrame, DataFrame]:
+    orders = _kept(spark, data_dir, "order_log", delay, root)
+    return orders.filter("event_type = 'pay' AND tx_id <> ''"), _kept(spark, data_dir, "receipt_log", delay, root)
 
 
 def payment_interval_join_stream(spark: SparkSession, data_dir: str, delay: int = 0,
                                  root: str | None = None) -> DataFrame:
     """Payment-receipt pairs within 5 s over both logs read as streams."""
-    out = _run(spark, data_dir, J.PairStream(delay), "payment_interval_join_stream", root=root)
-    return out.select("tx_id", "order_id", event_ts("pay_t").alias("pay_ts"), "pay_seq",
-                      event_ts("receipt_t").alias("receipt_ts"), "receipt_seq", "pay_channel")
+    pays, recs = _payments_and_receipts(spark, data_dir, delay, _root(spark, "payment-join-stream", root))
+    pays = pays.select("tx_id", "order_id", F.col("epoch_s").alias("pay_t"), F.col("seq").alias("pay_seq"))
+    recs = recs.select("tx_id", F.col("epoch_s").alias("receipt_t"), F.col("seq").alias("receipt_seq"), "pay_channel")
+    pairs = reconcile.interval_join(pays, recs, "tx_id", "pay_t", "receipt_t", -5, 5)
+    return pairs.select("tx_id", "order_id", event_ts("pay_t").alias("pay_ts"), "pay_seq",
+                        event_ts("receipt_t").alias("receipt_ts"), "receipt_seq", "pay_channel")
 
 
 def payment_reconcile_stream(spark: SparkSession, data_dir: str, delay: int = 0,
                              root: str | None = None) -> DataFrame:
-    """One-to-one reconciliation over both streams; lone sides reported once 5 s pass."""
-    out = _run(spark, data_dir, J.ReconcileStream(delay), "payment_reconcile_stream", root=root)
-    return out.select("tx_id", "status", "order_id", event_ts("pay_t").alias("pay_ts"),
-                      event_ts("receipt_t").alias("receipt_ts"), "pay_channel")
+    """One-to-one reconciliation over both streams; lone payments and receipts have rows of their own."""
+    pays, recs = _payments_and_receipts(spark, data_dir, delay, _root(spark, "payment-reconcile-stream", root))
+    return reconcile.reconcile(pays, recs).select(
+        "tx_id", "status", "order_id", event_ts("pay_t").alias("pay_ts"), event_ts("receipt_t").alias("receipt_ts"), "pay_channel")
+
+
+def _view_counts(rows: DataFrame) -> DataFrame:
+    return windows.sliding_counts(rows.filter(F.col("behavior") == "pv"), ["item_id"], "epoch_s", HOUR, 300)
 
 
 def item_counts_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The per-window item view count table after merging every slice of the stream."""
-    out = _run(spark, data_dir, J.CountTableStream(), "item_counts_upsert", root=root)
-    return out.select(event_ts(F.col("end_idx") * 300).alias("window_end"), "item_id", "cnt")
+    """The per-window item view counts after merging every slice of the stream.
+
+    Each slice adds its own counts under its own number, so a slice that is run
+    again replaces them; readers sum them up. The windows a slice touched are
+    those under its number.
+    """
+    counts = follow(spark, data_dir, "user_behavior", _root(spark, "item-counts", root), keep=_view_counts)
+    total = counts.groupBy("window_end", "item_id").agg(F.sum("cnt").alias("cnt"))
+    return total.select(event_ts("window_end").alias("window_end"), "item_id", "cnt")
 
 
 def hot_items_changelog(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
                         root: str | None = None) -> DataFrame:
-    """Add and remove records of the hot-items ranking as each slice changes the counts."""
-    out = _run(spark, data_dir, J.ChangelogStream(), "hot_items_changelog", files_per_trigger, root=root)
-    return out.select("batch_id", "is_add", event_ts(F.col("end_idx") * 300).alias("window_end"), "rank", "item_id",
-                      "cnt")
+    """Add and remove records of the hot-items ranking as each slice changes the counts.
+
+    Replaying them in batch order, removals first, gives the ranking after any slice.
+    """
+    root = _root(spark, "hot-items-changelog", root)
+
+    def changes(batch: int) -> DataFrame:
+        counts = read_slices(spark, f"{root}/user_behavior").filter(F.col("batch") <= batch)
+        counts = counts.join(counts.filter(F.col("batch") == batch).select("window_end").distinct(), "window_end", "left_semi")
+        top = lambda rows: ranking.rank_within(rows.groupBy("window_end", "item_id").agg(F.sum("cnt").alias("cnt")),
+                                               ["window_end"], "cnt", ["item_id"], 5)
+        old, new = top(counts.filter(F.col("batch") < batch)), top(counts)
+        signed = lambda rows, is_add: rows.select(F.lit(is_add).alias("is_add"), "window_end", "rank", "item_id", "cnt")
+        return signed(old.exceptAll(new), False).unionByName(signed(new.exceptAll(old), True))
+
+    found = follow(spark, data_dir, "user_behavior", root, keep=_view_counts, files_per_trigger=files_per_trigger, then=changes)
+    return found.select(F.col("batch").alias("batch_id"), "is_add", event_ts("window_end").alias("window_end"), "rank", "item_id", "cnt")
+
+
+def hot_pages_revisions(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
+                        root: str | None = None) -> DataFrame:
+    """Hot-pages rankings as first emitted and as revised by late lines.
+
+    A window's ranking comes out when lines more than a minute past its end have
+    been seen, and again with each slice that changes it; ``revision`` is the
+    slice. Windows still open when the input ends are not ranked yet.
+    """
+    root = _root(spark, "hot-pages-revisions", root)
+
+    def revised(batch: int) -> DataFrame:
+        rows = read_slices(spark, f"{root}/access_log").filter(F.col("batch") <= batch)
+
+        def closed(rows: DataFrame) -> DataFrame:
+            newest = _requests(rows).agg(F.max("t")).first()[0] or 0  # one number
+            top = ranking.rank_within(_page_counts(rows), ["window_end"], "cnt", ["url"], 5)
+            return top.filter(F.col("window_end") <= newest - PAGE_DISORDER_S).select("window_end", "rank", "url", "cnt")
+
+        now, before = closed(rows), closed(rows.filter(F.col("batch") < batch))
+        changed = now.exceptAll(before).select("window_end").distinct()
+        return now.join(changed, "window_end", "left_semi")
+
+    found = follow(spark, data_dir, "access_log", root, files_per_trigger=files_per_trigger, then=revised)
+    return found.select(event_ts("window_end").alias("window_end"), "rank", "url", "cnt", F.col("batch").alias("revision"))
 
 
 # Reference SQL (DuckDB dialect) stating what the streaming jobs return
@@ -403,19 +411,3 @@ UNION ALL
 SELECT tx_id, 'lone_receipt', NULL, NULL, make_timestamp(rt * 1000000), pay_channel FROM j
 WHERE has_r AND NOT matched
 """
-
-
-def hot_pages_revisions_job() -> J.RevisionStream:
-    return J.RevisionStream(_access_rows, "url", "t", 600, 5, 60, 60, 5, "access_log",
-                            T.StructField("url", T.StringType()))
-
-
-def hot_pages_revisions(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
-                        root: str | None = None) -> DataFrame:
-    """Hot-page rankings, re-emitted whenever late lines within the allowed lateness change a window.
-
-    ``revision`` is the micro-batch that emitted the ranking; a window's
-    latest revision equals its final ``hot_pages`` ranking.
-    """
-    out = _run(spark, data_dir, hot_pages_revisions_job(), "hot_pages_revisions", files_per_trigger, root=root)
-    return out.select("revision", event_ts(F.col("end_idx") * 5).alias("window_end"), "rank", "url", "cnt")

@@ -1,5 +1 @@
-"""Structured Streaming jobs over the logs, with checkpointed restart.
-
-See :mod:`shoplens.streaming.engine` for how micro-batches, arrival
-watermarks and job state fit together.
-"""
+"""Logs followed as they grow; see :mod:`shoplens.streaming.follow`."""

@@ -60,3 +60,10 @@ def test_messages_round_trip(spark):
     five = T.StructType(USER_BEHAVIOR.fields[:5])
     back = ingest_delimited(msgs.withColumnRenamed("value", "line"), five).valid
     assert sorted(back.collect(), key=str) == sorted(df.drop("seq").collect(), key=str)
+
+
+def test_second_sixty_is_no_time(spark):
+    from shoplens.functions.access import parse_lines
+    lines = [f"10.0.0.1 - - 06/05/{year}:00:00:{second} +0000 GET /a" for year in ("2024", "24") for second in ("59", "60")]
+    parsed = parse_lines(spark.createDataFrame(list(enumerate(lines)), "seq long, line string")).orderBy("seq").collect()
+    assert [r.reason is None for r in parsed] == [True, False, True, False]
