@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +56,16 @@ class WordHashes(dict):
         return mixed
 
 
+@cache
+def known_words() -> WordHashes:
+    """One for each Python worker, which keeps it from task to task."""
+    return WordHashes()
+
+
 def item_shingles(items: DataFrame) -> DataFrame:
     """item_id, h (a distinct shingle) and size (distinct shingles of the item)."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = known_words()
         for batch in batches:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own = np.unique(hashes.shingles(text.as_py())).view("i8")
@@ -110,7 +117,7 @@ def block_minima(docs: DataFrame, classes: list[int], mask: np.ndarray) -> DataF
     base = min(classes, default=SMALLEST)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, ids, size = WordHashes(), [], [], 0
+        hashes, held, ids, size = known_words(), [], [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
                 own = hashes.shingles(text.as_py())
@@ -148,7 +155,7 @@ def block_minima(docs: DataFrame, classes: list[int], mask: np.ndarray) -> DataF
 def shared_shingles(docs: DataFrame, mask: np.ndarray) -> DataFrame:
     """doc_id and h: distinct shingles of every document, but for those that no item has."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = known_words()
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
                 own = np.unique(hashes.shingles(text.as_py()))

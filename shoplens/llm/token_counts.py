@@ -12,6 +12,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -75,8 +76,9 @@ def count_after_merges(part: bytes, ranks: dict[tuple[bytes, bytes], int]) -> in
     return count
 
 
+@cache
 def count_memo(tokenizer_file: str) -> WordMemo:
-    """A memo of token counts by word. A special token's text counts as one token, as in the library."""
+    """A memo of token counts by word, which a Python worker keeps from task to task. A special token's text counts as one token, as in the library."""
     import regex
 
     ranks, special = load_ranks(tokenizer_file)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,12 @@ class Stems(dict):
         return np.fromiter(map(self.__getitem__, words), "i4", len(words))
 
 
+@cache
+def known_stems() -> Stems:
+    """One for each Python worker, which keeps it from task to task."""
+    return Stems()
+
+
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (start, end, score), in linear time.
 
@@ -91,7 +98,7 @@ def decay_rate(scores: np.ndarray, weights: np.ndarray) -> float:
 def count_stems(docs: DataFrame, classes: dict) -> np.ndarray:
     """Counts by bucket over all documents (row 0), and over those that ``classes`` calls clean (1) and toxic (2)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems, totals = Stems(), np.zeros((3, BUCKETS), "i8")
+        stems, totals = known_stems(), np.zeros((3, BUCKETS), "i8")
         for batch in batches:
             held: tuple[list, ...] = ([], [], [])
             size = 0
@@ -137,7 +144,7 @@ def token_scores(counts: np.ndarray) -> tuple[np.ndarray, float]:
 def find_passages(docs: DataFrame, scores: np.ndarray, rate: float) -> DataFrame:
     """doc_id, evidence and passages (start, end, score; in characters) of every row."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems = Stems()
+        stems = known_stems()
         for batch in batches:
             evidence, passages = [], []
             for text in batch.column(1):

@@ -12,14 +12,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 #: What tokenizers' patterns take as white space (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CUT = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
 BLOCK_CHARS = 1 << 20
-#: Words are kept up to this many characters in total (about 150 MB of memory).
-MEMO_CHARS = 6_000_000
+#: Words are kept up to this many characters in total (about 120 MB of memory, and as much set aside).
+MEMO_CHARS = 5_000_000
 
 
 def blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
@@ -35,12 +36,17 @@ def blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
 
 
 class WordMemo(dict):
-    """Word -> value; ``learn`` gives the values of words not seen yet."""
+    """Word -> value; ``learn`` gives the values of words not seen yet.
+
+    When it is full, its words are set aside and come back as they are met
+    again, so that words in use stay and the many seen once go.
+    """
 
     def __init__(self, learn: Callable[[list[str]], list]):
         super().__init__()
         self.learn = learn
         self.chars = 0
+        self.aside: dict = {}
 
     def of(self, text: str) -> Iterator[list]:
         """The values of the text's words, one list per block of a very long text."""
@@ -52,16 +58,27 @@ class WordMemo(dict):
             except KeyError:
                 pass
             if self.chars > MEMO_CHARS:
+                self.aside = dict(self)
                 self.clear()
                 self.chars = 0
-            new = [word for word in set(words) if word not in self]
+            unseen = [word for word in set(words) if word not in self]
+            self.chars += sum(map(len, unseen))
+            new = []
+            for word in unseen:
+                if word in self.aside:
+                    self[word] = self.aside[word]
+                else:
+                    new.append(word)
             self.update(zip(new, self.learn(new)))
-            self.chars += sum(map(len, new))
             yield list(map(self.__getitem__, words))
 
 
+@cache
 def id_memo(tokenizer_file: str) -> WordMemo:
-    """A memo of ids, each word's as little-endian unsigned 32-bit integers in one bytes value."""
+    """A memo of ids, each word's as little-endian unsigned 32-bit integers in one bytes value.
+
+    A Python worker keeps it from task to task.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     import numpy as np
     from tokenizers import Tokenizer
