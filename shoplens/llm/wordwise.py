@@ -52,25 +52,28 @@ class WordMemo(dict):
         """The values of the text's words, one list per block of a very long text."""
         for block in blocks(text):
             words = WORD.findall(block)
-            try:
-                yield list(map(self.__getitem__, words))
-                continue
-            except KeyError:
-                pass
-            if self.chars > MEMO_CHARS:
-                self.aside = dict(self)
-                self.clear()
-                self.chars = 0
-            unseen = [word for word in set(words) if word not in self]
-            self.chars += sum(map(len, unseen))
-            new = []
-            for word in unseen:
-                if word in self.aside:
-                    self[word] = self.aside[word]
-                else:
-                    new.append(word)
-            self.update(zip(new, self.learn(new)))
-            yield list(map(self.__getitem__, words))
+            values = list(map(self.get, words))
+            gaps = [i for i, value in enumerate(values) if value is None]
+            if gaps:
+                self._meet({words[i] for i in gaps})
+                for i in gaps:
+                    values[i] = self[words[i]]
+            yield values
+
+    def _meet(self, unseen: set[str]) -> None:
+        if self.chars > MEMO_CHARS:
+            # Words that the caller still looks up are among the unseen ones, so all others may go.
+            self.aside = dict(self)
+            self.clear()
+            self.chars = 0
+        self.chars += sum(map(len, unseen))
+        new = []
+        for word in unseen:
+            if word in self.aside:
+                self[word] = self.aside[word]
+            else:
+                new.append(word)
+        self.update(zip(new, self.learn(new)))
 
 
 @cache
