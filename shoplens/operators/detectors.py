@@ -11,23 +11,18 @@ and the next failure opens a new burst. A closed burst with at least
 ``min_count`` failures is an alert.
 
 Bursts are computed without holding a key's events in one place. Events
-are cut into streaks: maximal runs of failures with no non-failure between
-them and no gap over ``span``. Streaks are independent, because a burst
-never reaches past a gap over ``span`` and a non-failure either cancels the
-burst it falls in or lies outside any. A streak that lasts at most ``span``
-is a single burst. Only longer streaks need the sequential rule (each
-burst starts at the first failure after the previous one's span); they are
-reduced to one row per distinct time. Streaks with few distinct times are
-resolved by a fold over their sorted times inside the JVM; the rare longer
-ones by a vectorised pandas function per streak, whose size is bounded by
-the streak's duration, not by its number of events. Only a streak's last burst can be cancelled, by
-the non-failure that ends the streak.
+are cut into runs: failures no more than ``span`` apart, and the
+non-failure that ends them if it comes within the span too. No burst
+reaches past a run. A run is reduced to one row per distinct time, and its
+rows pass through Arrow batches in order, with no more in memory than the
+start of the open burst, however long the run is.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,23 +62,20 @@ def failure_pairs(events: DataFrame, key: str, time_col: str, seq_col: str, is_f
     return cross.unionByName(within)
 
 
-_ASSIGN_SCHEMA = "k string, streak long, t long, t0 long, last_t0 long"
-# Streaks with at most this many distinct seconds are resolved by a fold inside the JVM.
-FOLD_LIMIT = 64
-
-
-def _greedy_starts(span: int):
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = np.sort(pdf["t"].to_numpy())
-        nxt = np.searchsorted(t, t + span, side="right")
-        starts = np.zeros(len(t), dtype=bool)
-        i = 0
-        while i < len(t):
-            starts[i] = True
-            i = nxt[i]
-        t0 = t[starts][np.cumsum(starts) - 1]
-        return pd.DataFrame({"k": pdf["k"].iloc[0], "streak": pdf["streak"].iloc[0], "t": t, "t0": t0,
-                             "last_t0": t0[-1]})
+def _burst_starts(run: list[str], time_col: str, span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add ``_t0``, the start of the burst that holds the row, null if none does. Rows come sorted by run and time."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = t0 = None
+        for batch in batches:
+            starts = []
+            ids = zip(*(batch.column(c).to_pylist() for c in run))
+            for this, t, fail in zip(ids, batch.column(time_col).to_pylist(), batch.column("_fail").to_pylist()):
+                if this != current:
+                    current, t0 = this, None
+                if fail and (t0 is None or t > t0 + span):
+                    t0 = t
+                starts.append(t0 if t0 is not None and t <= t0 + span else None)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts, pa.int64())], [*batch.schema.names, "_t0"])
     return assign
 
 
@@ -95,66 +87,18 @@ def failure_bursts(events: DataFrame, key: str, time_col: str, seq_col: str, is_
     """
     extra = [extra_distinct] if extra_distinct else []
     rows = _collapse_copies(events.select(key, time_col, seq_col, *extra, is_failure.alias("_fail")))
-    order = [time_col, seq_col]
-    scan = sequences.neighbours(rows, [key], order, [time_col, "_fail"], "_p", "_n", chunk_len)
-    p, n = F.col("_p"), F.col("_n")
-    starts = p.isNull() | ~p["_fail"] | (F.col(time_col) - p[time_col] > F.lit(span))
-    fails = scan.filter(F.col("_fail")).select(
-        key, time_col, seq_col, *extra, "_copies",
-        F.when(starts, F.col(seq_col)).alias("_start_seq"),
-        F.when(starts, F.col(time_col)).alias("_start_t"),
-        F.when(n.isNotNull() & ~n["_fail"], n[time_col]).alias("_cancel_t"))
-    # Streak id: (time, seq) of the streak's first failure, carried forward over the failures.
-    start_id = F.when(F.col("_start_t").isNotNull(),
-                      F.struct(F.col("_start_t").alias("t"), F.col("_start_seq").alias("s")))
-    fails = sequences.last_value(fails, [key], order, start_id, "_streak_id", chunk_len)
-    fails = fails.withColumn("_streak", F.xxhash64(F.col("_streak_id.t"), F.col("_streak_id.s")))
-    streak = Window.partitionBy(key, "_streak")
-    fails = (fails.withColumn("_first", F.min(time_col).over(streak))
-             .withColumn("_last", F.max(time_col).over(streak))
-             .withColumn("_cancel", F.max("_cancel_t").over(streak)))
-    is_long = F.col("_last") - F.col("_first") > F.lit(span)
-    # A streak lasting at most the span is a single burst starting at its first failure.
-    short = (fails.filter(~is_long).withColumn("_t0", F.col("_first").cast("long"))
-             .withColumn("_last_t0", F.col("_t0")))
-    long_rows = fails.filter(is_long)
-    distinct_times = long_rows.select(key, "_streak", F.col(time_col).cast("long").alias("_t")).distinct()
-    sizes = distinct_times.groupBy(key, "_streak").agg(F.count(F.lit(1)).alias("_n"))
-    # Streaks with few distinct seconds: greedy burst starts by a fold over their sorted times.
-    few = sizes.filter(F.col("_n") <= F.lit(FOLD_LIMIT)).select(key, "_streak")
-    times = (distinct_times.join(few, [key, "_streak"]).groupBy(key, "_streak")
-             .agg(F.array_sort(F.collect_list("_t")).alias("_times")))
-    init = F.struct(F.lit(None).cast("long").alias("t0"), F.array().cast("array<bigint>").alias("starts"))
-    fold = F.aggregate("_times", init, lambda acc, x: F.when(
-        acc["t0"].isNull() | (x > acc["t0"] + F.lit(span)),
-        F.struct(x.alias("t0"), F.array_append(acc["starts"], x).alias("starts"))).otherwise(acc))
-    starts = times.select(key, "_streak", fold["starts"].alias("_starts"))
-    folded = (long_rows.join(starts, [key, "_streak"])
-              .withColumn("_t0", F.element_at(F.filter("_starts", lambda b: b <= F.col(time_col)), -1))
-              .withColumn("_last_t0", F.element_at("_starts", -1)).drop("_starts"))
-    # Longer streaks: a vectorised pandas function per streak, on one row per distinct second.
-    many = sizes.filter(F.col("_n") > F.lit(FOLD_LIMIT)).select(key, "_streak")
-    assigned = (distinct_times.join(many, [key, "_streak"])
-                .select(F.col(key).cast("string").alias("k"), F.col("_streak").alias("streak"),
-                        F.col("_t").alias("t"))
-                .groupBy("k", "streak").applyInPandas(_greedy_starts(span), _ASSIGN_SCHEMA)
-                .select(F.col("k").alias("_k"), F.col("streak").alias("_streak"), F.col("t").alias("_t"),
-                        F.col("t0").alias("_t0"), F.col("last_t0").alias("_last_t0")))
-    greedy = (long_rows.withColumn("_k", F.col(key).cast("string")).withColumn("_t", F.col(time_col).cast("long"))
-              .join(assigned, ["_k", "_streak", "_t"]).drop("_k", "_t"))
-    long_tagged = folded.unionByName(greedy)
-    tagged = short.unionByName(long_tagged)
-    aggs = [F.sum("_copies").alias("fail_count"), F.max(time_col).alias("last_time"),
-            F.first("_cancel").alias("_cancel"), F.first("_last_t0").alias("_last_t0")]
-    if extra_distinct:
-        aggs.append(F.count_distinct(extra_distinct).alias(f"distinct_{extra_distinct}"))
-    bursts = tagged.groupBy(key, "_streak", "_t0").agg(*aggs)
-    # Only a streak's last burst can be cancelled, by the event that ends the streak.
-    cancelled = ((F.col("_t0") == F.col("_last_t0")) & F.col("_cancel").isNotNull()
-                 & (F.col("_cancel") <= F.col("_t0") + F.lit(span)))
-    out = [key, F.col("_t0").alias("first_time"), "last_time", F.col("fail_count").cast("long").alias("fail_count")]
-    if extra_distinct:
-        out.append(F.col(f"distinct_{extra_distinct}").cast("long").alias(f"distinct_{extra_distinct}"))
-    return (bursts.withColumn("_cancelled", cancelled)
-            .filter(~F.col("_cancelled") & (F.col("fail_count") >= F.lit(min_count)))
-            .select(*out))
+    rows = sequences.runs(rows, [key], [time_col, seq_col], ["_fail"],
+                          lambda a, b: a["_fail"] & (b[time_col] - a[time_col] <= F.lit(span)), "_run", chunk_len)
+    run = [key, "_run_time", "_run_seq"]
+    times = (rows.withColumn("_run_time", F.col("_run")[time_col]).withColumn("_run_seq", F.col("_run")[seq_col])
+             .groupBy(*run, time_col, "_fail", *extra).agg(F.sum("_copies").alias("_n")))
+    # The non-failure is its run's last event, also among those of the same time.
+    in_order = times.repartition(*run).sortWithinPartitions(*run, time_col, F.col("_fail").desc())
+    schema = T.StructType([*times.schema.fields, T.StructField("_t0", T.LongType())])
+    found = in_order.mapInArrow(_burst_starts(run, time_col, span), schema).filter(F.col("_t0").isNotNull())
+    of_failures = lambda c: F.when(F.col("_fail"), F.col(c))
+    bursts = found.groupBy(*run, F.col("_t0").alias("first_time")).agg(
+        F.max(of_failures(time_col)).alias("last_time"), F.sum(of_failures("_n")).alias("fail_count"),
+        F.bool_and("_fail").alias("_closed"), *[F.count_distinct(of_failures(c)).alias(f"distinct_{c}") for c in extra])
+    return (bursts.filter(F.col("_closed") & (F.col("fail_count") >= F.lit(min_count)))
+            .select(key, "first_time", "last_time", "fail_count", *[f"distinct_{c}" for c in extra]))

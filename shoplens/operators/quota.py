@@ -5,14 +5,14 @@ click passes when its ordinal is at most ``limit``. Only that pair is
 limited; the same user's clicks on other ads are counted apart. The first
 click beyond the quota raises one blacklist warning for the group.
 
-Numbering uses the chunked scan, so a bot holding a large share of all
-clicks is still spread over many tasks. Counts that do not need the order
+Numbering every click uses the chunked scan, so a bot holding a large share
+of all clicks is still spread over many tasks. Counts that do not need the order
 (daily summaries) are plain aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import HOUR, utc_day
@@ -33,16 +33,15 @@ def mark_quota(clicks: DataFrame, limit: int = DAILY_LIMIT, time_col: str = "epo
     return numbered.withColumn("passed", F.col("ordinal") <= F.lit(limit))
 
 
-def blacklist(clicks: DataFrame, limit: int = DAILY_LIMIT, time_col: str = "epoch_s", seq_col: str = "seq",
-              chunk_len: int = HOUR) -> DataFrame:
-    """The click with ordinal ``limit + 1`` of every group that exceeds the quota.
+def first_clicks(clicks: DataFrame, n: int = DAILY_LIMIT, time_col: str = "epoch_s", seq_col: str = "seq") -> DataFrame:
+    """The first ``n`` clicks of every group with ``day`` and ``ordinal``; Spark cuts each group before it shuffles."""
+    order = Window.partitionBy(*GROUP).orderBy(time_col, seq_col)
+    return with_day(clicks, time_col).withColumn("ordinal", F.row_number().over(order)).filter(F.col("ordinal") <= F.lit(n))
 
-    Only groups over the quota are numbered.
-    """
-    d = with_day(clicks, time_col)
-    over = d.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(limit)).drop("_n")
-    numbered = sequences.ordinal(d.join(over, GROUP, "left_semi"), GROUP, [time_col, seq_col], "ordinal", chunk_len)
-    return numbered.filter(F.col("ordinal") == F.lit(limit + 1))
+
+def blacklist(clicks: DataFrame, limit: int = DAILY_LIMIT, time_col: str = "epoch_s", seq_col: str = "seq") -> DataFrame:
+    """The click with ordinal ``limit + 1`` of every group that exceeds the quota."""
+    return first_clicks(clicks, limit + 1, time_col, seq_col).filter(F.col("ordinal") == F.lit(limit + 1))
 
 
 def daily_summary(clicks: DataFrame, limit: int = DAILY_LIMIT, time_col: str = "epoch_s") -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from . import sequences
+from ..functions.time import floor_div
 
 
 def rank_within(df: DataFrame, group_cols: list[str], value_col: str, key_cols: list[str],
@@ -30,21 +30,18 @@ def full_rank(df: DataFrame, group_col: str, value_col: str, key_col: str, rank_
               key_chunk: int = 1 << 20) -> DataFrame:
     """Rank every row of each group (value descending, then integer key ascending) without a per-group sort.
 
-    A row's rank is the number of rows of its group with a larger value, plus
-    its position among rows of equal value ordered by key. The first part
-    comes from one row per (group, value), a table bounded by the distinct
-    values; the second from a chunked ordinal over key ranges, so even the
-    largest tie group (usually count 1) is spread over many tasks.
+    Rows are cut into parts of equal value and neighbouring keys. A row's rank
+    is the number of rows in the parts before its own, from one row per part,
+    plus its position in it. So even the largest tie (usually count 1) is
+    spread over many tasks.
     """
-    per_value = df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy(group_col).orderBy(F.col(value_col).desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    per_value = per_value.select(group_col, value_col,
-                                 F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
-    positioned = sequences.ordinal(df, [group_col, value_col], [key_col], "_pos", key_chunk)
-    return (positioned.join(per_value, [group_col, value_col])
-            .withColumn(rank_col, (F.col("_above") + F.col("_pos")).cast("int"))
-            .drop("_above", "_pos"))
+    part = [group_col, value_col, "_part"]
+    d = df.withColumn("_part", floor_div(key_col, key_chunk))
+    before = Window.partitionBy(group_col).orderBy(F.col(value_col).desc(), "_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (d.groupBy(*part).agg(F.count("*").alias("_n"))
+             .select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_above")))
+    position = F.row_number().over(Window.partitionBy(*part).orderBy(key_col))
+    return d.join(parts, part).withColumn(rank_col, (F.col("_above") + position).cast("int")).drop("_above", "_part")
 
 
 def leaderboard_text(top: DataFrame, key_col: str, time_col: str = "window_end",

@@ -19,6 +19,8 @@ Keys must be non-null; the callers filter or guarantee that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,3 +126,41 @@ def ordinal(df: DataFrame, keys: list[str], order_cols: list[str], out: str = "o
     return (d.join(chunks, [*keys, CHUNK])
             .withColumn(out, (F.col("_offset") + F.row_number().over(lw)).cast("long"))
             .drop("_offset", CHUNK))
+
+
+def runs(df: DataFrame, keys: list[str], order_cols: list[str], values: list[str], linked: Callable[[Column, Column], Column],
+         out: str = "run", chunk_len: int = HOUR) -> DataFrame:
+    """Cut each key's rows into runs, and add ``out``: the order columns of the run's first row, and ``position`` in it.
+
+    ``linked(previous, current)`` says of two neighbours, as structs of
+    ``order_cols`` and ``values``, whether they belong to the same run.
+    """
+    row = F.struct(*order_cols, *values)
+    here = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
+    begins = lambda before, current: before.isNull() | ~F.coalesce(linked(before, current), F.lit(False))
+    start = lambda at, first: F.struct(at.cast("long").alias("at"), *[first[c].alias(c) for c in order_cols])
+
+    d = (_with_chunk(df, order_cols[0], chunk_len).withColumn("_row", row)
+         .withColumn("_at", F.row_number().over(here)).withColumn("_before", F.lag("_row").over(here)))
+    # Whether a chunk's first row begins a run is only known from the chunk before.
+    d = d.withColumn("_start", F.when((F.col("_at") > 1) & begins(F.col("_before"), F.col("_row")),
+                                      start(F.col("_at"), F.col("_row"))))
+    chunks = d.groupBy(*keys, CHUNK).agg(F.count("*").alias("_n"), F.min_by("_row", "_at").alias("_first"),
+                                         F.max_by("_row", "_at").alias("_last"), F.max("_start").alias("_inner"))
+    in_order = Window.partitionBy(*keys).orderBy(CHUNK)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (chunks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .withColumn("_head", F.when(begins(F.lag("_last").over(in_order), F.col("_first")),
+                                          start(F.col("_offset") + 1, F.col("_first"))))
+              .withColumn("_tail", F.when(F.col("_inner").isNotNull(),
+                                          start(F.col("_offset") + F.col("_inner.at"), F.col("_inner"))).otherwise(F.col("_head")))
+              .select(*keys, CHUNK, "_offset",
+                      F.coalesce("_head", F.last("_tail", ignorenulls=True).over(earlier)).alias("_open")))
+    so_far = here.rowsBetween(Window.unboundedPreceding, 0)
+    inner = F.last("_start", ignorenulls=True).over(so_far)
+    return (d.withColumn("_inner", inner).join(chunks, [*keys, CHUNK])
+            .withColumn("_from", F.when(F.col("_inner").isNotNull(),
+                                        start(F.col("_offset") + F.col("_inner.at"), F.col("_inner"))).otherwise(F.col("_open")))
+            .withColumn(out, F.struct(*[F.col("_from")[c].alias(c) for c in order_cols],
+                                      (F.col("_offset") + F.col("_at") - F.col("_from.at") + 1).alias("position")))
+            .drop(CHUNK, "_row", "_at", "_before", "_start", "_inner", "_offset", "_open", "_from"))

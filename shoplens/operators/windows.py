@@ -8,18 +8,13 @@ pane however many raw rows there were. ``F.window`` instead copies every
 raw row into all size/slide windows, 360 copies for an hour sliding by
 ten seconds.
 
-From the pane counts, two plans give the same rows:
-
-* ``explode``: copy each pane count into its size/slide windows and sum.
-  Cheapest when a row lies in few windows (12 for an hour by 5 minutes).
-* ``delta``: a difference array. Each pane count adds ``+cnt`` at its
-  first window end and ``-cnt`` after its last; a running sum per key in
-  time order gives the count at every change point, and each constant
-  stretch is expanded to its window ends. Work is proportional to pane
-  rows plus output rows, not to rows times windows per row.
-
-Both accept an optional per-row first window end, which streaming jobs use
-to leave a late row out of windows that had already closed when it arrived.
+Window counts follow from the pane counts by a difference array. Each pane
+count adds ``+cnt`` at its first window end and ``-cnt`` after its last; a
+running sum per key in time order gives the count at every change, and
+each constant stretch is expanded to its window ends. Work is proportional
+to pane rows plus output rows, not to rows times windows per row.
+
+An optional per-row first window end, leaves a late row out of windows that had already closed when it arrived.
 """
 
 from __future__ import annotations
@@ -29,11 +24,6 @@ from pyspark.sql import functions as F
 
 from ..functions.time import floor_div
 
-# Windows per row above which the difference-array plan is used.
-EXPLODE_LIMIT = 32
-
-
-
 def _check(size: int, slide: int) -> int:
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("window size must be a positive multiple of the slide")
@@ -58,7 +48,7 @@ def pane_counts(df: DataFrame, keys: list[str], time_col: str | Column, slide: i
 
 
 def sliding_counts(df: DataFrame, keys: list[str], time_col: str | Column, size: int, slide: int,
-                   first_end: Column | None = None, method: str = "auto") -> DataFrame:
+                   first_end: Column | None = None) -> DataFrame:
     """Rows per key in every sliding window holding at least one row.
 
     ``time_col`` is an integer epoch (seconds, milliseconds, ...); ``size``
@@ -69,16 +59,10 @@ def sliding_counts(df: DataFrame, keys: list[str], time_col: str | Column, size:
     panes = pane_counts(df, keys, time_col, slide, first_end)
     start = F.col("first_end") if first_end is not None else F.col("pane_end")
     last = F.col("pane_end") + F.lit(k - 1)
-    if method == "auto":
-        method = "explode" if k <= EXPLODE_LIMIT else "delta"
-    if method == "explode":
-        counted = (panes.filter(start <= last)
-                   .select(*keys, F.explode(F.sequence(start, last)).alias("end_idx"), "cnt")
-                   .groupBy(*keys, "end_idx").agg(F.sum("cnt").alias("cnt")))
-    elif method == "delta":
-        counted = delta_plan(panes, keys, start, last)
+    if k == 1:  # a pane is a window
+        counted = panes.filter(start <= last).groupBy(*keys, F.col("pane_end").alias("end_idx")).agg(F.sum("cnt").alias("cnt"))
     else:
-        raise ValueError(f"unknown method {method!r}")
+        counted = delta_plan(panes, keys, start, last)
     return counted.select(*keys, (F.col("end_idx") * F.lit(slide)).alias("window_end"),
                           F.col("cnt").cast("long").alias("cnt"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import HOUR, MINUTE, bucket_end, event_ts
+from ..functions.time import HOUR, MINUTE, bucket_end, event_ts, floor_div
 from ..operators import ranking, sketches, windows
 from ..session import ensure_utc
 from ..sources import ingest
@@ -96,17 +96,19 @@ def register_behavior_view(spark: SparkSession, data_dir: str, name: str = BEHAV
 def hot_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot items written as table expressions over the registered behaviour table."""
     table = spark.table(register_behavior_view(spark, data_dir))
-    counts = (table.filter(F.col("behavior") == "pv")
-              .groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "item_id")
-              .agg(F.count(F.lit(1)).alias("cnt")))
-    rank = F.row_number().over(Window.partitionBy("w").orderBy(F.col("cnt").desc(), F.col("item_id")))
+    panes = (table.filter(F.col("behavior") == "pv")
+             .groupBy("item_id", F.window("ts", "5 minutes").alias("pane")).agg(F.count("*").alias("cnt"))
+             .select("item_id", floor_div(F.unix_seconds("pane.end"), HOT_SLIDE).alias("pane_end"), "cnt"))
+    last = F.col("pane_end") + F.lit(HOT_SIZE // HOT_SLIDE - 1)
+    counts = windows.delta_plan(panes, ["item_id"], F.col("pane_end"), last)
+    rank = F.row_number().over(Window.partitionBy("end_idx").orderBy(F.col("cnt").desc(), F.col("item_id")))
     return (counts.withColumn("rank", rank).filter(F.col("rank") <= TOP_N)
-            .select(F.col("w.end").alias("window_end"), "rank", "item_id", "cnt"))
+            .select(event_ts(F.col("end_idx") * HOT_SLIDE).alias("window_end"), "rank", "item_id", "cnt"))
 
 
 # The hot-items leaderboard as one Spark SQL statement over the registered view. Views are
-# counted per 5-minute pane first (partial aggregation), and each pane count is then spread
-# over the 12 one-hour windows that contain the pane, instead of copying every raw row.
+# counted per 5-minute pane first. A pane's count enters the hour's count at the first of its
+# 12 windows and leaves it after the last; between two changes the count holds.
 HOT_ITEMS_SPARK_SQL = """
 WITH panes AS (
   SELECT item_id, (unix_seconds(ts) - pmod(unix_seconds(ts), 300)) DIV 300 + 1 AS pane_end, count(*) AS cnt
@@ -114,10 +116,15 @@ WITH panes AS (
   WHERE behavior = 'pv'
   GROUP BY 1, 2
 ),
+changes AS (
+  SELECT item_id, t, sum(d) OVER (PARTITION BY item_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS cnt,
+         lead(t) OVER (PARTITION BY item_id ORDER BY t) AS next_t
+  FROM panes LATERAL VIEW stack(2, pane_end, cnt, pane_end + 12, -cnt) s AS t, d
+),
 counts AS (
-  SELECT item_id, pane_end + offset AS end_idx, sum(cnt) AS cnt
-  FROM panes LATERAL VIEW explode(sequence(0, 11)) o AS offset
-  GROUP BY 1, 2
+  SELECT item_id, end_idx, cnt
+  FROM changes LATERAL VIEW explode(sequence(t, next_t - 1)) e AS end_idx
+  WHERE cnt > 0 AND next_t > t
 ),
 ranked AS (
   SELECT end_idx, item_id, cnt,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import HOUR, bucket_end, event_ts
-from ..operators import detectors
+from ..operators import detectors, sequences
 from ..session import ensure_utc
 from ..sources import ingest
 from ..sources.tables import read_log
@@ -61,6 +61,20 @@ def login_fail_bursts_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
                          "fail_count", F.col("distinct_user_id").alias("users"))
 
 
+def login_break_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins right after two or more rapid failures: passwords that were probably guessed.
+
+    Rows equal in ``seq`` are one event. Each failure of the run is at most 2 s before the next event.
+    """
+    events = login_log(spark, data_dir).select("user_id", "epoch_s", "seq", "ip", "event_type").distinct()
+    follows = lambda before, event: (before["event_type"] == "fail") & (event["epoch_s"] - before["epoch_s"] <= SPAN_S)
+    found = sequences.runs(events, ["user_id"], ["epoch_s", "seq"], ["event_type"], follows)
+    return (found.withColumn("fail_count", F.col("run.position") - 1)
+            .filter((F.col("event_type") == "success") & (F.col("fail_count") >= MIN_FAILURES))
+            .select("seq", "user_id", "ip", event_ts("epoch_s").alias("ts"), "fail_count",
+                    event_ts("run.epoch_s").alias("first_fail_ts")))
+
+
 def login_fail_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and distinct failing users per UTC hour."""
     logins = login_log(spark, data_dir)
@@ -103,3 +117,14 @@ VALID_LOGINS_SQL = """
 SELECT user_id, ip, event_type, epoch_s, seq, make_timestamp(epoch_s * 1000000) AS ts
 FROM login_log WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL
 """
+
+# Successes that end a run of two or more failures with no gap over 2 s.
+GUESSED_PASSWORDS_SQL = """
+WITH e AS (SELECT DISTINCT seq, user_id, ip, event_type, epoch_s FROM login_log),
+p AS (SELECT *, coalesce(lag(event_type) OVER w = 'fail' AND epoch_s - lag(epoch_s) OVER w <= 2, false) AS follows
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)),
+r AS (SELECT *, count(*) FILTER (WHERE NOT follows) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS run FROM p),
+n AS (SELECT *, count(*) OVER g - 1 AS fail_count, min(epoch_s) OVER g AS first FROM r WINDOW g AS (PARTITION BY user_id, run))
+SELECT seq, user_id, ip, make_timestamp(epoch_s * 1000000) AS ts, fail_count, make_timestamp(first * 1000000) AS first_fail_ts
+FROM n WHERE event_type = 'success' AND fail_count >= 2
+"""

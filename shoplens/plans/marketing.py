@@ -77,7 +77,7 @@ def click_quota(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passed_clicks(clicks: DataFrame) -> DataFrame:
-    return quota.mark_quota(clicks).filter("passed")
+    return quota.first_clicks(clicks)
 
 
 def click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:

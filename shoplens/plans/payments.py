@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import HOUR, bucket_end, event_ts
+from ..functions.time import HOUR, MINUTE, bucket_end, event_ts
 from ..operators import reconcile as rec
-from ..session import ensure_utc
+from ..session import ensure_utc, shared_dir
 from ..sources import ingest
 from ..sources.tables import read_log
 
 TOLERANCE_S = 5
+PAY_WITHIN_S = 15 * MINUTE
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,48 @@ def payment_match_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("receipts") - F.col("matched")).alias("lone")))
 
 
+def order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order from creation through payment to the provider's receipts.
+
+    ``payments`` counts an order's transactions, ``confirmed`` those with a receipt within 5 s of the payment.
+    """
+    ensure_utc(spark)
+    log = read_log(spark, data_dir, "order_log").filter(F.col("event_type").isin("create", "pay"))
+    is_pay = F.col("event_type") == "pay"
+    orders = log.groupBy("order_id").agg(
+        F.min(F.when(~is_pay, F.col("epoch_s"))).alias("c"), F.min(F.when(is_pay, F.col("epoch_s"))).alias("p"),
+        F.count_distinct(F.when(is_pay & (F.col("tx_id") != ""), F.col("tx_id"))).alias("payments"))
+    pays = payments(spark, data_dir).select("order_id", "tx_id", F.col("epoch_s").alias("pay_t")).distinct()
+    recs = receipts(spark, data_dir).select("tx_id", F.col("epoch_s").alias("receipt_t")).distinct()
+    confirmed = (rec.interval_join(pays, recs, "tx_id", "pay_t", "receipt_t", -TOLERANCE_S, TOLERANCE_S)
+                 .groupBy("order_id").agg(F.count_distinct("tx_id").alias("confirmed")))
+    c, p = F.col("c"), F.col("p")
+    status = (F.when(p.isNotNull() & (c.isNull() | (c > p)), "pay_without_create")
+              .when(p - c < PAY_WITHIN_S, "paid").otherwise("timeout"))
+    return orders.join(confirmed, "order_id", "left").select(
+        "order_id", status.alias("status"), event_ts("c").alias("create_ts"), event_ts("p").alias("pay_ts"), "payments",
+        F.coalesce("confirmed", F.lit(0)).cast("long").alias("confirmed"))
+
+
+def write_settlement(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the settlement of all orders and, to tables of their own, what needs a follow-up. Returns the settlement.
+
+    Tables in ``out_dir``: ``orders``, ``timed_out_orders``, ``lone_payments``, ``lone_receipts``.
+    """
+    order_settlement(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/orders")
+    settled = spark.read.parquet(f"{out_dir}/orders")
+    follow_up = {"timed_out_orders": settled.filter(F.col("status") == "timeout"),
+                 "lone_payments": unmatched_payments(spark, data_dir), "lone_receipts": unmatched_receipts(spark, data_dir)}
+    for name, rows in follow_up.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return settled
+
+
+def settle_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``write_settlement`` into a fresh shared folder."""
+    return write_settlement(spark, data_dir, shared_dir(spark, "settlement"))
+
+
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid receipts with ``ts``; rows without a transaction id or time are quarantined."""
     return ingest.receipts(receipts(spark, data_dir), on_error=ingest.QUARANTINE).valid
@@ -141,3 +184,19 @@ VALID_RECEIPTS_SQL = """
 SELECT tx_id, pay_channel, epoch_s, seq, make_timestamp(epoch_s * 1000000) AS ts
 FROM receipt_log WHERE tx_id IS NOT NULL AND tx_id <> '' AND epoch_s IS NOT NULL
 """
+
+# Orders with their first create and pay, their transactions, and those with a receipt within 5 s.
+SETTLED_ORDERS_SQL = """
+WITH o AS (SELECT order_id, min(epoch_s) FILTER (WHERE event_type = 'create') AS c,
+                  min(epoch_s) FILTER (WHERE event_type = 'pay') AS p,
+                  count(DISTINCT nullif(tx_id, '')) FILTER (WHERE event_type = 'pay') AS payments
+           FROM order_log WHERE event_type IN ('create', 'pay') GROUP BY order_id),
+r AS (SELECT l.order_id, count(DISTINCT l.tx_id) AS confirmed
+      FROM order_log l JOIN receipt_log r ON l.tx_id = r.tx_id AND abs(l.epoch_s - r.epoch_s) <= 5
+      WHERE l.event_type = 'pay' AND l.tx_id <> '' GROUP BY l.order_id)
+SELECT order_id, CASE WHEN p IS NOT NULL AND (c IS NULL OR c > p) THEN 'pay_without_create'
+                      WHEN p - c < 900 THEN 'paid' ELSE 'timeout' END AS status,
+       make_timestamp(c * 1000000) AS create_ts, make_timestamp(p * 1000000) AS pay_ts, payments,
+       coalesce(confirmed, 0) AS confirmed
+FROM o LEFT JOIN r USING (order_id)
+"""

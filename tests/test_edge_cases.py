@@ -13,12 +13,10 @@ def test_one_row_lies_in_twelve_windows(spark):
     assert ends == list(range(3900, 7201, 300))
 
 
-@pytest.mark.parametrize("method", ["explode", "delta"])
-def test_sliding_plans_equal_spark_window(spark, method):
+def test_sliding_counts_equal_spark_window(spark):
     rows = [(k, t) for k in range(3) for t in range(0, 5000, 37 * (k + 1))] + [(1, 17), (1, 17), (2, 4999)]
     df = spark.createDataFrame(rows, "k long, t long")
-    got = {(r.k, r.window_end, r.cnt) for r in windows.sliding_counts(df, ["k"], "t", 600, 50, method=method)
-           .collect()}
+    got = {(r.k, r.window_end, r.cnt) for r in windows.sliding_counts(df, ["k"], "t", 600, 50).collect()}
     ref = (df.withColumn("ts", F.timestamp_seconds("t")).groupBy("k", F.window("ts", "600 seconds", "50 seconds"))
            .count().select("k", F.unix_seconds("window.end").alias("e"), "count"))
     assert got == {(r.k, r.e, r["count"]) for r in ref.collect()}
@@ -27,10 +25,8 @@ def test_sliding_plans_equal_spark_window(spark, method):
 def test_late_rows_leave_closed_windows(spark):
     # The row at 1000 arrived when windows up to the one ending at 1020 had closed.
     df = spark.createDataFrame([(1, 1000, 103), (1, 1010, 0)], "k long, t long, first long")
-    for method in ["explode", "delta"]:
-        got = {(r.window_end, r.cnt) for r in windows.sliding_counts(
-            df, ["k"], "t", 100, 10, first_end=F.col("first"), method=method).collect()}
-        assert got == {(e, 2) for e in range(1030, 1101, 10)} | {(1020, 1), (1110, 1)}
+    got = {(r.window_end, r.cnt) for r in windows.sliding_counts(df, ["k"], "t", 100, 10, first_end=F.col("first")).collect()}
+    assert got == {(e, 2) for e in range(1030, 1101, 10)} | {(1020, 1), (1110, 1)}
 
 
 def test_equal_counts_rank_by_smallest_key(spark):

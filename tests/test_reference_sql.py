@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.plans import access, behavior, logins, marketing, orders, payments
+from shoplens.plans import access, behavior, journeys, logins, marketing, orders, payments
 
 from .helpers import diff, duck_rows, spark_rows
 
@@ -47,6 +47,11 @@ CASES = [
     (access.hot_pages_batch, access.TOP5_URLS_SQL),
     (access.sliding_url_counts, access.URL_REQUESTS_PER_SLIDING_WINDOW_SQL),
     (access.unique_visitors_by_url, access.HOURLY_URL_REACH_SQL),
+    (journeys.user_sessions, journeys.VISITS_SQL),
+    (journeys.item_funnel, journeys.VIEWERS_WHO_WENT_ON_SQL),
+    (journeys.ad_attribution, journeys.LAST_CLICK_BEFORE_PURCHASE_SQL),
+    (logins.login_break_ins, logins.GUESSED_PASSWORDS_SQL),
+    (payments.settle_orders, payments.SETTLED_ORDERS_SQL),
 ]
 
 
