@@ -12,9 +12,8 @@ undercounts, overcounts by at most ``N / error_den``, every item above the
 exact fifth count plus the error is returned, and every returned item is
 within the error of the fifth count.
 
-``approx_distinct`` uses mergeable HLL sketches and falls back to an exact
-count only for buckets whose estimate is small, which bounds the memory of
-the exact path and makes small counts exact.
+``approx_distinct`` uses mergeable theta sketches of a fixed size. They count
+exactly up to ``2 ** lg_k`` values and estimate beyond.
 """
 
 from __future__ import annotations
@@ -58,19 +57,7 @@ def approx_top_n(df: DataFrame, key: str, time_col: str | Column, size: int, sli
     return ranked.select((F.col("end_idx") * F.lit(slide)).alias("window_end"), "rank", key, "est")
 
 
-def approx_distinct(df: DataFrame, group_col: str, value_col: str, exact_below: int = 1000,
-                    lg_k: int = 14) -> DataFrame:
-    """Distinct ``value_col`` per group: HLL estimate, exact where the estimate is small.
-
-    With ``lg_k = 14`` the relative standard error is about 0.8 %. Groups
-    whose estimate is at most ``exact_below`` are counted exactly, which
-    needs at most that many values per group.
-    """
-    sketches = df.groupBy(group_col).agg(F.hll_sketch_agg(value_col, lg_k).alias("sketch"))
-    est = sketches.select(group_col, F.hll_sketch_estimate("sketch").alias("est"))
-    small = est.filter(F.col("est") <= F.lit(exact_below)).select(group_col)
-    exact = (df.filter(F.col(value_col).isNotNull()).join(small, group_col, "left_semi")
-             .select(group_col, value_col).distinct()
-             .groupBy(group_col).agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, group_col, "left")
-            .select(group_col, F.coalesce(F.col("exact"), F.col("est")).cast("long").alias("uv_est")))
+def approx_distinct(df: DataFrame, group_col: str, value_col: str, lg_k: int = 14) -> DataFrame:
+    """Distinct ``value_col`` per group; with ``lg_k = 14`` the relative standard error is about 0.8 %."""
+    sketches = df.groupBy(group_col).agg(F.theta_sketch_agg(value_col, lg_k).alias("sketch"))
+    return sketches.select(group_col, F.theta_sketch_estimate("sketch").cast("long").alias("uv_est"))

@@ -2,8 +2,7 @@
 
 Each log has required columns. A valid row passes with its columns exactly
 as stored plus ``ts``, its event time. An invalid row goes to a quarantine
-output holding its ``seq`` and the reason, here the name of the first
-missing column. By default an invalid row fails the job, the safe choice
+output as it came, with the reason: the name of the first missing column. By default an invalid row fails the job, the safe choice
 for a pipeline; ``on_error="quarantine"`` keeps the job running and returns
 the rejected rows apart. Nothing is deduplicated: a repeated row stays
 repeated, and valid plus quarantined rows equal the input rows.
@@ -56,7 +55,7 @@ def _guard(df: DataFrame, reason: Column, what: str) -> DataFrame:
 
 def validate(df: DataFrame, required: list[str], units_per_second: int, time_col: str, what: str,
              on_error: str = FAIL, bad: dict[str, Column] | None = None) -> Ingested:
-    """Split rows into valid ones (with ``ts``) and quarantined ones (``seq``, ``reason``)."""
+    """Split rows into valid ones (with ``ts``) and quarantined ones (with ``reason``)."""
     if on_error not in (FAIL, QUARANTINE):
         raise ValueError(f"on_error must be {FAIL!r} or {QUARANTINE!r}")
     reason = _first_missing(required, bad)
@@ -65,7 +64,7 @@ def validate(df: DataFrame, required: list[str], units_per_second: int, time_col
         valid = _guard(with_ts, reason, what)
     else:
         valid = with_ts.filter(reason.isNull())
-    rejected = df.filter(reason.isNotNull()).select("seq", reason.alias("reason"))
+    rejected = df.filter(reason.isNotNull()).withColumn("reason", reason)
     return Ingested(valid, rejected)
 
 
@@ -88,9 +87,8 @@ def ad_clicks(df: DataFrame, on_error: str = FAIL) -> Ingested:
 
 def order_events(df: DataFrame, on_error: str = FAIL) -> Ingested:
     """Order events; an empty transaction id means none and becomes null."""
-    normalized = df.withColumn("tx_id", F.when(F.col("tx_id") != "", F.col("tx_id")))
-    out = validate(normalized, ["order_id", "event_type", "epoch_s"], 1, "epoch_s", "order event", on_error)
-    cols = ["order_id", "event_type", "tx_id", "epoch_s", "seq", "ts"]
+    out = validate(df, ["order_id", "event_type", "epoch_s"], 1, "epoch_s", "order event", on_error)
+    cols = ["order_id", "event_type", F.when(F.col("tx_id") != "", F.col("tx_id")).alias("tx_id"), "epoch_s", "seq", "ts"]
     return Ingested(out.valid.select(*cols), out.rejected)
 
 

@@ -24,8 +24,11 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
 
 
 def ingest_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", on_error: str = FAIL,
-                     keep: list[str] | None = None) -> Ingested:
-    """Typed rows from ``line`` by position; ``keep`` lists extra input columns to carry along."""
+                     keep: list[str] | None = None, required: list[str] | None = None) -> Ingested:
+    """Typed rows from ``line`` by position.
+
+    ``keep`` lists extra input columns to carry along, ``required`` the fields that must not be empty.
+    """
     if on_error not in (FAIL, QUARANTINE):
         raise ValueError(f"on_error must be {FAIL!r} or {QUARANTINE!r}")
     keep = keep or []
@@ -38,6 +41,8 @@ def ingest_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", on_
                        else raw.try_cast(field.dataType))
         typed.append(value.alias(field.name))
         reason = reason.when((raw != "") & value.isNull(), F.lit(f"bad {field.name}"))
+        if field.name in (required or []):
+            reason = reason.when(value.isNull(), F.lit(f"no {field.name}"))
     parsed = parts.select("line", *keep, *typed, reason.alias("reason"))
     cols = [*schema.fieldNames(), *keep]
     if on_error == FAIL:
