@@ -4,7 +4,9 @@ Both byte-level and word-level BPE split a text where white space follows
 something else before they merge anything, so a text's ids are its words'
 ids, joined. A corpus repeats its words; each task therefore encodes a word
 once and looks it up afterwards, which gives the library's exact ids at a
-fraction of the work. Each word carries the white space before it.
+fraction of the work. Each word carries the white space before it. They also
+split between a letter and a full stop or comma, so a word that ends a clause
+is made up of the plain word's value and the mark's.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from struct import pack
 
 #: What tokenizers' patterns take as white space (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -35,9 +38,16 @@ def blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def ends_clause(word: str) -> bool:
+    """Whether a word is a letter with one full stop or comma after it. Only scripts whose letters no Unicode version changes."""
+    return word[-1] in ".," and word[-2:-1].isalpha() and word[-2] < "\u0500"
+
+
 class WordMemo(dict):
     """Word -> value; ``learn`` gives the values of words not seen yet.
 
+    Values can be added: a text's value is the sum of its words'.
+
     When it is full, its words are set aside and come back as they are met
     again, so that words in use stay and the many seen once go.
     """
@@ -45,6 +55,7 @@ class WordMemo(dict):
     def __init__(self, learn: Callable[[list[str]], list]):
         super().__init__()
         self.learn = learn
+        self.marks = dict(zip(".,", learn([".", ","])))
         self.chars = 0
         self.aside: dict = {}
 
@@ -66,14 +77,18 @@ class WordMemo(dict):
             self.aside = dict(self)
             self.clear()
             self.chars = 0
-        self.chars += sum(map(len, unseen))
+        ending = set(filter(ends_clause, unseen))
+        plain = {word for word in (unseen - ending).union(word[:-1] for word in ending) if word not in self}
+        self.chars += sum(map(len, ending)) + sum(map(len, plain))
         new = []
-        for word in unseen:
+        for word in plain:
             if word in self.aside:
                 self[word] = self.aside[word]
             else:
                 new.append(word)
         self.update(zip(new, self.learn(new)))
+        for word in ending:
+            self[word] = self[word[:-1]] + self.marks[word[-1]]
 
 
 @cache
@@ -83,14 +98,13 @@ def id_memo(tokenizer_file: str) -> WordMemo:
     A Python worker keeps it from task to task.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    import numpy as np
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def learn(words: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
 
     return WordMemo(learn)
 
