@@ -2,8 +2,9 @@
 
 Documents in ascending ``doc_id`` order form one stream of ids. It is stored
 in Arrow's file format, one file per part, as record batches of two
-fixed-size-list columns: ``ids`` (unsigned 32-bit) and ``mask`` (1 for an id,
-0 for the padding at a file's end). Sequence k of a file lies at a fixed
+fixed-size-list columns: ``ids`` (unsigned, 16-bit if the vocabulary fits, else
+32-bit) and ``mask`` (one bit: true for an id, false for the padding at a file's
+end). Sequence k of a file lies at a fixed
 offset, so a memory-mapped file gives any of them without copying. A second
 Arrow file per part says where each document begins.
 """
@@ -26,22 +27,24 @@ from .wordwise import id_memo, ids_of
 
 END_ID = 2
 SEQUENCE_LENGTH = 2048
-#: Sequences in a record batch: 4 MB of ids.
+#: Sequences in a record batch: about a million ids.
 BATCH_SEQUENCES = 512
 #: Documents whose places go into one record batch of the index.
 INDEX_ROWS = 65536
 
 
-def schema_for(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.field("item", pa.uint32(), False), length)),
-                      ("mask", pa.list_(pa.field("item", pa.uint8(), False), length))])
+def schema_for(length: int, largest_id: int) -> pa.Schema:
+    kind = pa.uint16() if largest_id < 1 << 16 else pa.uint32()
+    return pa.schema([("ids", pa.list_(pa.field("item", kind, False), length)),
+                      ("mask", pa.list_(pa.field("item", pa.bool_(), False), length))])
 
 
 class SequenceWriter:
-    """Writes a stream of ids as sequences of equal length, one record batch at a time."""
+    """Writes a stream of ids (four bytes each) as sequences of equal length, one record batch at a time."""
 
-    def __init__(self, sink, length: int):
-        self.length, self.schema = length, schema_for(length)
+    def __init__(self, sink, length: int, largest_id: int = (1 << 32) - 1):
+        self.length, self.schema = length, schema_for(length, largest_id)
+        self.kind = self.schema.field("ids").type.value_type.to_pandas_dtype()
         self.file = pa.ipc.new_file(sink, self.schema)
         self.held = bytearray()
         self.written = 0
@@ -56,10 +59,10 @@ class SequenceWriter:
         del self.held[:whole]
 
     def _write(self, ids: bytes, real: int) -> None:
-        mask = np.zeros(len(ids) // 4, "u1")
-        mask[:real] = 1
+        mask = np.zeros(len(ids) // 4, bool)
+        mask[:real] = True
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), type=self.schema.field(i).type)
-                 for i, x in enumerate((np.frombuffer(ids, "<u4"), mask))]
+                 for i, x in enumerate((np.frombuffer(ids, "<u4").astype(self.kind, copy=False), mask))]
         self.file.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
 
     def close(self) -> None:
@@ -77,13 +80,13 @@ class SequenceReader:
         self.length = self.file.schema.field("ids").type.list_size
         self.batch = (-1, None, None)
 
-    def _arrays(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def _arrays(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         if self.batch[0] != number:
             found = self.file.get_batch(number)
-            self.batch = (number, *(found.column(i).flatten().to_numpy(zero_copy_only=True) for i in (0, 1)))
+            self.batch = (number, found.column(0).flatten().to_numpy(zero_copy_only=True), found.column(1).flatten())
         return self.batch[1:]
 
-    def sequence(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, k: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of sequence k: views of the file's own memory."""
         ids, mask = self._arrays(k // BATCH_SEQUENCES)
         at = k % BATCH_SEQUENCES * self.length
@@ -96,7 +99,7 @@ class SequenceReader:
             ids, mask = self._arrays(start // size)
             at = start % size
             part = ids[at:at + count]
-            if not mask[at + len(part) - 1]:
+            if not mask[at + len(part) - 1].as_py():
                 raise ValueError("the index points at padding")
             yield part
             start, count = start + len(part), count - len(part)
@@ -132,7 +135,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, length:
         index_schema = pa.schema([("doc_id", first.schema.field(0).type), ("start", pa.int64()), ("tokens", pa.int64())])
         with store.open_output_stream(f"{root}/{name}.arrow") as sink, \
                 store.open_output_stream(f"{root}/{name}.index.arrow") as index_sink:
-            ids, index, places = SequenceWriter(sink, length), pa.ipc.new_file(index_sink, index_schema), []
+            ids, index, places = SequenceWriter(sink, length, max(memo.largest_id, end_id)), pa.ipc.new_file(index_sink, index_schema), []
 
             def flush() -> None:
                 if places:
@@ -178,7 +181,7 @@ def read_documents(files: DataFrame, folder: str, key_type: str = "bigint") -> D
                         for start, count in zip(places.column(1).to_pylist(), places.column(2).to_pylist()):
                             crc = 0
                             for part in ids.ranges(start, count):
-                                crc = zlib.crc32(part, crc)
+                                crc = zlib.crc32(part.astype("<u4", copy=False), crc)
                             sums.append(crc)
                         starts = pa.array(places.column(1).to_numpy() + row["first"])
                         yield pa.RecordBatch.from_arrays([places.column(0), starts, places.column(2), pa.array(sums, "int64")],

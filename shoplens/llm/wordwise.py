@@ -106,7 +106,9 @@ def id_memo(tokenizer_file: str) -> WordMemo:
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
 
-    return WordMemo(learn)
+    memo = WordMemo(learn)
+    memo.largest_id = max(tokenizer.get_vocab().values())
+    return memo
 
 
 def ids_of(memo: WordMemo, text: str | None) -> bytes:

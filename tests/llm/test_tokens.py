@@ -94,19 +94,21 @@ def test_token_files_round_trip(spark):
     assert token_files.read_documents(empty, folder).count() == 0
 
 
-def test_sequences_are_views_with_masks(tmp_path):
+@pytest.mark.parametrize("largest, size", [(65_535, 2), (65_536, 4)])
+def test_sequences_are_views_with_masks(tmp_path, largest, size):
     import pyarrow as pa
 
     path = str(tmp_path / "x.arrow")
     with pa.OSFile(path, "wb") as sink:
-        writer = token_files.SequenceWriter(sink, 8)
+        writer = token_files.SequenceWriter(sink, 8, largest)
         for part in np.split(np.arange(10_003, dtype="<u4"), [3, 4, 9000]):
             writer.add(part.tobytes())
         writer.close()
     with pa.memory_map(path) as source:
         reader = token_files.SequenceReader(source)
         ids, mask = reader.sequence(700)
-        assert ids.tolist() == list(range(5600, 5608)) and mask.all() and not ids.flags.owndata
+        assert ids.tolist() == list(range(5600, 5608)) and mask.tolist() == [True] * 8
+        assert ids.itemsize == size and not ids.flags.owndata
         ids, mask = reader.sequence(1250)
         assert ids.tolist() == [10_000, 10_001, 10_002, 0, 0, 0, 0, 0] and mask.tolist() == [1] * 3 + [0] * 5
         assert np.concatenate(list(reader.ranges(4090, 5000))).tolist() == list(range(4090, 9090))
