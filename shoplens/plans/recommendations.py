@@ -3,10 +3,17 @@
 Items that many users viewed or bought shortly after one another on one day are
 related. Each item is paired only with the next few that its user turned to, so
 the pairs grow with the log, also for users who viewed a large part of the shop.
+
+All related items count. Scores are therefore a product of two sparse matrices,
+users by items and items by items. It is cut into cells of a block of users and a
+block of related items. A cell adds up complete scores, so it returns only the best
+of each user, and neither popular items nor the single products pass a shuffle.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +24,12 @@ from .behavior import behavior_log
 RECOMMENDED = 10
 #: An item is paired with this many items that its user turned to next on the same day.
 NEXT_ITEMS = 5
-#: Related items kept per item.
-RELATED = 50
 #: A purchase says as much as this many views.
 PURCHASE_WEIGHT = 3
+#: A cell holds about so many rows of users' items and of related items.
+KNOWN_ROWS = 100_000
+LINK_ROWS = 500_000
+RELATED_ITEMS = pa.schema([("user_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.int64())])
 
 
 def first_of(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
@@ -30,7 +39,7 @@ def first_of(rows: DataFrame, key: str, order: list[Column], count: int) -> Data
 
 
 def related_items(events: DataFrame) -> DataFrame:
-    """item_id, other and weight: the items most often viewed or bought close to each item."""
+    """item_id, other and weight: how often items were viewed or bought close to each item."""
     items = events.groupBy("user_id", floor_div("epoch_s", DAY).alias("day"), "item_id").agg(
         F.min("epoch_s").alias("at"), F.max(F.when(F.col("behavior") == "buy", PURCHASE_WEIGHT).otherwise(1)).alias("weight"))
     in_order = Window.partitionBy("user_id", "day").orderBy("at", "item_id")
@@ -39,8 +48,55 @@ def related_items(events: DataFrame) -> DataFrame:
     pairs = items.select(item.alias("a"), following.alias("following")).select("a", F.explode("following").alias("b"))
     link = lambda one, other: F.struct(F.col(f"{one}.item_id"), F.col(f"{other}.item_id").alias("other"), F.col(f"{other}.weight"))
     links = pairs.select(F.inline(F.array(link("a", "b"), link("b", "a"))))
-    weighed = links.groupBy("item_id", "other").agg(F.sum("weight").alias("weight"))
-    return first_of(weighed, "item_id", [F.desc("weight"), F.col("other")], RELATED).drop("rank")
+    return links.groupBy("item_id", "other").agg(F.sum("weight").alias("weight"))
+
+
+def best_of_cell(known: pa.Table, links: pa.Table) -> pa.Table:
+    """The best new items of each user among the related items of one cell: user_id, item_id and score."""
+    if not len(known) or not len(links):
+        return RELATED_ITEMS.empty_table()
+    user, item = (known[name].to_numpy() for name in ("user_id", "item_id"))
+    order = np.argsort(user, kind="stable")
+    user, item = user[order], item[order]
+    by_item = np.argsort(links["item_id"].to_numpy(), kind="stable")
+    # Others are numbered by their ids, so the number also settles ties.
+    others, other = np.unique(links["other"].to_numpy()[by_item], return_inverse=True)
+    weight, linked = links["weight"].to_numpy()[by_item], links["item_id"].to_numpy()[by_item]
+    first, end = np.searchsorted(linked, item), np.searchsorted(linked, item, "right")
+    own = np.searchsorted(others, item)
+    own[others[np.minimum(own, len(others) - 1)] != item] = len(others)
+    scores, seen = np.zeros(len(others) + 1, np.int64), np.zeros(len(others) + 1, np.int64)
+    users, starts = np.unique(user, return_index=True)
+    found = []
+    for name, start, stop in zip(users, starts, [*starts[1:], len(user)]):
+        sizes = end[start:stop] - first[start:stop]
+        places = np.arange(sizes.sum())
+        at = places + np.repeat(first[start:stop] - np.cumsum(sizes) + sizes, sizes)
+        reached = other[at]
+        np.add.at(scores, reached, weight[at])
+        scores[own[start:stop]] = 0
+        seen[reached] = places
+        new = reached[(seen[reached] == places) & (scores[reached] > 0)]
+        if len(new) > RECOMMENDED:
+            new = new[scores[new] >= np.partition(scores[new], -RECOMMENDED)[-RECOMMENDED]]
+        new = new[np.lexsort((new, -scores[new]))][:RECOMMENDED]
+        found.append((np.full(len(new), name), others[new], scores[new]))
+        scores[reached] = 0
+    return pa.table([np.concatenate(column) for column in zip(*found)], schema=RELATED_ITEMS)
+
+
+def best_related(known: DataFrame, links: DataFrame, known_rows: int = KNOWN_ROWS, link_rows: int = LINK_ROWS) -> DataFrame:
+    """user_id, item_id, score and rank of the new items most closely related to all of a user's items."""
+    known, links = known.dropna(), links.dropna()
+    user_blocks, other_blocks = (rows.count() // size + 1 for rows, size in ((known, known_rows), (links, link_rows)))
+    block = lambda key, count: F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    cell = ["users", "others"]
+    left = known.select("*", block("user_id", user_blocks).alias("users"), every(other_blocks).alias("others"))
+    right = links.select("*", block("other", other_blocks).alias("others"), every(user_blocks).alias("users"))
+
+    found = left.groupBy(cell).cogroup(right.groupBy(cell)).applyInArrow(best_of_cell, "user_id long, item_id long, score long")
+    return first_of(found, "user_id", [F.desc("score"), F.col("item_id")], RECOMMENDED)
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +108,9 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = behavior_log(spark, data_dir)
     events = log.filter(F.col("behavior").isin("pv", "buy")).select("user_id", "item_id", "epoch_s", "behavior")
-    known = events.select("user_id", "item_id").distinct()
-
-    scored = (known.join(related_items(events), "item_id").groupBy("user_id", F.col("other").alias("item_id"))
-              .agg(F.sum("weight").alias("score")).join(known, ["user_id", "item_id"], "left_anti"))
-    related = write_and_read(first_of(scored, "user_id", [F.desc("score"), F.col("item_id")], RECOMMENDED), "related-items")
+    known = write_and_read(events.select("user_id", "item_id").distinct(), "known-items")
+    links = write_and_read(related_items(events), "item-links")
+    related = write_and_read(best_related(known, links), "related-items")
 
     found = related.groupBy("user_id").agg(F.count("*").alias("found"))
     short = (log.select("user_id").distinct().join(known.groupBy("user_id").agg(F.count("*").alias("known")), "user_id", "left")

@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 
-from shoplens.plans.recommendations import NEXT_ITEMS, PURCHASE_WEIGHT, item_recommendations
+import pytest
+
+from shoplens.plans.recommendations import NEXT_ITEMS, PURCHASE_WEIGHT, best_related, item_recommendations
 from shoplens.sources.schemas import USER_BEHAVIOR
 
 
@@ -29,10 +31,11 @@ def test_related_items_come_first_then_popular_ones(spark, tmp_path):
     assert found[5] == [(1, 10, None), (2, 20, None), (3, 11, None), (4, 12, None), (5, 21, None)]
 
 
-def test_every_user_gets_ten_new_items_by_the_plain_rule(spark, tmp_path):
+@pytest.mark.parametrize("users, shop, views", [(12, 45, 260), (60, 300, 4000)])
+def test_every_user_gets_ten_new_items_by_the_plain_rule(spark, tmp_path, users, shop, views):
     rng = random.Random(5)
-    events = [(rng.randrange(12), int(rng.paretovariate(0.6)) % 45, rng.choice(["pv", "pv", "buy", None]), rng.randrange(200_000))
-              for _ in range(260)]
+    events = [(rng.randrange(users), int(rng.paretovariate(0.6)) % shop, rng.choice(["pv", "pv", "buy", None]), rng.randrange(200_000))
+              for _ in range(views)]
     events += [(99, item, "pv", item) for item in range(40)]  # one user has viewed most of the shop
     found = recommended(spark, tmp_path, events)
 
@@ -61,5 +64,14 @@ def test_every_user_gets_ten_new_items_by_the_plain_rule(spark, tmp_path):
         assert found.get(user, []) == [(n, *x) for n, x in enumerate((best + rest)[:10], 1)]
 
 
+def test_cells_of_any_size_give_the_same(spark):
+    rng = random.Random(3)
+    known = spark.createDataFrame(list({(rng.randrange(40), rng.randrange(80)) for _ in range(600)}), "user_id long, item_id long")
+    links = spark.createDataFrame([(a, b, rng.randrange(1, 4)) for a in range(80) for b in range(80) if a != b and rng.random() < 0.3],
+                                  "item_id long, other long, weight long")
+    whole, cut = (sorted(best_related(known, links, *sizes).collect()) for sizes in ((10_000, 10_000), (200, 500)))
+    assert whole == cut and len(whole) == 400
+
+
 def test_empty_log(spark, tmp_path):
     assert recommended(spark, tmp_path, []) == {}
