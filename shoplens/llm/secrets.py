@@ -4,6 +4,7 @@ The rules' regular expressions are combined into one deterministic automaton by
 subset construction, minimised, and stored as a transition array. A text is
 read once, byte by byte; the automaton tells where matches of each rule end. A
 small automaton of the rule alone then reads backwards from there to its start.
+A private key is recognised by its first line and followed from there to its end.
 """
 
 from __future__ import annotations
@@ -26,14 +27,24 @@ class Rule:
 
     Matches are the leftmost, longest and non-overlapping ones; those whose group
     ``group`` (0: all) has less than ``least`` characters are dropped afterwards.
+    The others go on as far as ``rest`` matches, which may be any expression that
+    also matches nothing.
     """
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
     any_case: bool = False
+    rest: str = ""
 
 
+#: What may stand between the lines of a key: white space, quotes, signs of code and mail, and escaped line ends.
+BETWEEN = r"""(?:[\s"'`,;>#*|+]|\\+[nrt]?)*+"""
+#: A key after its first line: header lines, then all up to the END line or, in a text cut short, the long base64 lines.
+KEY_LINES = (rf"(?:{BETWEEN}[A-Za-z]++-[A-Za-z]++:\s*+[^\s\\]++)*+"
+             r"""(?:[A-Za-z0-9+/=\s"'`,;>#*|\\]*+-----END [A-Z ]*PRIVATE KEY-----"""
+             rf"|(?:{BETWEEN}[A-Za-z0-9+/]{{16,}}+=*+)++(?:{BETWEEN}[A-Za-z0-9+/]++(?:=++|\Z))?|)")
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
@@ -41,7 +52,7 @@ RULES = (
     Rule("github", r"gh[opsur]_[A-Za-z0-9]+", 0, 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_LINES),
 )
 #: The kinds that count as certain.
 BASE = ("assign", "access", "hex")
@@ -182,6 +193,7 @@ class Scanner:
         self.all = compile_rules(rules)
         self.back = [compile_rules((rule,), anywhere=False, backwards=True) for rule in rules]
         self.exact = [re.compile(rule.pattern, re.IGNORECASE * rule.any_case | re.ASCII) for rule in rules]
+        self.rest = [re.compile(rule.rest.encode()) for rule in rules]
 
     def ends(self, data: bytes) -> dict[int, list[int]]:
         """By rule, where its matches end: one pass over the bytes."""
@@ -223,7 +235,8 @@ class Scanner:
                 last = end
                 match = self.exact[rule].fullmatch(data[start:end].decode())
                 if match and len(match[self.rules[rule].group]) >= self.rules[rule].least:
-                    found.append((start, rule, end))
+                    last = self.rest[rule].match(data, end).end()
+                    found.append((start, rule, last))
         found.sort()
         if len(data) != len(text or ""):
             places, at, seen = {}, 0, 0
