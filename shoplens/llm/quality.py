@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs are proven, on labelled documents, to reject few good ones.
 
-Every text is measured with built-in functions only. Besides fixed limits, each
-of four measures (higher is worse) gets a cutoff per language. A cutoff may be
-used only if labelled good documents show, by an exact binomial test, that it
-rejects at most a set share of good documents; the error level is divided by
-the number of tests made (Bonferroni), so all guarantees hold at once. Among
-the proven cutoffs the one that rejects most bad documents is used.
+Every text is measured with built-in functions only. Besides fixed limits, a
+score, the worst of four measures in units of a usual limit, gets a cutoff per
+language. A cutoff may be used only if labelled good documents show, by an exact
+binomial test, that it rejects at most a set share of good documents; the error
+level is divided by the number of tests made (Bonferroni), so all guarantees hold
+at once. Among the proven cutoffs the one that rejects most bad documents is used.
+One score needs far fewer labels than a cutoff for every measure: in four
+languages, about 160 good documents of a language can prove one.
 """
 
 from __future__ import annotations
@@ -21,14 +23,15 @@ SPACE = " \t\n\x0b\f\r"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: Good documents that all cutoffs of a language together may reject, and the chance that this is exceeded anywhere.
+#: Good documents that a language's cutoff may reject, and the chance that this is exceeded anywhere.
 MAX_FALSE_REJECTIONS = 0.04
 ERROR_LEVEL = 0.05
-#: Cutoffs tried for every measure.
-CUTOFFS = [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.8]
-#: Shares of a text: symbols and runs of capitals per word, repeated lines per line, repeated words per word.
-SHARES = {"symbols": ("n_symbols", "n_words"), "capitals": ("n_capitals", "n_words"), "lines": ("n_dup_lines", "n_lines"),
-          "repeats": ("n_repeat_words", "n_words")}
+#: Cutoffs tried for the score.
+CUTOFFS = [0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 5.0, 8.0]
+#: Shares of a text: symbols and runs of capitals per word, repeated lines per line, repeated words per word. Each has
+#: a usual limit, which is fixed: one taken from the labelled documents would void the proof.
+SHARES = {"symbols": ("n_symbols", "n_words", 0.1), "capitals": ("n_capitals", "n_words", 0.1),
+          "lines": ("n_dup_lines", "n_lines", 0.3), "repeats": ("n_repeat_words", "n_words", 0.2)}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -76,9 +79,9 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
 
-def share(m: Column, name: str) -> Column:
-    part, whole = SHARES[name]
-    return m[part] / F.greatest(m[whole], F.lit(1))
+def score(m: Column) -> Column:
+    """The worst share of a text in units of its usual limit."""
+    return F.greatest(*(m[part] / F.greatest(m[whole], F.lit(1)) / limit for part, whole, limit in SHARES.values()))
 
 
 def stratum(lang: Column) -> Column:
@@ -101,7 +104,7 @@ def _term(s: Column, i: Column, n: Column, rate: float) -> Column:
 
 def calibrate(measured: DataFrame, labels: DataFrame, max_false: float = MAX_FALSE_REJECTIONS,
               error: float = ERROR_LEVEL) -> DataFrame:
-    """Cutoffs per stratum: one column per measure, null where none is proven.
+    """stratum and cutoff: the score above which documents are rejected, for strata where one is proven.
 
     ``measured`` has doc_id, stratum and m (see ``measures``); ``labels`` has
     doc_id and quality (1 good, 0 bad; null is ignored). Documents that fail the
@@ -110,27 +113,23 @@ def calibrate(measured: DataFrame, labels: DataFrame, max_false: float = MAX_FAL
     """
     known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     m = F.col("m")
-    tried = F.explode(F.array(*(F.struct(F.lit(name).alias("measure"), F.lit(c).alias("cutoff"), (share(m, name) > c).alias("hit"))
-                                for name in SHARES for c in CUTOFFS)))
+    tried = F.explode(F.transform(F.array(*map(F.lit, CUTOFFS)), lambda c: F.struct(c.alias("cutoff"), (F.col("score") > c).alias("hit"))))
     good, hit = F.col("quality") == 1, F.col("t.hit")
-    tests = (measured.filter(~base_failed(m)).join(known, "doc_id").select("stratum", "quality", tried.alias("t"))
-             .groupBy("stratum", "t.measure", "t.cutoff")
+    tests = (measured.filter(~base_failed(m)).join(known, "doc_id").select("stratum", "quality", score(m).alias("score"))
+             .select("stratum", "quality", tried.alias("t")).groupBy("stratum", "t.cutoff")
              .agg(F.count_if(good).alias("good"), F.count_if(good & hit).alias("lost"), F.count_if(~good & hit).alias("caught")))
     tests = write_and_read(tests, "cutoff-tests")
     level = error / max(1, tests.count())
-    proven = tests.filter(chance_of_at_most(F.col("lost"), F.col("good"), max_false / len(SHARES)) <= level).filter("caught > 0")
-    best = F.max_by("cutoff", F.struct("caught", "cutoff"))
-    return proven.groupBy("stratum").pivot("measure", list(SHARES)).agg(best)
+    proven = tests.filter(chance_of_at_most(F.col("lost"), F.col("good"), max_false) <= level).filter("caught > 0")
+    return proven.groupBy("stratum").agg(F.max_by("cutoff", F.struct("caught", "cutoff")).alias("cutoff"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add base_failed and kept. The cutoffs have at most 677 rows, so every task gets them all."""
-    limits = F.broadcast(cutoffs.select("stratum", F.struct(*SHARES).alias("limits")))
     m = F.col("m")
-    beyond = [F.coalesce(share(m, name) > F.col("limits")[name], F.lit(False)) for name in SHARES]
-    failed = base_failed(m)
-    return (measured.join(limits, "stratum", "left")
-            .withColumns({"base_failed": failed, "kept": ~F.greatest(failed, *beyond)}).drop("limits"))
+    failed, beyond = base_failed(m), F.coalesce(score(m) > F.col("cutoff"), F.lit(False))
+    return (measured.join(F.broadcast(cutoffs), "stratum", "left")
+            .withColumns({"base_failed": failed, "kept": ~(failed | beyond)}).drop("cutoff"))
 
 
 def measure_documents(docs: DataFrame, keep: list[str]) -> DataFrame:

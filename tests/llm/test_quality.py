@@ -49,6 +49,13 @@ def test_cutoffs_are_proven_per_language(spark):
     assert ids == {i for i in range(3100) if i % 10 or i >= 3000}
 
 
+def test_a_few_hundred_labels_prove_a_cutoff(spark):
+    good, bad = prose(20), "*** ".join(prose(20).split(" "))
+    docs = spark.createDataFrame([(i, good if i % 10 else bad, "en" if i < 300 else "fr", None, None) for i in range(600)], SCHEMA)
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 > 0).cast("int").alias("quality"))
+    assert {r.doc_id for r in quality.good_documents(docs, labels).select("doc_id").collect()} == {i for i in range(600) if i % 10}
+
+
 def test_null_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, None, None, None, None), (1, prose(20), None, None, None)], SCHEMA)
     labels = spark.createDataFrame([(None, None), (1, None)], "doc_id long, quality int")
