@@ -25,8 +25,8 @@ from ..session import write_and_read
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 HASHES = 64
-#: Items of up to 16 shingles are one class, up to 32 the next, and so on.
-SMALLEST = 16
+#: Items of up to 4 shingles are one class, up to 8 the next, and so on. In larger blocks, an item of one shingle is easily missed.
+SMALLEST = 4
 WORD = re.compile(r"\w+")
 #: Bits of the masks that tell tasks which values can't occur among the items. Their size is fixed.
 MASK_BITS = 1 << 22

@@ -40,3 +40,9 @@ def test_leaks(spark):
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in wanted}
     assert find_items(docs, table.limit(0)).count() == 0 and find_items(docs.limit(0), table).count() == 0
+
+
+def test_items_of_five_words_are_found(spark):
+    texts = [" ".join(f"w{i}x{k}" if k != 20 else "one item of five words" for k in range(40)) for i in range(1000)]
+    items = spark.createDataFrame([(1, "One item of five words.")], "item_id long, text string")
+    assert find_items(documents(spark, texts), items).count() == 1000
