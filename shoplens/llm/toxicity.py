@@ -1,8 +1,8 @@
 """Toxic passages as maximal-scoring segments of token log-odds.
 
 A token is a word's stem (its first letters, so that inflected forms count
-together), hashed into a fixed number of buckets. Its score is the log-odds of
-the bucket in toxic against clean documents, with a Dirichlet prior
+together) or, in scripts without spaces, a character. It is hashed into a fixed
+number of buckets. Its score is the log-odds of the bucket in toxic against clean documents, with a Dirichlet prior
 that follows the bucket's share of the whole corpus, less a constant that makes
 ordinary text lose. Passages are all maximal-scoring segments, found in one
 linear scan. By extreme-value theory, the best chance segment of n tokens scores
@@ -30,7 +30,10 @@ PRIOR_TOKENS, PRIOR_EACH = 5000.0, 1.0
 DRIFT = 1.0
 #: The classifier learns from at most this many labelled documents, chosen by hash.
 TRAIN_ROWS = 200_000
-WORD = re.compile(r"\w+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese: scripts that put no spaces between words.
+UNSPACED = (r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+            r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+WORD = re.compile(rf"[^\W{UNSPACED}]+|\w")
 THRESHOLD = 0.3
 #: The evidence of a text in which no token speaks for toxicity.
 NO_EVIDENCE = -10.0

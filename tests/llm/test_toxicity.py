@@ -47,3 +47,10 @@ def test_held_out_accuracy(spark):
     assert found and all(any(word in passage for word in bad) for passage in found)
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.5}
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_scripts_without_spaces_are_read_to_the_end():
+    stems = toxicity.Stems()
+    clause, ending = "今日は良い天気", "ですね"
+    assert list(stems.of(clause + ending)) == [*stems.of(clause), *stems.of(ending)]
+    assert len(stems.of("naïve words42 x_y")) == 3
