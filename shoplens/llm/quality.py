@@ -106,16 +106,19 @@ def calibrate(measured: DataFrame, labels: DataFrame, max_false: float = MAX_FAL
               error: float = ERROR_LEVEL) -> DataFrame:
     """stratum and cutoff: the score above which documents are rejected, for strata where one is proven.
 
-    ``measured`` has doc_id, stratum and m (see ``measures``); ``labels`` has
-    doc_id and quality (1 good, 0 bad; null is ignored). Documents that fail the
-    fixed limits don't take part. Too few labels prove nothing, so a small
-    stratum rejects nothing here.
+    ``measured`` has doc_id, stratum, copy (a hash of the text) and m (see
+    ``measures``); ``labels`` has doc_id and quality (1 good, 0 bad; null is
+    ignored). Documents that fail the fixed limits don't take part. Copies of a text
+    are no further evidence, so they count once, as good if one of them is. Too few
+    labels prove nothing, so a small stratum rejects nothing here.
     """
     known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     m = F.col("m")
     tried = F.explode(F.transform(F.array(*map(F.lit, CUTOFFS)), lambda c: F.struct(c.alias("cutoff"), (F.col("score") > c).alias("hit"))))
     good, hit = F.col("quality") == 1, F.col("t.hit")
-    tests = (measured.filter(~base_failed(m)).join(known, "doc_id").select("stratum", "quality", score(m).alias("score"))
+    texts = (measured.filter(~base_failed(m)).join(known, "doc_id").groupBy("stratum", "copy")
+             .agg(F.max("quality").alias("quality"), F.max(score(m)).alias("score")))
+    tests = (texts
              .select("stratum", "quality", tried.alias("t")).groupBy("stratum", "t.cutoff")
              .agg(F.count_if(good).alias("good"), F.count_if(good & hit).alias("lost"), F.count_if(~good & hit).alias("caught")))
     tests = write_and_read(tests, "cutoff-tests")
@@ -132,23 +135,28 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
             .withColumns({"base_failed": failed, "kept": ~(failed | beyond)}).drop("cutoff"))
 
 
-def measure_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row with its stratum and measures, written once for calibration and judgement."""
-    rows = docs.select(*keep, stratum(F.col("lang")).alias("stratum"), measures(F.col("text")).alias("m"))
-    return write_and_read(rows, "quality-measures")
+def measured_rows(docs: DataFrame, *keep: str | Column) -> DataFrame:
+    """The columns ``keep`` of every row with its stratum and measures."""
+    return docs.select(*keep, stratum(F.col("lang")).alias("stratum"), measures(F.col("text")).alias("m"))
+
+
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, stratum, copy and m of every row, written once for calibration and judgement."""
+    return write_and_read(measured_rows(docs, "doc_id", F.xxhash64("text").alias("copy")), "quality-measures")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass all rules, with all their columns."""
-    row = F.struct(*docs.columns).alias("row")
-    rows = docs.select(row, "doc_id", stratum(F.col("lang")).alias("stratum"), measures(F.col("text")).alias("m"))
-    measured = write_and_read(rows, "quality-measures")
-    return judge(measured, calibrate(measured, labels)).filter("kept").select("row.*")
+    """The rows of ``docs`` that pass all rules, with all their columns. ``docs`` needs doc_id, text and lang.
+
+    Texts are measured once more rather than written or shuffled with their measures.
+    """
+    cutoffs = calibrate(measure_documents(docs), labels)
+    return judge(measured_rows(docs, F.struct(*docs.columns).alias("row")), cutoffs).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
-    measured = measure_documents(docs, ["doc_id"])
+    measured = measure_documents(docs)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judge(measured, calibrate(measured, labels)).select("doc_id", *(f"m.{name}" for name in counts), "base_failed", "kept")

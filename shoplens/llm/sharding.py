@@ -9,7 +9,7 @@ one row at most. Rounds work on one row per group and shard, not on documents.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from ..session import write_and_read
 
 SHARDS = 40
-#: More rounds move little: what could join its neighbours has done so.
-MAX_ROUNDS = 6
-#: Rows of a shard are numbered within so many chunks, by group and by document, which tasks share.
-GROUP_CHUNKS, ROW_CHUNKS = 256, 16
+#: Rows are numbered within chunks of about this many, or more if that makes more than MOST_CHUNKS.
+CHUNK_ROWS, MOST_CHUNKS = 100, 1_000_000
 
 
 def numbers(values: list[int]) -> Column:
@@ -28,16 +26,18 @@ def numbers(values: list[int]) -> Column:
     return F.array(*(F.lit(value).cast("long") for value in values))
 
 
-def propagate(parts: DataFrame, shards: int, quota: int, rounds: int = MAX_ROUNDS) -> DataFrame:
+def propagate(parts: DataFrame, shards: int, quota: int) -> DataFrame:
     """Move parts of groups together: ``parts`` has grp, home (first shard) and n rows; adds label, the shard in the end.
 
     In each round, a part moves to the shard with most rows of its group among
     those with room, if more are there than where it is. Parts of a group larger
     than a shard are dealt to as many of those shards as it needs. Of all that
-    want to go to a shard, the share that fits is let in, chosen by hash.
+    want to go to a shard, the share that fits is let in, chosen by hash. Rounds end
+    when no part wants to move, or no fewer rows than in the round before.
     """
     state = write_and_read(parts.withColumn("label", F.col("home")), "shard-labels")
-    for turn in range(rounds):
+    waiting = None
+    for turn in count():
         load = dict(state.groupBy("label").agg(F.sum("n")).collect())  # one number per shard
         room = numbers([max(0, quota - load.get(shard, 0)) for shard in range(shards)])
         held = state.groupBy("grp", "label").agg(F.sum("n").alias("held"))
@@ -52,8 +52,9 @@ def propagate(parts: DataFrame, shards: int, quota: int, rounds: int = MAX_ROUND
                 .withColumn("target", F.when(~F.array_contains("tops", rank) & (pick > rank), -pick["to"])))
         wish = write_and_read(wish.select("grp", "home", "n", "label", "target"), "shard-wishes")
         asked = dict(wish.filter("target IS NOT NULL").groupBy("target").agg(F.sum("n")).collect())
-        if not asked:
+        if not asked or waiting is not None and sum(asked.values()) >= waiting:
             break
+        waiting = sum(asked.values())
         fits = F.get(room, F.col("target")) / F.get(numbers([max(1, asked.get(shard, 1)) for shard in range(shards)]), F.col("target"))
         # Small groups move as a whole; one that asks for more than a shard's room is let in part by part.
         whole = F.pmod(F.xxhash64("grp", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
@@ -61,29 +62,32 @@ def propagate(parts: DataFrame, shards: int, quota: int, rounds: int = MAX_ROUND
         draw = F.when(F.col("n") * shards > quota, single).otherwise(whole)
         moved = F.when(F.col("target").isNotNull() & (draw < fits), F.col("target")).otherwise(F.col("label"))
         state = write_and_read(wish.select("grp", "home", "n", moved.alias("label")), "shard-labels")
-    return state.select("grp", "home", "label")
+    return state.select("grp", "home", "label", "n")
 
 
 def even_places(rows: DataFrame, shards: int) -> DataFrame:
-    """Give rows (grp, linked, label, doc_id ...) a shard and a slot, gapless from 0, with equal numbers of rows per shard.
+    """Give rows (grp, n, label, doc_id ...) a shard and a slot, gapless from 0, with equal numbers of rows per shard.
 
-    Rows keep the shard they are labelled with up to its quota. Linked rows come
-    first in it, so single ones make way.
+    Rows keep the shard they are labelled with up to its quota. Linked rows, whose
+    ``n`` tells how many of their group began in the same shard, come first in it, so
+    single ones make way. Groups stay in one chunk of their shard unless they are large.
     """
-    chunk = (F.when(F.col("linked"), F.pmod(F.xxhash64("grp"), F.lit(GROUP_CHUNKS))).otherwise(GROUP_CHUNKS) * ROW_CHUNKS
-             + F.pmod(F.xxhash64("doc_id"), F.lit(ROW_CHUNKS)))
-    rows = rows.withColumn("chunk", chunk)
+    total = rows.count()
+    size = max(CHUNK_ROWS, total // MOST_CHUNKS)
+    chunks = F.lit(1 + total // shards // size)
+    linked = F.struct(F.lit(0).alias("single"), F.pmod(F.xxhash64("grp"), chunks).alias("group"),
+                      F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / size)).alias("part"))
+    single = F.struct(F.lit(1).alias("single"), F.pmod(F.xxhash64("doc_id"), chunks).alias("group"), F.lit(0).cast("long").alias("part"))
+    rows = rows.withColumn("chunk", F.when(F.col("n").isNotNull(), linked).otherwise(single))
     sizes = rows.groupBy("label", "chunk").agg(F.count("*").alias("n"))
     before = Window.partitionBy("label").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     sizes = write_and_read(sizes.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))), "shard-chunks")
     load = dict(sizes.groupBy("label").agg(F.sum("n")).collect())
-    total = sum(load.values())
     quota = [total // shards + (shard < total % shards) for shard in range(shards)]
     excess = [max(0, load.get(shard, 0) - quota[shard]) for shard in range(shards)]
     gaps = [max(0, quota[shard] - load.get(shard, 0)) for shard in range(shards)]
     within = Window.partitionBy("label", "chunk").orderBy("grp", "doc_id")
-    # The table of chunks has at most shards x 4,112 rows.
-    placed = rows.withColumn("at", F.row_number().over(within)).join(F.broadcast(sizes.drop("n")), ["label", "chunk"])
+    placed = rows.withColumn("at", F.row_number().over(within)).join(sizes.drop("n"), ["label", "chunk"])
     place = F.col("first") + F.col("at") - 1
     label = F.col("label")
     over = place - F.get(numbers(quota), label)
@@ -110,7 +114,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     parts = rows.groupBy("grp", "home").agg(F.count("*").alias("n"))
     linked = parts.groupBy("grp").agg(F.sum("n").alias("all")).filter("all > 1").select("grp")
     labels = propagate(parts.join(linked, "grp"), shards, rows.count() // shards)
-    labelled = (rows.join(labels, ["grp", "home"], "left").withColumn("linked", F.col("label").isNotNull())
+    labelled = (rows.join(labels, ["grp", "home"], "left")
                 .withColumn("label", F.coalesce("label", "home")))
     return even_places(labelled, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 

@@ -25,7 +25,7 @@ def test_measures(spark):
     texts = odd_texts() + ["a b c d e f a b c d e f a", "a a a a a a a", "x\ny\nx\n\n\nx \n", "#a * <b>|", prose(30) + " " + prose(30),
                            "1 2 3 4 5 6 7 8 9 1 2 3 4 5 6 1 2 3 4 5"]
     docs = documents(spark, texts).withColumn("stratum", F.lit("clash")).withColumn("m", F.lit(1))
-    rows = quality.measure_documents(docs, ["doc_id"]).orderBy("doc_id").collect()
+    rows = quality.measure_documents(docs).orderBy("doc_id").collect()
     assert [tuple(r.m)[:5] for r in rows] == [plain_measures(text) for text in texts]
 
 
@@ -37,9 +37,13 @@ def test_binomial(spark):
         assert math.isclose(found, exact, rel_tol=1e-9, abs_tol=1e-200)
 
 
+def text_of(i: int) -> str:
+    """Every tenth text is bad."""
+    return prose(20, i) if i % 10 else "*** ".join(prose(20, i).split(" "))
+
+
 def test_cutoffs_are_proven_per_language(spark):
-    good, bad = prose(20), "*** ".join(prose(20).split(" "))
-    rows = [(i, bad if i % 10 == 0 else good, "en" if i < 3000 else "fr", None, None) for i in range(3100)]
+    rows = [(i, text_of(i), "en" if i < 3000 else "fr", None, None) for i in range(3100)]
     docs = spark.createDataFrame(rows, SCHEMA)
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).when(F.col("doc_id") % 10 != 5, 1).alias("quality"))
     kept = quality.good_documents(docs, labels)
@@ -50,12 +54,19 @@ def test_cutoffs_are_proven_per_language(spark):
 
 
 def test_a_few_hundred_labels_prove_a_cutoff(spark):
-    good, bad = prose(20), "*** ".join(prose(20).split(" "))
-    docs = spark.createDataFrame([(i, good if i % 10 else bad, "en" if i < 300 else "fr", None, None) for i in range(600)], SCHEMA)
+    docs = spark.createDataFrame([(i, text_of(i), "en" if i < 300 else "fr", None, None) for i in range(600)], SCHEMA)
     labels = docs.select("doc_id", (F.col("doc_id") % 10 > 0).cast("int").alias("quality"))
     assert {r.doc_id for r in quality.good_documents(docs, labels).select("doc_id").collect()} == {i for i in range(600) if i % 10}
 
 
+def test_copies_are_no_further_evidence(spark):
+    """Forty good documents prove nothing, however often they are repeated."""
+    rows = [(i, text_of(i % 44), "en", None, None) for i in range(440)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.select("doc_id", (F.col("doc_id") % 44 % 10 > 0).cast("int").alias("quality"))
+    assert quality.good_documents(docs, labels).count() == 440
+
+
 def test_null_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, None, None, None, None), (1, prose(20), None, None, None)], SCHEMA)
     labels = spark.createDataFrame([(None, None), (1, None)], "doc_id long, quality int")

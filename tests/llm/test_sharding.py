@@ -35,3 +35,14 @@ def test_few_rows(spark):
     assert shard_documents(documents(spark, []), 40).count() == 0
     rows = shard_documents(documents(spark, ["a", "a", None]), 40).collect()
     assert sorted(r.slot for r in rows) == [0, 0, 0] and len({r.shard for r in rows}) == 3
+
+
+def test_copies_meet_however_many_rounds_it_takes(spark):
+    """With enough room, hardly any group that fits a shard is left apart."""
+    pick = random.Random(4)
+    texts = [f"group {g}" for g in range(120) for _ in range(pick.choice([2, 5, 30, 60]))] + [f"single {i}" for i in range(4000)]
+    pick.shuffle(texts)
+    where = defaultdict(set)
+    for r in shard_documents(documents(spark, texts), 10).collect():
+        where[texts[r.doc_id]].add(r.shard)
+    assert sum(len(where[f"group {g}"]) > 1 for g in range(120)) <= 2
