@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 # timestamps are rendered as text and handed to Python.
 SESSION_ZONE = "UTC"
 
+_made: ContextVar[list[str] | None] = ContextVar("folders made", default=None)
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shoplens",
                   extra: dict | None = None) -> SparkSession:
@@ -61,7 +66,40 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     path = context._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
     files = path.getFileSystem(context._jsc.hadoopConfiguration())
     files.mkdirs(path)
-    return files.makeQualified(path).toString()
+    folder = files.makeQualified(path).toString()
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def folders_made() -> Iterator[list[str]]:
+    """Lists the shared folders that this thread makes inside the block, in order."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+
+
+def remove_made(spark: SparkSession, made: list[str]) -> None:
+    """Remove folders that ``folders_made`` listed, once nothing reads them any more."""
+    for folder in made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """Hand rows to Python in batches of about ``size`` while jobs run inside the block: long texts take much memory."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
