@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, packing, quality, secrets, simhash
-from shoplens.session import write_and_read
+from shoplens.session import arrow_batches_of, folders_made, remove_made, write_and_read
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``data_dir``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    """Apply all stages to the documents in ``data_dir``. Only the last one's rows stay in the shared folder."""
+    docs, last = spark.read.parquet(f"{data_dir}/documents.parquet"), []
+    with arrow_batches_of(spark, "8m"):
+        for name, stage in STAGES:
+            with folders_made() as made:
+                docs = write_and_read(stage(spark, docs, data_dir), name.replace(" ", "-"))
+            *done, result = made
+            remove_made(spark, last + done)
+            last = [result]
     return docs
