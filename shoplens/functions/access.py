@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MIN_FIELDS = 7
 # The two accepted layouts of the time field: day/month/year:hour:minute:second
 # with a four- or two-digit year.
-TIME_FIELD_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}|\d{2}):(\d{2}):(\d{2}):([0-5]\d)$"
+TIME_FIELD_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}|\d{2}):(\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def fields(line: Column) -> Column:
@@ -35,9 +35,9 @@ def parse_log_time(text: Column) -> Column:
     year = F.when(four, F.substring(text, 7, 4)).otherwise(F.concat(F.lit("20"), F.substring(text, 7, 2)))
     clock = F.when(four, F.substring(text, 12, 8)).otherwise(F.substring(text, 10, 8))
     stamp = F.try_make_timestamp(
-        year.cast("int"), F.substring(text, 4, 2).cast("int"), F.substring(text, 1, 2).cast("int"),
-        F.substring(clock, 1, 2).cast("int"), F.substring(clock, 4, 2).cast("int"),
-        F.substring(clock, 7, 2).cast("decimal(8,6)"), F.lit("UTC"))
+        year.try_cast("int"), F.substring(text, 4, 2).try_cast("int"), F.substring(text, 1, 2).try_cast("int"),
+        F.substring(clock, 1, 2).try_cast("int"), F.substring(clock, 4, 2).try_cast("int"),
+        F.substring(clock, 7, 2).try_cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(text.rlike(TIME_FIELD_PATTERN), stamp)
 
 

@@ -1,14 +1,22 @@
 """Streaming jobs: the shop's logs followed as they grow, and what follows from them.
 
-Each job first takes what is new in its logs into tables of its own (see
-:mod:`shoplens.streaming.follow`), then returns its result over all rows taken so
-far. Lateness is judged per row against the rows of smaller ``seq``, so a result
-depends neither on how the input is sliced into files and batches nor on
-restarts. Run a job again with the same ``root`` to go on where it stopped.
+Each job first takes what is new in its logs into tables of its own. What it
+returns depends on whether the input has ended:
+
+* It has (the default): the result over all rows taken so far, as it stands now.
+  Lateness is judged per row against the rows of smaller ``seq``, so it depends neither
+  on how the input is sliced into files and batches nor on restarts.
+* It goes on (``ended=False``, for jobs that have this parameter): only results that
+  are final by event time. Each run appends them to a table, and no later run repeats or
+  changes one (see :mod:`shoplens.streaming.closing`).
+
+Run a job again with the same ``root`` to go on where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +26,14 @@ from ..operators import detectors, ranking, reconcile, windows
 from ..operators import orders as order_ops
 from ..operators.quota import DAILY_LIMIT
 from ..session import ensure_utc, shared_dir
+from ..streaming.closing import Feed, close_results
 from ..streaming.follow import arrival_marks, cut_index, follow, read_slices
 from . import orders as order_plans
 
 LOGIN_DISORDER_S = 5
 ORDER_DISORDER_S = 0
 PAGE_DISORDER_S, PAGE_LATENESS_S = 60, 60
+TOLERANCE_S = 5
 CLICK_GROUP = ["user_id", "ad_id", "day"]
 
 
@@ -43,40 +53,77 @@ def _kept(spark: SparkSession, data_dir: str, log: str, delay: int, root: str) -
     return rows.filter(F.col("m").isNull() | (F.col("epoch_s") >= F.col("m") - F.lit(delay))).drop("m", "batch")
 
 
+def _judged(spark: SparkSession, data_dir: str, root: str, ended: bool, logs: list[str], delay: int,
+            judge: Callable[..., DataFrame], reach: int) -> DataFrame:
+    """What ``judge`` makes of the rows of ``logs`` that are not late.
+
+    ``closes`` says when a result would be final if no row came late; the delay is added here.
+    """
+    if ended:
+        return judge(*(_kept(spark, data_dir, log, delay, root) for log in logs), earlier=None)
+
+    def results(*rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        kept = (log.filter(F.col("m").isNull() | (F.col("epoch_s") >= F.col("m") - F.lit(delay))).drop("m") for log in rows)
+        # Another row of the same second may still come.
+        return judge(*kept, earlier=earlier).withColumn("closes", F.col("closes") + F.lit(delay + 1))
+
+    return close_results(spark, data_dir, f"{root}/final", [Feed(log) for log in logs], results, reach + delay + 1)
+
+
 def _on_time(rows: DataFrame, keys: list[str], time_col: str, size: int, slide: int, allowance: int = 0) -> DataFrame:
     """Counts per key in windows that were open when each row arrived."""
     return windows.sliding_counts(rows, keys, time_col, size, slide, cut_index(F.col("m"), allowance, slide))
 
 
-def _views(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    return _marked(spark, data_dir, "user_behavior", "epoch_s", root).filter(F.col("behavior") == "pv")
+def _windows(spark: SparkSession, data_dir: str, root: str, ended: bool, feed: Feed, count: Callable[[DataFrame], DataFrame],
+             size: int, allowance: int = 0) -> DataFrame:
+    """What ``count`` makes of a log's rows and their marks: rows per ``window_end``, each final ``allowance`` later."""
+    if ended:
+        return count(arrival_marks(feed.read(follow(spark, data_dir, feed.log, root)), feed.time_col))
+    results = lambda rows, earlier: count(rows).withColumn("closes", F.col("window_end") + allowance)
+    return close_results(spark, data_dir, f"{root}/final", [feed], results, size + allowance)
+
+
+VIEWS = Feed("user_behavior")
 
 
-def hot_items_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def _is_view() -> Column:
+    return F.col("behavior") == "pv"
+
+
+def hot_items_stream(spark: SparkSession, data_dir: str, root: str | None = None, ended: bool = True) -> DataFrame:
     """Top 5 viewed items per sliding hour over the behaviour stream, late views dropped."""
-    counts = _on_time(_views(spark, data_dir, _root(spark, "hot-items-stream", root)), ["item_id"], "epoch_s", HOUR, 300)
-    top = ranking.rank_within(counts, ["window_end"], "cnt", ["item_id"], 5)
+    def count(rows: DataFrame) -> DataFrame:
+        return ranking.rank_within(_on_time(rows.filter(_is_view()), ["item_id"], "epoch_s", HOUR, 300), ["window_end"], "cnt", ["item_id"], 5)
+
+    top = _windows(spark, data_dir, _root(spark, "hot-items-stream", root), ended, VIEWS, count, HOUR)
     return top.select(event_ts("window_end").alias("window_end"), "rank", "item_id", "cnt")
 
 
-def page_views_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def page_views_stream(spark: SparkSession, data_dir: str, root: str | None = None, ended: bool = True) -> DataFrame:
     """Views per hour over the behaviour stream."""
-    counts = _on_time(_views(spark, data_dir, _root(spark, "page-views-stream", root)), [], "epoch_s", HOUR, HOUR)
+    count = lambda rows: _on_time(rows.filter(_is_view()), [], "epoch_s", HOUR, HOUR)
+    counts = _windows(spark, data_dir, _root(spark, "page-views-stream", root), ended, VIEWS, count, HOUR)
     return counts.select(event_ts("window_end").alias("window_end"), F.col("cnt").alias("pv"))
 
 
-def unique_visitors_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, data_dir: str, root: str | None = None, ended: bool = True) -> DataFrame:
     """Distinct viewers per hour over the behaviour stream."""
-    users = _on_time(_views(spark, data_dir, _root(spark, "visitors-stream", root)), ["user_id"], "epoch_s", HOUR, HOUR)
-    counts = users.groupBy("window_end").agg(F.count("*").alias("uv"))  # a user has one row per hour
+    def count(rows: DataFrame) -> DataFrame:
+        users = _on_time(rows.filter(_is_view()), ["user_id"], "epoch_s", HOUR, HOUR)  # a user has one row per hour
+        return users.groupBy("window_end").agg(F.count("*").alias("uv"))
+
+    counts = _windows(spark, data_dir, _root(spark, "visitors-stream", root), ended, VIEWS, count, HOUR)
     return counts.select(event_ts("window_end").alias("window_end"), "uv")
 
 
-def channel_stats_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def channel_stats_stream(spark: SparkSession, data_dir: str, root: str | None = None, ended: bool = True) -> DataFrame:
     """App actions per behaviour and channel per sliding hour, over the app event stream."""
-    rows = _marked(spark, data_dir, "app_events", "epoch_ms", _root(spark, "channel-stats-stream", root))
-    rows = rows.filter(F.coalesce(F.col("behavior") != "UNINSTALL", F.lit(True)))
-    counts = _on_time(rows, ["behavior", "channel"], "epoch_ms", HOUR * 1000, 10_000)
+    def count(rows: DataFrame) -> DataFrame:
+        kept = rows.filter(F.coalesce(F.col("behavior") != "UNINSTALL", F.lit(True)))
+        return _on_time(kept, ["behavior", "channel"], "epoch_ms", HOUR * 1000, 10_000)
+
+    counts = _windows(spark, data_dir, _root(spark, "channel-stats-stream", root), ended, Feed("app_events", "epoch_ms", 1000), count, HOUR * 1000)
     return counts.select(event_ts(F.col("window_end") - F.lit(HOUR * 1000), 1000).alias("window_start"),
                          event_ts("window_end", 1000).alias("window_end"), "behavior", "channel", "cnt")
 
@@ -87,17 +134,19 @@ def _requests(rows: DataFrame) -> DataFrame:
 
 
 def _page_counts(rows: DataFrame) -> DataFrame:
-    return _on_time(arrival_marks(_requests(rows), "t"), ["url"], "t", 600, 5, PAGE_DISORDER_S + PAGE_LATENESS_S)
+    """Requests per URL and window, of parsed rows with their marks."""
+    return _on_time(rows, ["url"], "t", 600, 5, PAGE_DISORDER_S + PAGE_LATENESS_S)
 
 
-def hot_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def hot_pages(spark: SparkSession, data_dir: str, root: str | None = None, ended: bool = True) -> DataFrame:
     """Top 5 URLs per 10-minute window sliding by 5 s over the access stream.
 
     One minute of disorder plus one minute of allowed lateness: a line counts
     in a window that ended up to two minutes before the newest line seen.
     """
-    counts = _page_counts(follow(spark, data_dir, "access_log", _root(spark, "hot-pages", root)))
-    top = ranking.rank_within(counts, ["window_end"], "cnt", ["url"], 5)
+    count = lambda rows: ranking.rank_within(_page_counts(rows), ["window_end"], "cnt", ["url"], 5)
+    top = _windows(spark, data_dir, _root(spark, "hot-pages", root), ended, Feed("access_log", "t", read=_requests), count,
+                   600, PAGE_DISORDER_S + PAGE_LATENESS_S)
     return top.select(event_ts("window_end").alias("window_end"), "rank", "url", "cnt")
 
 
@@ -143,57 +192,94 @@ def login_fail_bursts_stream(spark: SparkSession, data_dir: str, root: str | Non
     return found.select("user_id", event_ts("first_time").alias("first_ts"), event_ts("last_time").alias("last_ts"), "fail_count")
 
 
-def login_fail_pairs_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def login_fail_pairs_stream(spark: SparkSession, data_dir: str, root: str | None = None, ended: bool = True) -> DataFrame:
     """Close failure pairs over the login stream with 5 s of allowed disorder."""
-    kept = _kept(spark, data_dir, "login_log", LOGIN_DISORDER_S, _root(spark, "login-pairs-stream", root))
-    found = detectors.failure_pairs(kept, "user_id", "epoch_s", "seq", _is_fail(), 2)
+    def judge(logins: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        pairs = detectors.failure_pairs(logins, "user_id", "epoch_s", "seq", _is_fail(), 2)
+        return pairs.withColumn("closes", F.col("second_time"))
+
+    found = _judged(spark, data_dir, _root(spark, "login-pairs-stream", root), ended, ["login_log"], LOGIN_DISORDER_S, judge, 2)
     return found.select("user_id", event_ts("first_time").alias("first_ts"), event_ts("second_time").alias("second_ts"),
                         "first_seq", "second_seq")
 
 
+def _once(found: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Leave out orders that have had their verdict."""
+    return found if earlier is None else found.join(earlier.select("order_id"), "order_id", "left_anti")
+
+
 def order_status_stream(spark: SparkSession, data_dir: str, delay: int = ORDER_DISORDER_S,
-                        root: str | None = None) -> DataFrame:
-    """Order verdicts over the order stream, one per order."""
-    found = order_ops.status(_kept(spark, data_dir, "order_log", delay, _root(spark, "order-status-stream", root)))
+                        root: str | None = None, ended: bool = True) -> DataFrame:
+    """Order verdicts over the order stream, one per order, each as early as it is certain.
+
+    While the input goes on, a pay without a create is reported without waiting
+    for one that comes too late; ``create_ts`` tells of it only if it was there by then.
+    """
+    def judge(orders: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        timeout = F.col("c") + F.lit(order_ops.TIMEOUT_S - 1)
+        return _once(order_ops.status(orders), earlier).withColumn("closes", F.coalesce("p", timeout))
+
+    found = _judged(spark, data_dir, _root(spark, "order-status-stream", root), ended, ["order_log"], delay, judge, order_ops.TIMEOUT_S)
     return found.select("order_id", "status", event_ts("c").alias("create_ts"), event_ts("p").alias("pay_ts"))
 
 
 def order_status_at_deadline_stream(spark: SparkSession, data_dir: str, delay: int = ORDER_DISORDER_S,
-                                    root: str | None = None) -> DataFrame:
+                                    root: str | None = None, ended: bool = True) -> DataFrame:
     """Order verdicts at each order's 15-minute deadline over the order stream."""
-    found = order_ops.status_at_deadline(_kept(spark, data_dir, "order_log", delay, _root(spark, "order-deadline-stream", root)))
-    return found.select("order_id", "status", event_ts("c").alias("create_ts"), event_ts("p").alias("pay_ts"))
+    def judge(orders: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        verdicts = order_ops.status_at_deadline(orders).withColumn("closes", F.col("c") + F.lit(order_ops.TIMEOUT_S))
+        # An order paid before its create has no verdict, but must be remembered as long as a create may come.
+        paid_first = order_ops.status(orders).filter(F.col("status") == order_ops.PAY_WITHOUT_CREATE)
+        unjudged = paid_first.select("order_id", F.lit(None).cast("string").alias("status"), "c", "p", F.col("p").alias("closes"))
+        return _once(verdicts.unionByName(unjudged), earlier)
+
+    found = _judged(spark, data_dir, _root(spark, "order-deadline-stream", root), ended, ["order_log"], delay, judge, order_ops.TIMEOUT_S)
+    return found.filter("status IS NOT NULL").select("order_id", "status", event_ts("c").alias("create_ts"), event_ts("p").alias("pay_ts"))
 
 
 def order_pay_pattern_stream(spark: SparkSession, data_dir: str, delay: int = ORDER_DISORDER_S,
-                             root: str | None = None) -> DataFrame:
+                             root: str | None = None, ended: bool = True) -> DataFrame:
     """Create-followed-by-pay within 15 minutes, or timed out, over the order stream."""
-    found = order_ops.pay_pattern(_kept(spark, data_dir, "order_log", delay, _root(spark, "order-pattern-stream", root)))
+    def judge(orders: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return order_ops.pay_pattern(orders).withColumn("closes", F.col("c") + F.lit(order_ops.TIMEOUT_S))
+
+    found = _judged(spark, data_dir, _root(spark, "order-pattern-stream", root), ended, ["order_log"], delay, judge, order_ops.TIMEOUT_S)
     return found.select("order_id", event_ts("c").alias("create_ts"), "create_seq", "status", event_ts("p").alias("pay_ts"))
 
 
-def _payments_and_receipts(spark: SparkSession, data_dir: str, delay: int, root: str) -> tuple[DataFrame, DataFrame]:
-    orders = _kept(spark, data_dir, "order_log", delay, root)
-    return orders.filter("event_type = 'pay' AND tx_id <> ''"), _kept(spark, data_dir, "receipt_log", delay, root)
+def _payments(orders: DataFrame) -> DataFrame:
+    return orders.filter("event_type = 'pay' AND tx_id <> ''")
 
 
 def payment_interval_join_stream(spark: SparkSession, data_dir: str, delay: int = 0,
-                                 root: str | None = None) -> DataFrame:
+                                 root: str | None = None, ended: bool = True) -> DataFrame:
     """Payment-receipt pairs within 5 s over both logs read as streams."""
-    pays, recs = _payments_and_receipts(spark, data_dir, delay, _root(spark, "payment-join-stream", root))
-    pays = pays.select("tx_id", "order_id", F.col("epoch_s").alias("pay_t"), F.col("seq").alias("pay_seq"))
-    recs = recs.select("tx_id", F.col("epoch_s").alias("receipt_t"), F.col("seq").alias("receipt_seq"), "pay_channel")
-    pairs = reconcile.interval_join(pays, recs, "tx_id", "pay_t", "receipt_t", -5, 5)
+    def judge(orders: DataFrame, receipts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        pays = _payments(orders).select("tx_id", "order_id", F.col("epoch_s").alias("pay_t"), F.col("seq").alias("pay_seq"))
+        recs = receipts.select("tx_id", F.col("epoch_s").alias("receipt_t"), F.col("seq").alias("receipt_seq"), "pay_channel")
+        pairs = reconcile.interval_join(pays, recs, "tx_id", "pay_t", "receipt_t", -TOLERANCE_S, TOLERANCE_S)
+        return pairs.withColumn("closes", F.greatest("pay_t", "receipt_t"))
+
+    pairs = _judged(spark, data_dir, _root(spark, "payment-join-stream", root), ended, ["order_log", "receipt_log"], delay, judge, TOLERANCE_S)
     return pairs.select("tx_id", "order_id", event_ts("pay_t").alias("pay_ts"), "pay_seq",
                         event_ts("receipt_t").alias("receipt_ts"), "receipt_seq", "pay_channel")
 
 
 def payment_reconcile_stream(spark: SparkSession, data_dir: str, delay: int = 0,
-                             root: str | None = None) -> DataFrame:
+                             root: str | None = None, ended: bool = True) -> DataFrame:
     """One-to-one reconciliation over both streams; lone payments and receipts have rows of their own."""
-    pays, recs = _payments_and_receipts(spark, data_dir, delay, _root(spark, "payment-reconcile-stream", root))
-    return reconcile.reconcile(pays, recs).select(
-        "tx_id", "status", "order_id", event_ts("pay_t").alias("pay_ts"), event_ts("receipt_t").alias("receipt_ts"), "pay_channel")
+    def judge(orders: DataFrame, receipts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        pays = _payments(orders)
+        if earlier is not None:  # of a transaction, only the first payment and the first receipt count
+            pays = pays.join(earlier.filter("pay_t IS NOT NULL").select("tx_id"), "tx_id", "left_anti")
+            receipts = receipts.join(earlier.filter("receipt_t IS NOT NULL").select("tx_id"), "tx_id", "left_anti")
+        alone = F.coalesce("pay_t", "receipt_t") + F.lit(TOLERANCE_S)
+        return reconcile.reconcile(pays, receipts).withColumn(
+            "closes", F.when(F.col("status") == reconcile.MATCHED, F.greatest("pay_t", "receipt_t")).otherwise(alone))
+
+    found = _judged(spark, data_dir, _root(spark, "payment-reconcile-stream", root), ended, ["order_log", "receipt_log"], delay, judge,
+                    2 * TOLERANCE_S)
+    return found.select("tx_id", "status", "order_id", event_ts("pay_t").alias("pay_ts"), event_ts("receipt_t").alias("receipt_ts"), "pay_channel")
 
 
 def _view_counts(rows: DataFrame) -> DataFrame:
@@ -248,7 +334,7 @@ def hot_pages_revisions(spark: SparkSession, data_dir: str, files_per_trigger: i
 
         def closed(rows: DataFrame) -> DataFrame:
             newest = _requests(rows).agg(F.max("t")).first()[0] or 0  # one number
-            top = ranking.rank_within(_page_counts(rows), ["window_end"], "cnt", ["url"], 5)
+            top = ranking.rank_within(_page_counts(arrival_marks(_requests(rows), "t")), ["window_end"], "cnt", ["url"], 5)
             return top.filter(F.col("window_end") <= newest - PAGE_DISORDER_S).select("window_end", "rank", "url", "cnt")
 
         now, before = closed(rows), closed(rows.filter(F.col("batch") < batch))

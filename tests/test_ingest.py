@@ -20,6 +20,8 @@ def test_access_lines(spark):
         ("", 6),
         ("192.0.2.1 - - 06/05/2024:00:0", 7),
         ("192.0.2.1 u7 - 06/05/2024:23:59:59 +0000 POST /b?q=%C3%A9", 8),
+        ("192.0.2.1 - - 06/05/2024:00:00:05\n +0000 GET /a", 9),
+        ("192.0.2.1 - - 06/05/24:00:00:05\n +0000 GET /a", 10),
     ]
     df = spark.createDataFrame(lines, "line string, seq long")
     out = ingest.access_lines(df, on_error=ingest.QUARANTINE)
@@ -29,7 +31,7 @@ def test_access_lines(spark):
         2: ("192.0.2.1", "-", "2024-05-06T00:00:05", "GET", "/a"),
         8: ("192.0.2.1", "u7", "2024-05-06T23:59:59", "POST", "/b?q=%C3%A9"),
     }
-    assert sorted(r.seq for r in out.rejected.collect()) == [3, 4, 5, 6, 7]
+    assert sorted(r.seq for r in out.rejected.collect()) == [3, 4, 5, 6, 7, 9, 10]
     with pytest.raises(Exception):
         ingest.access_lines(df).valid.collect()
 
