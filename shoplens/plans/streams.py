@@ -26,6 +26,7 @@ from ..operators import detectors, ranking, reconcile, windows
 from ..operators import orders as order_ops
 from ..operators.quota import DAILY_LIMIT
 from ..session import ensure_utc, shared_dir
+from ..sources.tables import path_exists
 from ..streaming.closing import Feed, close_results
 from ..streaming.follow import arrival_marks, cut_index, follow, read_slices
 from . import orders as order_plans
@@ -160,16 +161,37 @@ def _numbered_clicks(clicks: DataFrame) -> DataFrame:
     return numbered.filter(F.col("ordinal") <= DAILY_LIMIT + 1).withColumn("ordinal", F.col("ordinal").cast("long"))
 
 
+def _arriving_clicks(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The clicks numbered as they came, each slice once.
+
+    A slice's numbers go on from those of the same days before it. So counters of a
+    day are read as long as clicks of that day arrive, and never afterwards.
+    """
+    slices, numbered = f"{root}/ad_click_log", f"{root}/ad_click_log-derived"
+
+    def number(batch: int) -> DataFrame:
+        clicks = _numbered_clicks(read_slices(spark, slices).filter(F.col("batch") == batch)).drop("batch")
+        if not path_exists(spark, f"{numbered}/batch=0"):
+            return clicks
+        days = [day for (day,) in clicks.select("day").distinct().collect()]
+        before = read_slices(spark, numbered).filter((F.col("batch") < batch) & F.col("day").isin(days))
+        counters = before.groupBy(*CLICK_GROUP).agg(F.max("ordinal").alias("so_far"))
+        return (clicks.join(counters, CLICK_GROUP, "left").withColumn("ordinal", F.col("ordinal") + F.coalesce("so_far", F.lit(0)))
+                .filter(F.col("ordinal") <= DAILY_LIMIT + 1).drop("so_far"))
+
+    return follow(spark, data_dir, "ad_click_log", root, then=number)
+
+
 def click_quota_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Clicks among the first 100 of their user, ad and UTC day to arrive."""
-    clicks = _numbered_clicks(follow(spark, data_dir, "ad_click_log", _root(spark, "click-quota-stream", root)))
+    """Clicks among the first 100 of their user, ad and UTC day to arrive. A click passes at once, so every run adds to the rows."""
+    clicks = _arriving_clicks(spark, data_dir, _root(spark, "click-quota-stream", root))
     return clicks.filter(F.col("ordinal") <= DAILY_LIMIT).select(
         "user_id", "ad_id", "province", "city", "seq", event_ts("epoch_s").alias("ts"), "day", "ordinal")
 
 
 def click_blacklist_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One warning per user, ad and UTC day at the 101st arriving click."""
-    clicks = _numbered_clicks(follow(spark, data_dir, "ad_click_log", _root(spark, "click-blacklist-stream", root)))
+    clicks = _arriving_clicks(spark, data_dir, _root(spark, "click-blacklist-stream", root))
     return clicks.filter(F.col("ordinal") == DAILY_LIMIT + 1).select(
         "user_id", "ad_id", "day", event_ts("epoch_s").alias("ts"), "seq")
 

@@ -81,3 +81,24 @@ def test_only_open_hours_are_read(spark, ordered, tmp_path):
 def test_no_input_has_no_results(spark, tmp_path):
     os.makedirs(tmp_path / "login_log.parquet")
     assert streams.login_fail_pairs_stream(spark, str(tmp_path), root=str(tmp_path / "root"), ended=False).count() == 0
+
+
+def test_quota_counters_go_on_over_slices_and_days(spark, tmp_path):
+    """A user clicks one ad 70 times a file, over three days; each day's quota is counted over all its files."""
+    day0, rows = 1_715_000_000 // 86400 * 86400, []
+    columns = LOGS["ad_click_log"].fieldNames()
+    for part in range(6):  # two files a day, and some late clicks of the first day in the last file
+        times = [day0 + part // 2 * 86400 + i for i in range(70)] + [day0 + i for i in range(5)] * (part == 5)
+        rows.append([(1, 2, "p", None, t, 1000 * part + i) for i, t in enumerate(times)])
+    os.makedirs(tmp_path / "ad_click_log.parquet")
+    passed, warned = Counter(), Counter()
+    for part, new in enumerate(rows):
+        table = pa.Table.from_pylist([dict(zip(columns, row)) for row in new], pa.schema(
+            [(name, pa.string() if name in ("province", "city") else pa.int64()) for name in columns]))
+        pq.write_table(table, tmp_path / "ad_click_log.parquet" / f"{part}.parquet")
+        now = spark_rows(streams.click_quota_stream(spark, str(tmp_path), root=str(tmp_path / "passed")))
+        assert passed <= now
+        passed, warned = now, spark_rows(streams.click_blacklist_stream(spark, str(tmp_path), root=str(tmp_path / "warned")))
+    assert Counter(row[6].isoformat() for row in passed) == {f"{day:%Y-%m-%d}": 100 for day in {row[6] for row in passed}} and len(passed) == 300
+    assert sorted(row[7] for row in passed) == sorted([*range(1, 101)] * 3)
+    assert sorted(row[4] for row in warned) == [1030, 3030, 5030]
