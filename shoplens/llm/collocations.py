@@ -16,11 +16,12 @@ limited size, which may let other phrases pass but lose none.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +29,12 @@ from ..session import write_and_read
 
 LONGEST, LEAST, TOP = 5, 100, 2000
 #: First words of up to this many times the lowest open count are grown at once.
-STEP = 32
-ENDS = ".,;:!?\n-\r"
-TOKEN = re.compile(f"[{ENDS}]|[^ \t{ENDS}]+")
-MARKS = frozenset(".,;:!?\n\v\f\r")
-LOWER = {n: n + 32 for n in range(ord("A"), ord("Z") + 1)}
-#: Long texts are read, and stored, in parts that end at a punctuation mark or line break.
-TEXT_CHARS, ROW_WORDS, SCAN_WORDS = 1 << 20, 2048, 1 << 20
-KNOWN_WORDS = 300_000
+STEP = 1000
+#: What ends a phrase; words stand between spaces and tabs.
+MARKS = r"[.,;:!?\n\v\f\r]+"
+#: Texts are read in parts of this size and stored in rows of about so many words, which end where phrases do.
+TEXT_BYTES, ROW_WORDS, SCAN_WORDS = 8 << 20, 2048, 1 << 20
+KNOWN_WORDS = 500_000
 MOST_MASK_BITS = 1 << 28
 SCHEMA = pa.schema([("words", pa.binary()), ("lang", pa.string()), ("word", pa.string()), ("id", pa.binary()), ("f", pa.int64())])
 
@@ -43,49 +42,44 @@ Mask = np.ndarray
 States = list[np.ndarray]
 
 
-class Lexicon(dict):
-    """Token -> place in the lists of a language's words met by one task. Marks and line breaks have the number 0."""
+class Lexicon:
+    """The words of a language that a task has met, with their numbers and counts."""
 
     def __init__(self, lang: str):
-        super().__init__()
-        self.lang, self.names, self.ids, self.counts = lang, [], [], np.zeros(0, "i8")
+        self.lang, self.ids, self.counts = lang, {"\n": 0, "": 0}, Counter()
 
-    def __missing__(self, token: str) -> int:
+    def id_of(self, word: str) -> int:
         import xxhash
 
-        name = None if token in MARKS else token.translate(LOWER)
-        self.names.append(name)
-        self.ids.append(0 if name is None else xxhash.xxh64_intdigest(f"{self.lang}\0{name}".encode()) or 1)
-        self[token] = place = len(self)
-        return place
-
-    def places(self, text: str) -> np.ndarray:
-        tokens = TOKEN.findall(text)
-        tokens.append("\n")
-        return np.fromiter(map(self.__getitem__, tokens), "i8", len(tokens))
-
-    def numbers(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """The word numbers of texts given as places, which are counted."""
-        counts = np.bincount(np.concatenate(texts), minlength=len(self.ids))
-        counts[:len(self.counts)] += self.counts
-        self.counts, ids = counts, np.array(self.ids, "u8")
-        return [ids[text] for text in texts]
+        number = self.ids.get(word)
+        if number is None:
+            number = self.ids[word] = xxhash.xxh64_intdigest(f"{self.lang}\0{word}".encode()) or 1
+        return number
+
+    def numbers(self, texts: pa.Array) -> np.ndarray:
+        """All words of the texts in order; zeros stand for marks and line breaks, and for the end of a text."""
+        spaced = pc.replace_substring(pc.ascii_lower(texts), "\t", " ")
+        spaced = pc.binary_join_element_wise(pc.replace_substring_regex(spaced, MARKS, " \n "), " \n", "")
+        found = pc.split_pattern(spaced, " ").flatten().dictionary_encode()
+        places, words = found.indices.to_numpy(), found.dictionary.to_pylist()
+        for word, count in zip(words, np.bincount(places, minlength=len(words)).tolist()):
+            self.counts[word] += count
+        ids, blank = np.fromiter(map(self.id_of, words), "u8", len(words)), np.array([word == "" for word in words])
+        return ids[places[~blank[places]]]
 
     def batch(self) -> pa.RecordBatch:
-        kept = [i for i, name in enumerate(self.names) if name is not None]
-        ids = pa.array([self.ids[i].to_bytes(8, "little") for i in kept], pa.binary())
-        columns = [pa.nulls(len(kept), pa.binary()), pa.array([self.lang] * len(kept), pa.string()),
-                   pa.array([self.names[i] for i in kept], pa.string()), ids, pa.array(self.counts[kept], pa.int64())]
+        words = [word for word in self.counts if self.ids[word]]
+        columns = [pa.nulls(len(words), pa.binary()), pa.array([self.lang] * len(words), pa.string()), pa.array(words, pa.string()),
+                   pa.array([self.ids[word].to_bytes(8, "little") for word in words], pa.binary()),
+                   pa.array([self.counts[word] for word in words], pa.int64())]
         return pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
 
 
-def parts_of(text: str) -> Iterator[str]:
-    """Cut a very long text after punctuation or line breaks, which no phrase crosses."""
-    end, start = re.compile(f"[{ENDS}]"), 0
-    while len(text) - start > TEXT_CHARS and (mark := end.search(text, start + TEXT_CHARS)):
-        yield text[start:mark.end()]
-        start = mark.end()
-    yield text[start:]
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch of lang and text into parts of about TEXT_BYTES."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype="i8") // TEXT_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(batch)]
+    return (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
 
 
 def encode(docs: DataFrame) -> DataFrame:
@@ -97,16 +91,13 @@ def encode(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, Lexicon] = {}
-        for batch in batches:
-            texts: dict[str, list[np.ndarray]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang not in known:
-                    known[lang] = Lexicon(lang)
-                texts.setdefault(lang, []).extend(map(known[lang].places, parts_of(text.as_py())))
-            rows = [row for lang, places in texts.items() for numbers in known[lang].numbers(places) for row in stretches(numbers)]
-            columns = [pa.array(rows, pa.binary()), *(pa.nulls(len(rows), field.type) for field in list(SCHEMA)[1:])]
-            yield pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
-            if sum(map(len, known.values())) > KNOWN_WORDS:
+        for batch in (part for batch in batches for part in slices(batch)):
+            for lang in batch.column(0).unique().to_pylist():
+                lexicon = known.setdefault(lang, Lexicon(lang))
+                rows = stretches(lexicon.numbers(batch.column(1).filter(pc.equal(batch.column(0), lang))))
+                columns = [pa.array(rows, pa.binary()), *(pa.nulls(len(rows), field.type) for field in list(SCHEMA)[1:])]
+                yield pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
+            if sum(len(lexicon.ids) for lexicon in known.values()) > KNOWN_WORDS:
                 yield from (lexicon.batch() for lexicon in known.values())
                 known = {}
         yield from (lexicon.batch() for lexicon in known.values())

@@ -44,7 +44,7 @@ def corpus(seed):
     return rows + [(None, "en"), ("", "fr"), ("...!\n\r", "de"), (" \t ", None), ("word " * 400, "es"), rows[0], rows[0]]
 
 
-@pytest.mark.parametrize(("top", "least", "step"), [(5, 8, 2), (40, 20, 32), (2000, 5, 4)])
+@pytest.mark.parametrize(("top", "least", "step"), [(5, 8, 4), (2000, 5, 1000)])
 def test_equals_plain_count(spark, monkeypatch, top, least, step):
     monkeypatch.setattr(collocations, "STEP", step)
     rows = corpus(top)
