@@ -25,9 +25,10 @@ from ..session import write_and_read
 
 STEM = 5
 BUCKETS = 1 << 18
-#: The prior, in tokens: as a whole, dealt out by the corpus's shares, and for every bucket.
+#: The prior, in tokens: as a whole, dealt out by the corpus's shares, and for every bucket. These values and the
+#: constant that ordinary text loses by had the least log loss in cross-validation over labelled documents.
 PRIOR_TOKENS, PRIOR_EACH = 5000.0, 1.0
-DRIFT = 1.0
+DRIFT = 2.0
 #: The classifier learns from at most this many labelled documents, chosen by hash.
 TRAIN_ROWS = 200_000
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese: scripts that put no spaces between words.
@@ -144,6 +145,16 @@ def token_scores(counts: np.ndarray) -> tuple[np.ndarray, float]:
     return scores.astype("f4"), decay_rate(scores, share)
 
 
+def weigh(ids: np.ndarray, scores: np.ndarray, rate: float) -> tuple[float, list[tuple[int, int, float]]]:
+    """A text's evidence, and its passages that chance doesn't explain."""
+    chance = np.log(max(1, len(ids)))
+    found = [(a, b, rate * s - chance) for a, b, s in segments(scores[ids])]
+    best = max((x[2] for x in found), default=NO_EVIDENCE)
+    found = [x for x in found if x[2] > 0]
+    # The best passage counts even if chance could explain it, the others as far as it can't.
+    return float(sum(x[2] for x in found) if found else max(NO_EVIDENCE, best)), found
+
+
 def find_passages(docs: DataFrame, scores: np.ndarray, rate: float) -> DataFrame:
     """doc_id, evidence and passages (start, end, score; in characters) of every row."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,13 +163,8 @@ def find_passages(docs: DataFrame, scores: np.ndarray, rate: float) -> DataFrame
             evidence, passages = [], []
             for text in batch.column(1):
                 text = text.as_py()
-                ids = stems.of(text)
-                chance = np.log(max(1, len(ids)))
-                own = [(a, b, rate * s - chance) for a, b, s in segments(scores[ids])]
-                best = max((x[2] for x in own), default=NO_EVIDENCE)
-                own = [x for x in own if x[2] > 0]
-                # The best passage counts even if chance could explain it, the others as far as it can't.
-                evidence.append(float(sum(x[2] for x in own) if own else max(NO_EVIDENCE, best)))
+                found, own = weigh(stems.of(text), scores, rate)
+                evidence.append(found)
                 # Lower-casing may change a text's length, so places are those of the words in the text itself.
                 places = [m.span() for m in WORD.finditer(text)] if own else []
                 passages.append([{"start": places[a][0], "end": places[b - 1][1], "score": s} for a, b, s in own if b <= len(places)])
