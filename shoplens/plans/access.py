@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import HOUR, MINUTE, SECOND, bucket_end, event_ts
-from ..operators import ranking, windows
+from ..operators import ranking, sequences, windows
 from ..session import ensure_utc
 from ..sources import ingest
 from ..sources.tables import read_log
+from .loading import loaded
 
 SIZE_S = 10 * MINUTE
 SLIDE_S = 5 * SECOND
 TOP_N = 5
+VISIT_GAP_S = 30 * MINUTE
 
 
 def access_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +57,21 @@ def unique_visitors_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed access events; invalid lines go to quarantine with seq, line and reason."""
-    return access_events(spark, data_dir)
+    return loaded(spark, data_dir, "access_log")
 
 
-def access_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
-    return ingest.access_lines(read_log(spark, data_dir, "access_log"), on_error=ingest.QUARANTINE).rejected
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors go from each page to each next one; ``next_page`` is null where a visit ends.
+
+    A visitor is an address, a page its URL without the query. More than 30
+    minutes without a request end a visit. Rows equal in ``seq`` are one request.
+    """
+    page = F.substring_index("url", "?", 1).alias("page")
+    requests = access_events(spark, data_dir).select("ip", F.unix_seconds("ts").alias("t"), "seq", page).distinct()
+    moves = sequences.next_row(requests, ["ip"], ["t", "seq"], ["t", "page"])
+    in_visit = F.col("next.t") - F.col("t") <= VISIT_GAP_S
+    return (moves.select("page", F.when(in_visit, F.col("next.page")).alias("next_page"))
+            .groupBy("page", "next_page").agg(F.count("*").alias("moves")))
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs return.
@@ -101,3 +112,10 @@ SELECT make_timestamp((floor(epoch(ts) / 3600)::BIGINT + 1) * 3600 * 1000000) AS
        count(*) AS hits, count(DISTINCT ip) AS unique_ips
 FROM e WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+# Moves from page to page within visits, by address.
+MOVES_BETWEEN_PAGES_SQL = _PARSED_LINES + """
+, r AS (SELECT DISTINCT ip, epoch(ts)::BIGINT AS t, seq, string_split(url, '?')[1] AS page FROM e WHERE ts IS NOT NULL),
+n AS (SELECT page, t, lead(t) OVER w AS nt, lead(page) OVER w AS np FROM r WINDOW w AS (PARTITION BY ip ORDER BY t, seq))
+SELECT page, CASE WHEN nt - t <= 1800 THEN np END AS next_page, count(*) AS moves FROM n GROUP BY 1, 2
+"""

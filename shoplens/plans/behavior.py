@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.time import HOUR, MINUTE, bucket_end, event_ts, floor_div
 from ..operators import ranking, sketches, windows
 from ..session import ensure_utc
-from ..sources import ingest
 from ..sources.tables import read_log
+from .loading import loaded
 
 HOT_SIZE = HOUR
 HOT_SLIDE = 5 * MINUTE
@@ -175,11 +175,7 @@ def hourly_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid behaviour rows with ``ts``; rows missing a numeric field are quarantined."""
-    return ingest.behavior(behavior_log(spark, data_dir), on_error=ingest.QUARANTINE).valid
-
-
-def behavior_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.behavior(behavior_log(spark, data_dir), on_error=ingest.QUARANTINE).rejected
+    return loaded(spark, data_dir, "user_behavior")
 
 
 def publish_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import MINUTE, event_ts, floor_div
+from ..functions.time import DAY, MINUTE, event_ts, floor_div
 from ..operators import sequences
 from .behavior import behavior_log
 from .marketing import ad_clicks
@@ -35,6 +35,21 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("views").alias("views"), F.sum("purchases").alias("purchases")).drop("visit")
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who first came on a day, how many came back, and bought, on each later day.
+
+    Users are reduced to one row a day first, so what is put in order per user depends on the days covered.
+    """
+    days = behavior_log(spark, data_dir).groupBy("user_id", floor_div("epoch_s", DAY).alias("day")).agg(
+        F.coalesce(F.bool_or(F.col("behavior") == "buy"), F.lit(False)).alias("buys"))
+    since = days.withColumn("first", F.min("day").over(Window.partitionBy("user_id")))
+    counts = since.groupBy("first", (F.col("day") - F.col("first")).cast("int").alias("days_later")).agg(
+        F.count("*").alias("active"), F.count_if("buys").alias("buyers"))
+    users = F.max(F.when(F.col("days_later") == 0, F.col("active"))).over(Window.partitionBy("first"))  # one row a day
+    return counts.select(F.date_from_unix_date(F.col("first").cast("int")).alias("first_day"), "days_later",
+                         users.alias("users"), "active", "buyers")
+
+
 def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: its viewers, and how many of them put it in the cart, marked or bought it after their first view."""
     when = lambda behavior: F.when(F.col("behavior") == behavior, F.col("epoch_s"))
@@ -96,3 +111,14 @@ SELECT b.seq, b.user_id, b.item_id, make_timestamp(b.epoch_s * 1000000) AS ts, c
 FROM b LEFT JOIN ad_click_log c ON c.user_id = b.user_id AND c.epoch_s <= b.epoch_s
 QUALIFY row_number() OVER (PARTITION BY b.seq ORDER BY c.epoch_s DESC, c.seq DESC) = 1
 """
+
+# Users by the day they first came, and how many of them came and bought so many days later.
+RETURNING_USERS_SQL = """
+WITH d AS (SELECT user_id, floor(epoch_s / 86400)::INTEGER AS day, coalesce(bool_or(behavior = 'buy'), false) AS buys
+           FROM user_behavior GROUP BY ALL),
+f AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first FROM d),
+u AS (SELECT first, count(DISTINCT user_id) AS users FROM f GROUP BY first)
+SELECT DATE '1970-01-01' + first AS first_day, day - first AS days_later, users, count(*) AS active,
+       count(*) FILTER (WHERE buys) AS buyers
+FROM f JOIN u USING (first) GROUP BY first, day, users
+"""

@@ -44,14 +44,23 @@ def _store(rows: DataFrame, split: ingest.Ingested, log: str, out_dir: str) -> i
     return stored
 
 
+def load_log(spark: SparkSession, data_dir: str, log: str, out_dir: str) -> ingest.Ingested:
+    """Load one log into ``out_dir``: its valid rows, and the rejected ones in a table of their own."""
+    ensure_utc(spark)
+    rows = read_log(spark, data_dir, log)
+    return _store(rows, RULES[log](rows, on_error=ingest.QUARANTINE), log, out_dir)
+
+
+def loaded(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
+    """The valid rows of one log, loaded into a fresh shared folder."""
+    return load_log(spark, data_dir, log, shared_dir(spark, "load")).valid
+
+
 def load_logs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Load all seven logs into ``out_dir``; return ``log, seq, reason`` of every rejected row."""
-    ensure_utc(spark)
     rejected = []
-    for log, rule in RULES.items():
-        rows = read_log(spark, data_dir, log)
-        stored = _store(rows, rule(rows, on_error=ingest.QUARANTINE), log, out_dir)
-        rejected.append(stored.rejected.select(F.lit(log).alias("log"), "seq", "reason"))
+    for log in RULES:
+        rejected.append(load_log(spark, data_dir, log, out_dir).rejected.select(F.lit(log).alias("log"), "seq", "reason"))
     return reduce(DataFrame.unionByName, rejected)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions.time import HOUR, bucket_end, event_ts
 from ..operators import detectors, sequences
-from ..session import ensure_utc
-from ..sources import ingest
+from ..session import ensure_utc, write_and_read
 from ..sources.tables import read_log
+from .loading import loaded
 
 SPAN_S = 2
 MIN_FAILURES = 2
@@ -65,14 +65,16 @@ def login_break_ins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful logins right after two or more rapid failures: passwords that were probably guessed.
 
     Rows equal in ``seq`` are one event. Each failure of the run is at most 2 s before the next event.
+    The alerts are written to a table in the shared folder and read from it.
     """
     events = login_log(spark, data_dir).select("user_id", "epoch_s", "seq", "ip", "event_type").distinct()
     follows = lambda before, event: (before["event_type"] == "fail") & (event["epoch_s"] - before["epoch_s"] <= SPAN_S)
     found = sequences.runs(events, ["user_id"], ["epoch_s", "seq"], ["event_type"], follows)
-    return (found.withColumn("fail_count", F.col("run.position") - 1)
-            .filter((F.col("event_type") == "success") & (F.col("fail_count") >= MIN_FAILURES))
-            .select("seq", "user_id", "ip", event_ts("epoch_s").alias("ts"), "fail_count",
-                    event_ts("run.epoch_s").alias("first_fail_ts")))
+    alerts = (found.withColumn("fail_count", F.col("run.position") - 1)
+              .filter((F.col("event_type") == "success") & (F.col("fail_count") >= MIN_FAILURES))
+              .select("seq", "user_id", "ip", event_ts("epoch_s").alias("ts"), "fail_count",
+                      event_ts("run.epoch_s").alias("first_fail_ts")))
+    return write_and_read(alerts, "login-break-ins")
 
 
 def login_fail_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def login_fail_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid login rows with ``ts``; rows lacking user or time are quarantined."""
-    return ingest.logins(login_log(spark, data_dir), on_error=ingest.QUARANTINE).valid
+    return loaded(spark, data_dir, "login_log")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs return.

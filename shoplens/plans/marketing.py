@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.time import HOUR, SECOND, bucket_end, event_ts
 from ..operators import quota, ranking, windows
 from ..session import ensure_utc
-from ..sources import ingest
 from ..sources.tables import read_log
+from .loading import loaded
 
 SIZE_S = HOUR
 SLIDE_S = 10 * SECOND
@@ -61,12 +61,12 @@ def channel_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid app events with millisecond ``ts``; rows lacking a field are quarantined."""
-    return ingest.app_events(app_events(spark, data_dir), on_error=ingest.QUARANTINE).valid
+    return loaded(spark, data_dir, "app_events")
 
 
 def ingest_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ad clicks with ``ts``; rows lacking a numeric field are quarantined."""
-    return ingest.ad_clicks(ad_clicks(spark, data_dir), on_error=ingest.QUARANTINE).valid
+    return loaded(spark, data_dir, "ad_click_log")
 
 
 def click_quota(spark: SparkSession, data_dir: str) -> DataFrame:

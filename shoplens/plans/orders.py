@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.time import event_ts
 from ..operators import orders as ops
 from ..session import ensure_utc
-from ..sources import ingest
 from ..sources.tables import read_log
+from .loading import loaded
 
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def split_by_status(verdicts: DataFrame, path: str, mode: str = "overwrite") ->
 
 def ingest_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid order events with ``ts``; empty transaction ids become null."""
-    return ingest.order_events(order_log(spark, data_dir), on_error=ingest.QUARANTINE).valid
+    return loaded(spark, data_dir, "order_log")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs return.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ..functions.time import HOUR, MINUTE, bucket_end, event_ts
 from ..operators import reconcile as rec
 from ..session import ensure_utc, shared_dir
-from ..sources import ingest
 from ..sources.tables import read_log
+from .loading import loaded
 
 TOLERANCE_S = 5
 PAY_WITHIN_S = 15 * MINUTE
@@ -123,7 +123,7 @@ def settle_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid receipts with ``ts``; rows without a transaction id or time are quarantined."""
-    return ingest.receipts(receipts(spark, data_dir), on_error=ingest.QUARANTINE).valid
+    return loaded(spark, data_dir, "receipt_log")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs return.
