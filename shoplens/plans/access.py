@@ -76,7 +76,8 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) stating what the jobs return.
 
-_PARSED_LINES = r"""
+# Fields of every line with enough of them; ts is null unless its time is a real one.
+PARSED_LINES_SQL = r"""
 WITH s AS (SELECT seq, string_split(line, ' ') AS f FROM access_log WHERE line IS NOT NULL AND line <> ''),
 t AS (SELECT seq, f, CASE
         WHEN regexp_full_match(f[4], '\d{2}/\d{2}/\d{4}:\d{2}:\d{2}:[0-5]\d') THEN f[4]
@@ -88,17 +89,17 @@ e AS (SELECT f[1] AS ip, f[2] AS user_id, try_strptime(tf, '%d/%m/%Y:%H:%M:%S'):
 """
 
 # Parsed access events of the valid lines.
-VALID_ACCESS_EVENTS_SQL = _PARSED_LINES + "SELECT * FROM e WHERE ts IS NOT NULL"
+VALID_ACCESS_EVENTS_SQL = PARSED_LINES_SQL + "SELECT * FROM e WHERE ts IS NOT NULL"
 
 # Requests per URL in the 120 ten-minute windows (5 s slide) holding them.
-URL_REQUESTS_PER_SLIDING_WINDOW_SQL = _PARSED_LINES + """
+URL_REQUESTS_PER_SLIDING_WINDOW_SQL = PARSED_LINES_SQL + """
 , w AS (SELECT url, (floor(epoch(ts) / 5)::BIGINT + 1 + r.i) * 5 AS we FROM e, range(120) AS r(i)
         WHERE ts IS NOT NULL)
 SELECT make_timestamp(we * 1000000) AS window_end, url, count(*) AS cnt FROM w GROUP BY we, url
 """
 
 # The five most requested URLs of every sliding ten-minute window.
-TOP5_URLS_SQL = _PARSED_LINES + """
+TOP5_URLS_SQL = PARSED_LINES_SQL + """
 , w AS (SELECT url, (floor(epoch(ts) / 5)::BIGINT + 1 + r.i) * 5 AS we FROM e, range(120) AS r(i)
         WHERE ts IS NOT NULL),
 c AS (SELECT we, url, count(*) AS cnt FROM w GROUP BY we, url),
@@ -107,14 +108,14 @@ SELECT make_timestamp(we * 1000000) AS window_end, rk::INTEGER AS rank, url, cnt
 """
 
 # Hits and distinct client addresses per URL per UTC hour.
-HOURLY_URL_REACH_SQL = _PARSED_LINES + """
+HOURLY_URL_REACH_SQL = PARSED_LINES_SQL + """
 SELECT make_timestamp((floor(epoch(ts) / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end, url,
        count(*) AS hits, count(DISTINCT ip) AS unique_ips
 FROM e WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
 # Moves from page to page within visits, by address.
-MOVES_BETWEEN_PAGES_SQL = _PARSED_LINES + """
+MOVES_BETWEEN_PAGES_SQL = PARSED_LINES_SQL + """
 , r AS (SELECT DISTINCT ip, epoch(ts)::BIGINT AS t, seq, string_split(url, '?')[1] AS page FROM e WHERE ts IS NOT NULL),
 n AS (SELECT page, t, lead(t) OVER w AS nt, lead(page) OVER w AS np FROM r WINDOW w AS (PARTITION BY ip ORDER BY t, seq))
 SELECT page, CASE WHEN nt - t <= 1800 THEN np END AS next_page, count(*) AS moves FROM n GROUP BY 1, 2

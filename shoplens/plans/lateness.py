@@ -11,7 +11,7 @@ from ..session import ensure_utc
 from ..sources.schemas import LOGS
 from ..sources.tables import read_log
 from ..streaming.follow import arrival_marks
-from .access import access_events
+from .access import PARSED_LINES_SQL, access_events
 
 
 def row_times(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
@@ -42,9 +42,10 @@ def watermark_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("late").alias("max_late_ms"), wait(990).alias("wait_99_ms"), wait(999).alias("wait_999_ms"))
 
 
-# Reference SQL (DuckDB dialect), for all logs but the access log, whose times have to be parsed.
-LATENESS_BY_LOG_SQL = """
-WITH r AS (SELECT DISTINCT 'user_behavior' AS log, seq, epoch_s * 1000 AS t FROM user_behavior
+# Reference SQL (DuckDB dialect): lateness behind the newest row of smaller seq, by log.
+LATENESS_BY_LOG_SQL = PARSED_LINES_SQL + """
+, r AS (SELECT DISTINCT 'access_log' AS log, seq, epoch(ts)::BIGINT * 1000 AS t FROM e WHERE ts IS NOT NULL
+           UNION ALL SELECT DISTINCT 'user_behavior', seq, epoch_s * 1000 FROM user_behavior
            UNION ALL SELECT DISTINCT 'app_events', seq, epoch_ms FROM app_events
            UNION ALL SELECT DISTINCT 'ad_click_log', seq, epoch_s * 1000 FROM ad_click_log
            UNION ALL SELECT DISTINCT 'login_log', seq, epoch_s * 1000 FROM login_log

@@ -2,15 +2,10 @@
 
 import pytest
 
-from shoplens.plans import access, behavior, journeys, lateness, logins, marketing, orders, payments
+from shoplens.plans import access, alerts, behavior, journeys, lateness, logins, marketing, orders, payments
 
 from .helpers import diff, duck_rows, spark_rows
 
-
-def without_access_log(spark, folder):
-    return lateness.watermark_delays(spark, folder).filter("log <> 'access_log'")
-
-
 CASES = [
     (behavior.hot_items, behavior.TOP5_VIEWED_ITEMS_SQL),
     (behavior.hot_items_table, behavior.TOP5_VIEWED_ITEMS_SQL),
@@ -52,9 +47,10 @@ CASES = [
     (access.hot_pages_batch, access.TOP5_URLS_SQL),
     (access.sliding_url_counts, access.URL_REQUESTS_PER_SLIDING_WINDOW_SQL),
     (access.unique_visitors_by_url, access.HOURLY_URL_REACH_SQL),
+    (alerts.alert_feed, alerts.STANDING_ALERTS_SQL),
     (access.page_flow, access.MOVES_BETWEEN_PAGES_SQL),
     (journeys.user_retention, journeys.RETURNING_USERS_SQL),
-    (without_access_log, lateness.LATENESS_BY_LOG_SQL),
+    (lateness.watermark_delays, lateness.LATENESS_BY_LOG_SQL),
     (journeys.user_sessions, journeys.VISITS_SQL),
     (journeys.item_funnel, journeys.VIEWERS_WHO_WENT_ON_SQL),
     (journeys.ad_attribution, journeys.LAST_CLICK_BEFORE_PURCHASE_SQL),
