@@ -131,8 +131,10 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add base_failed and kept. The cutoffs have at most 677 rows, so every task gets them all."""
     m = F.col("m")
     failed, beyond = base_failed(m), F.coalesce(score(m) > F.col("cutoff"), F.lit(False))
+    # One comparison, as Spark would move a condition on the text alone before the join and measure the text twice.
+    kept = F.greatest(failed.cast("int"), beyond.cast("int")) == 0
     return (measured.join(F.broadcast(cutoffs), "stratum", "left")
-            .withColumns({"base_failed": failed, "kept": ~(failed | beyond)}).drop("cutoff"))
+            .withColumns({"base_failed": failed, "kept": kept}).drop("cutoff"))
 
 
 def measured_rows(docs: DataFrame, *keep: str | Column) -> DataFrame:
