@@ -35,7 +35,7 @@ from .wordwise import id_memo, ids_of
 CAPACITY = 2048
 END_ID = 0
 #: The search ends after this many fillings, with the best packing found. For each longest piece, so many are compared.
-TRIES, CHOICES = 20_000, 24
+TRIES, CHOICES = 8_000, 24
 #: More pieces than any length has.
 MOST_PIECES = 1 << 44
 BATCH_BYTES = 8 << 20
