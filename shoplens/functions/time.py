@@ -35,10 +35,6 @@ def event_ts(epoch, units_per_second: int = 1) -> Column:
     return F.timestamp_micros(_col(epoch) * F.lit(1_000_000 // units_per_second))
 
 
-def ts_from_epoch(epoch, units_per_second: int = 1) -> Column:
-    return event_ts(epoch, units_per_second)
-
-
 def utc_day(epoch_s) -> Column:
     """The UTC calendar date of epoch seconds."""
     return F.date_from_unix_date(floor_div(epoch_s, DAY).cast("int"))
@@ -47,8 +43,3 @@ def utc_day(epoch_s) -> Column:
 def bucket_end(epoch, size: int) -> Column:
     """End of the aligned bucket ``[k*size, (k+1)*size)`` holding the value, same unit."""
     return (floor_div(epoch, size) + F.lit(1)) * F.lit(size)
-
-
-def hour_end_ts(epoch, units_per_second: int = 1) -> Column:
-    """End of the UTC hour holding the event, as a timestamp."""
-    return event_ts(bucket_end(epoch, HOUR * units_per_second), units_per_second)
