@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import write_and_read
+from ..session import arrow_batches_of, write_and_read
 
 LONGEST, LEAST, TOP = 5, 100, 2000
 #: First words of up to this many times the lowest open count are grown at once.
@@ -33,7 +33,7 @@ STEP = 1000
 #: What ends a phrase; words stand between spaces and tabs.
 MARKS = r"[.,;:!?\n\v\f\r]+"
 #: Texts are read in parts of this size and stored in rows of about so many words, which end where phrases do.
-TEXT_BYTES, ROW_WORDS, SCAN_WORDS = 8 << 20, 2048, 1 << 20
+TEXT_BYTES, ROW_WORDS, SCAN_WORDS = 8 << 20, 2048, 1 << 18
 KNOWN_WORDS = 500_000
 MOST_MASK_BITS = 1 << 28
 SCHEMA = pa.schema([("words", pa.binary()), ("lang", pa.string()), ("word", pa.string()), ("id", pa.binary()), ("f", pa.int64())])
@@ -261,30 +261,31 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, longest: i
     columns are ignored. Two words with one hash would be taken for one: the
     chance is about 1 in 40 million for a million words.
     """
-    encoded = write_and_read(encode(docs), "phrase-corpus")
-    corpus = encoded.filter("words IS NOT NULL").select("words")
-    vocabulary = encoded.filter("word IS NOT NULL").groupBy("lang", "word", "id").agg(F.sum("f").alias("f"))
-    vocabulary = write_and_read(vocabulary, "vocabulary")
-    frequent = vocabulary.filter(F.col("f") >= least).join(vocabulary.groupBy("lang").agg(F.sum("f").alias("n")), "lang")
-    frequent = write_and_read(frequent, "frequent-words")
-    common = mask_of(frequent.select(F.col("id").alias("words")))
-
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = lambda phrases: phrases.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
-    found, expanded = None, 0
-    while True:
-        waiting = frequent.filter(F.col("f") >= expanded)
-        if found is not None:
-            last = ranked(found).filter(F.col("rank") == top).select("lang", F.col("score").alias("to_beat"))
-            waiting = waiting.join(last, "lang", "left").filter("to_beat IS NULL OR (1000BD * n) div f >= to_beat")
-        lowest = waiting.agg(F.min("f")).first()[0]
-        if lowest is None and found is not None:
-            break
-        expanded = STEP * (lowest or 1)
-        starts = write_and_read(waiting.filter(F.col("f") < expanded).select("id"), "first-words")
-        grown = grow(corpus, starts, common, least, longest)
-        new = write_and_read(spelled(survivors(corpus, grown, frequent, common, least, longest), frequent), "collocations")
-        found = new if found is None else found.unionByName(new)
+    with arrow_batches_of(docs.sparkSession, "8m"):
+        encoded = write_and_read(encode(docs), "phrase-corpus")
+        corpus = encoded.filter("words IS NOT NULL").select("words")
+        vocabulary = encoded.filter("word IS NOT NULL").groupBy("lang", "word", "id").agg(F.sum("f").alias("f"))
+        vocabulary = write_and_read(vocabulary, "vocabulary")
+        frequent = vocabulary.filter(F.col("f") >= least).join(vocabulary.groupBy("lang").agg(F.sum("f").alias("n")), "lang")
+        frequent = write_and_read(frequent, "frequent-words")
+        common = mask_of(frequent.select(F.col("id").alias("words")))
+
+        found, expanded = None, 0
+        while True:
+            waiting = frequent.filter(F.col("f") >= expanded)
+            if found is not None:
+                last = ranked(found).filter(F.col("rank") == top).select("lang", F.col("score").alias("to_beat"))
+                waiting = waiting.join(last, "lang", "left").filter("to_beat IS NULL OR (1000BD * n) div f >= to_beat")
+            lowest = waiting.agg(F.min("f")).first()[0]
+            if lowest is None and found is not None:
+                break
+            expanded = STEP * (lowest or 1)
+            starts = write_and_read(waiting.filter(F.col("f") < expanded).select("id"), "first-words")
+            grown = grow(corpus, starts, common, least, longest)
+            new = write_and_read(spelled(survivors(corpus, grown, frequent, common, least, longest), frequent), "collocations")
+            found = new if found is None else found.unionByName(new)
     return ranked(found).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
