@@ -26,14 +26,15 @@ from ..operators import detectors, ranking, reconcile, windows
 from ..operators import orders as order_ops
 from ..operators.quota import DAILY_LIMIT
 from ..session import ensure_utc, shared_dir
+from ..sources.schemas import LOGS
 from ..sources.tables import path_exists
-from ..streaming.closing import Feed, close_results
+from ..streaming.closing import Feed, close_results, complete_parts, open_rows, take_new
 from ..streaming.follow import arrival_marks, cut_index, follow, read_slices
 from . import orders as order_plans
 
 LOGIN_DISORDER_S = 5
 ORDER_DISORDER_S = 0
-PAGE_DISORDER_S, PAGE_LATENESS_S = 60, 60
+PAGE_DISORDER_S, PAGE_LATENESS_S, PAGE_WINDOW_S = 60, 60, 600
 TOLERANCE_S = 5
 CLICK_GROUP = ["user_id", "ad_id", "day"]
 
@@ -136,7 +137,7 @@ def _requests(rows: DataFrame) -> DataFrame:
 
 def _page_counts(rows: DataFrame) -> DataFrame:
     """Requests per URL and window, of parsed rows with their marks."""
-    return _on_time(rows, ["url"], "t", 600, 5, PAGE_DISORDER_S + PAGE_LATENESS_S)
+    return _on_time(rows, ["url"], "t", PAGE_WINDOW_S, 5, PAGE_DISORDER_S + PAGE_LATENESS_S)
 
 
 def hot_pages(spark: SparkSession, data_dir: str, root: str | None = None, ended: bool = True) -> DataFrame:
@@ -147,7 +148,7 @@ def hot_pages(spark: SparkSession, data_dir: str, root: str | None = None, ended
     """
     count = lambda rows: ranking.rank_within(_page_counts(rows), ["window_end"], "cnt", ["url"], 5)
     top = _windows(spark, data_dir, _root(spark, "hot-pages", root), ended, Feed("access_log", "t", read=_requests), count,
-                   600, PAGE_DISORDER_S + PAGE_LATENESS_S)
+                   PAGE_WINDOW_S, PAGE_DISORDER_S + PAGE_LATENESS_S)
     return top.select(event_ts("window_end").alias("window_end"), "rank", "url", "cnt")
 
 
@@ -325,39 +326,80 @@ def hot_items_changelog(spark: SparkSession, data_dir: str, files_per_trigger: i
     """Add and remove records of the hot-items ranking as each slice changes the counts.
 
     Replaying them in batch order, removals first, gives the ranking after any slice.
+    Of earlier slices, only the counts of days that a slice touches are read.
     """
     root = _root(spark, "hot-items-changelog", root)
 
     def changes(batch: int) -> DataFrame:
         counts = read_slices(spark, f"{root}/user_behavior").filter(F.col("batch") <= batch)
-        counts = counts.join(counts.filter(F.col("batch") == batch).select("window_end").distinct(), "window_end", "left_semi")
+        touched = counts.filter(F.col("batch") == batch).select("day", "window_end").distinct()
+        days = [day for (day,) in touched.select("day").distinct().collect()]
+        counts = counts.filter(F.col("day").isin(days)).join(touched.select("window_end"), "window_end", "left_semi")
         top = lambda rows: ranking.rank_within(rows.groupBy("window_end", "item_id").agg(F.sum("cnt").alias("cnt")),
                                                ["window_end"], "cnt", ["item_id"], 5)
         old, new = top(counts.filter(F.col("batch") < batch)), top(counts)
         signed = lambda rows, is_add: rows.select(F.lit(is_add).alias("is_add"), "window_end", "rank", "item_id", "cnt")
         return signed(old.exceptAll(new), False).unionByName(signed(new.exceptAll(old), True))
 
-    found = follow(spark, data_dir, "user_behavior", root, keep=_view_counts, files_per_trigger=files_per_trigger, then=changes)
+    keep = lambda rows: _view_counts(rows).withColumn("day", utc_day("window_end"))
+    found = follow(spark, data_dir, "user_behavior", root, keep=keep, files_per_trigger=files_per_trigger, then=changes)
     return found.select(F.col("batch").alias("batch_id"), "is_add", event_ts("window_end").alias("window_end"), "rank", "item_id", "cnt")
 
 
-def hot_pages_revisions(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
-                        root: str | None = None) -> DataFrame:
+def _top_pages(requests: DataFrame) -> DataFrame:
+    """The five most requested URLs of every window, from requests with their marks."""
+    return ranking.rank_within(_page_counts(requests), ["window_end"], "cnt", ["url"], 5).select("window_end", "rank", "url", "cnt")
+
+
+def _revisions_in_order(spark: SparkSession, data_dir: str, files_per_trigger: int, root: str) -> DataFrame:
+    """The closed windows whose ranking each slice changes, from the lines that may still count in them."""
+    feed, folder = Feed("access_log", "t", read=_requests), f"{root}/revisions"
+
+    def revised(earlier: dict[int, int], taken: dict[int, int]) -> DataFrame:
+        late = max(earlier.values()) - PAGE_DISORDER_S - PAGE_LATENESS_S if earlier else None
+
+        def closed(slices: dict[int, int]) -> DataFrame:
+            ranked = _top_pages(open_rows(spark, root, feed, slices, None if late is None else late - PAGE_WINDOW_S))
+            ranked = ranked.filter(F.col("window_end") <= max(slices.values()) - PAGE_DISORDER_S)
+            return ranked if late is None else ranked.filter(F.col("window_end") > late)
+
+        now = closed(taken)
+        return now.join(now.exceptAll(closed(earlier)).select("window_end").distinct(), "window_end", "left_semi") if earlier else now
+
+    newest, taken = take_new(spark, data_dir, root, feed, files_per_trigger), {}
+    done = complete_parts(spark, folder, "revision")
+    for number in sorted(newest):
+        earlier, taken = taken, taken | {number: newest[number]}
+        if number not in done:
+            revised(earlier, taken).write.mode("overwrite").parquet(f"{folder}/revision={number}")
+    if newest:
+        return spark.read.parquet(folder).withColumn("revision", F.col("revision").cast("long"))
+    none = _requests(spark.createDataFrame([], LOGS["access_log"])).withColumn("m", F.lit(None).cast("long"))
+    return _top_pages(none).withColumn("revision", F.lit(0).cast("long"))
+
+
+def hot_pages_revisions(spark: SparkSession, data_dir: str, files_per_trigger: int = 1, root: str | None = None,
+                        in_order: bool = False) -> DataFrame:
     """Hot-pages rankings as first emitted and as revised by late lines.
 
     A window's ranking comes out when lines more than a minute past its end have
     been seen, and again with each slice that changes it; ``revision`` is the
     slice. Windows still open when the input ends are not ranked yet.
+
+    If files come in the order of ``seq``, say so with ``in_order``: a slice then
+    changes only windows that late lines may still enter, and no older lines are read.
     """
     root = _root(spark, "hot-pages-revisions", root)
+    if in_order:
+        found = _revisions_in_order(spark, data_dir, files_per_trigger, root)
+        return found.select(event_ts("window_end").alias("window_end"), "rank", "url", "cnt", "revision")
 
     def revised(batch: int) -> DataFrame:
         rows = read_slices(spark, f"{root}/access_log").filter(F.col("batch") <= batch)
 
         def closed(rows: DataFrame) -> DataFrame:
             newest = _requests(rows).agg(F.max("t")).first()[0] or 0  # one number
-            top = ranking.rank_within(_page_counts(arrival_marks(_requests(rows), "t")), ["window_end"], "cnt", ["url"], 5)
-            return top.filter(F.col("window_end") <= newest - PAGE_DISORDER_S).select("window_end", "rank", "url", "cnt")
+            return _top_pages(arrival_marks(_requests(rows), "t")).filter(F.col("window_end") <= newest - PAGE_DISORDER_S)
 
         now, before = closed(rows), closed(rows.filter(F.col("batch") < batch))
         changed = now.exceptAll(before).select("window_end").distinct()

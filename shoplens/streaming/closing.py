@@ -53,7 +53,7 @@ def newest_times(spark: SparkSession, root: str, feed: Feed) -> dict[int, int]:
     return {row["batch"]: row["newest"] for row in rows.collect()}
 
 
-def take_new(spark: SparkSession, data_dir: str, root: str, feed: Feed) -> dict[int, int]:
+def take_new(spark: SparkSession, data_dir: str, root: str, feed: Feed, files_per_trigger: int | None = None) -> dict[int, int]:
     """Store a log's new rows with their marks; returns the newest event time of every slice."""
     def take(rows: DataFrame, batch: int) -> None:
         earlier = max((time for number, time in newest_times(spark, root, feed).items() if number < batch), default=None)
@@ -63,7 +63,7 @@ def take_new(spark: SparkSession, data_dir: str, root: str, feed: Feed) -> dict[
         newest = spark.read.schema(marked.schema).parquet(folder).agg(F.max(feed.time_col).cast("long").alias("newest"))
         newest.write.mode("overwrite").parquet(f"{root}/newest-{feed.log}/batch={batch}")
 
-    (stream_log(spark, data_dir, feed.log).writeStream.foreachBatch(take)
+    (stream_log(spark, data_dir, feed.log, files_per_trigger).writeStream.foreachBatch(take)
      .option("checkpointLocation", f"{root}/checkpoint-{feed.log}").trigger(availableNow=True).start().awaitTermination())
     return newest_times(spark, root, feed)
 

@@ -87,6 +87,32 @@ def test_revisions_end_in_the_final_ranking(spark, delivered, tmp_path):
     assert max(last.values()) > 0
 
 
+def test_revisions_of_files_in_order_read_only_open_windows(spark, sf_dir, tmp_path):
+    """After each of four files, the same revisions as from the whole history; old lines need not be there any more."""
+    table = pq.read_table(f"{sf_dir}/access_log.parquet").sort_by("seq")
+    table, size = table.slice(0, 4 * (table.num_rows // 4)), table.num_rows // 4
+    data, root = tmp_path / "data", tmp_path / "root"
+    os.makedirs(data / "access_log.parquet")
+    for part in range(4):
+        path = data / "access_log.parquet" / f"{part}.parquet"
+        pq.write_table(table.slice(part * size, size), path)
+        os.utime(path, (1.7e9 + part, 1.7e9 + part))
+        if part == 2:
+            streams.hot_pages_revisions(spark, str(data), root=str(root), in_order=True)
+            # What closed long ago is never opened again.
+            for old in (root / "rows-access_log" / "batch=0").rglob("*.parquet"):
+                old.write_bytes(b"unreadable")
+                old.with_name(f".{old.name}.crc").unlink(missing_ok=True)
+    got = spark_rows(streams.hot_pages_revisions(spark, str(data), root=str(root), in_order=True))
+    want = spark_rows(streams.hot_pages_revisions(spark, str(data)))
+    assert got == want and len({row[-1] for row in got}) == 4, diff(got, want)
+
+
+def test_revisions_in_order_without_input(spark, tmp_path):
+    os.makedirs(tmp_path / "access_log.parquet")
+    assert streams.hot_pages_revisions(spark, str(tmp_path), in_order=True).count() == 0
+
+
 def test_long_failure_streak_over_files(spark, tmp_path):
     """A user who fails every second for four hours, delivered in four files."""
     os.makedirs(tmp_path / "login_log.parquet")
