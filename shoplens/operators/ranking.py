@@ -9,10 +9,16 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from heapq import nsmallest
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import floor_div
+from ..functions.time import HOUR, floor_div
 
 
 def rank_within(df: DataFrame, group_cols: list[str], value_col: str, key_cols: list[str],
@@ -44,6 +50,61 @@ def full_rank(df: DataFrame, group_col: str, value_col: str, key_col: str, rank_
     return d.join(parts, part).withColumn(rank_col, (F.col("_above") + position).cast("int")).drop("_above", "_part")
 
 
+#: A window's ranking: rank, key and count of each row.
+Board = list[tuple[int, object, int]]
+
+
+def boards_over_slices(counts: DataFrame, key: str, n: int, report: Callable[[Board, Board], Iterator[tuple[bool, tuple]]],
+                       shrinking: DataFrame | None = None) -> DataFrame:
+    """What ``report`` says of every window's top ``n`` before and after each slice that changes its counts.
+
+    ``counts`` has a key's new count (``cnt``) per ``window_end`` and ``slice`` that
+    changes it. Where counts only grow, a key that enters the ranking is among the
+    first ``n`` of those that its slice changes, so only these are compared. Of
+    windows in ``shrinking`` (``window_end``), all are.
+    Returns slice, is_add, window_end, rank, key and cnt.
+    """
+    first = rank_within(counts, ["window_end", "slice"], "cnt", [key], n).drop("rank").withColumn("every", F.lit(False))
+    if shrinking is not None:
+        first = (first.join(shrinking, "window_end", "left_anti")
+                 .unionByName(counts.join(shrinking, "window_end", "left_semi").withColumn("every", F.lit(True))))
+    kind = counts.schema[key].dataType.simpleString()
+    fields = pa.schema([("slice", pa.int64()), ("is_add", pa.bool_()), ("window_end", pa.int64()), ("rank", pa.int32()),
+                        (key, pa.string() if kind == "string" else pa.int64()), ("cnt", pa.int64())])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("window_end", "ascending"), ("slice", "ascending")])
+        columns = (rows[name].to_pylist() for name in ("window_end", "slice", key, "cnt", "every"))
+        found = []
+        for window, changes in groupby(zip(*columns), itemgetter(0)):
+            held, before = {}, []
+            for number, changed in groupby(changes, itemgetter(1)):
+                for _, _, name, cnt, every in changed:
+                    held[name] = cnt
+                top = nsmallest(n, ((-cnt, name) for name, cnt in held.items() if cnt > 0))
+                now = [(rank, name, -cnt) for rank, (cnt, name) in enumerate(top, 1)]
+                found += [(number, is_add, window, *row) for is_add, row in report(before, now)]
+                before = now
+                if not every:
+                    held = {name: cnt for _, name, cnt in now}
+        return pa.table([pa.array(x, f.type) for x, f in zip(zip(*found), fields)], schema=fields) if found else fields.empty_table()
+
+    columns = first.select("window_end", "slice", key, "cnt", "every", floor_div("window_end", HOUR).alias("hour"))
+    return columns.groupBy("hour").applyInArrow(compare, f"slice long, is_add boolean, window_end long, rank int, {key} {kind}, cnt long")
+
+
+def changed_rows(before: Board, now: Board) -> Iterator[tuple[bool, tuple]]:
+    """Rows that left a ranking, then those that entered it."""
+    yield from ((False, row) for row in before if row not in now)
+    yield from ((True, row) for row in now if row not in before)
+
+
+def revised_board(before: Board, now: Board) -> Iterator[tuple[bool, tuple]]:
+    """The whole ranking if it has a new row."""
+    if any(row not in before for row in now):
+        yield from ((True, row) for row in now)
+
+
 def leaderboard_text(top: DataFrame, key_col: str, time_col: str = "window_end",
                      rank_col: str = "rank", value_col: str = "cnt", rule_width: int = 29) -> DataFrame:
     """One text block per window: a time header, a line per rank, a rule.

@@ -83,10 +83,21 @@ def delta_plan(panes: DataFrame, keys: list[str], start: Column, last: Column) -
     level = (steps.select(*keys, "t",
                           F.sum("d").over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("cnt"),
                           F.lead("t").over(w).alias("next_t"))
-             .filter((F.col("cnt") > 0) & (F.col("next_t") > F.col("t"))))
+             .filter((F.col("cnt") != 0) & (F.col("next_t") > F.col("t"))))
     return level.select(*keys, F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(1))).alias("end_idx"), "cnt")
 
 
+def counts_over_slices(steps: DataFrame, key: str, slide: int) -> DataFrame:
+    """A key's count in each window after every slice that changes it: ``key, slice, window_end, cnt``.
+
+    ``steps`` has a change ``cnt`` of the windows from index ``start`` to ``last``, per key and slice.
+    All of a key's rows meet in one task, where they are few: its changes, not the log's rows.
+    """
+    changes = delta_plan(steps.repartition(key), [key, "slice"], F.col("start"), F.col("last"))
+    so_far = F.sum("cnt").over(Window.partitionBy(key, "end_idx").orderBy("slice"))
+    return changes.select(key, "slice", (F.col("end_idx") * F.lit(slide)).alias("window_end"), so_far.cast("long").alias("cnt"))
+
+
 def tumbling_counts(df: DataFrame, keys: list[str], time_col: str | Column, size: int) -> DataFrame:
     """Rows per key per aligned bucket ``[end - size, end)``; ``window_end`` in the time unit."""
     t = F.col(time_col) if isinstance(time_col, str) else time_col

@@ -321,29 +321,51 @@ def item_counts_upsert(spark: SparkSession, data_dir: str, root: str | None = No
     return total.select(event_ts("window_end").alias("window_end"), "item_id", "cnt")
 
 
+def _contenders(panes: DataFrame, reach: int) -> DataFrame:
+    """Leave out counts that can't bring an item into the top 5 of any window, from their slice on.
+
+    In every window that holds a pane, five items have at least the fifth largest count
+    of that pane and slice. An item with fewer views in all panes around isn't among them.
+    """
+    group = ["pane_end", "slice"]
+    fifth = ranking.rank_within(panes, group, "cnt", ["item_id"], 5).filter(F.col("rank") == 5).select(*group, F.col("cnt").alias("fifth"))
+    around = Window.partitionBy("item_id").orderBy("pane_end").rangeBetween(-reach, reach)
+    near = panes.repartition("item_id").withColumn("near", F.sum("cnt").over(around))
+    return near.join(F.broadcast(fifth), group, "left").filter(F.col("near") >= F.coalesce("fifth", F.lit(0))).drop("near", "fifth")
+
+
 def hot_items_changelog(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
                         root: str | None = None) -> DataFrame:
-    """Add and remove records of the hot-items ranking as each slice changes the counts.
+    """Add and remove records of the hot-items ranking as each slice of ``files_per_trigger`` files changes the counts.
 
-    Replaying them in batch order, removals first, gives the ranking after any slice.
-    Of earlier slices, only the counts of days that a slice touches are read.
+    Replaying them in the order of ``batch_id``, removals first, gives the ranking after any slice.
+    All slices that are new are compared at once. Of earlier ones, only the counts of days
+    that the new ones touch are read.
     """
-    root = _root(spark, "hot-items-changelog", root)
+    root, slide = _root(spark, "hot-items-changelog", root), 300
+    reach = HOUR // slide - 1
+
+    def keep(rows: DataFrame) -> DataFrame:
+        panes = windows.pane_counts(rows.filter(_is_view()), ["slice", "item_id"], "epoch_s", slide)
+        return panes.withColumn("day", utc_day(F.col("pane_end") * slide))
 
     def changes(batch: int) -> DataFrame:
-        counts = read_slices(spark, f"{root}/user_behavior").filter(F.col("batch") <= batch)
-        touched = counts.filter(F.col("batch") == batch).select("day", "window_end").distinct()
-        days = [day for (day,) in touched.select("day").distinct().collect()]
-        counts = counts.filter(F.col("day").isin(days)).join(touched.select("window_end"), "window_end", "left_semi")
-        top = lambda rows: ranking.rank_within(rows.groupBy("window_end", "item_id").agg(F.sum("cnt").alias("cnt")),
-                                               ["window_end"], "cnt", ["item_id"], 5)
-        old, new = top(counts.filter(F.col("batch") < batch)), top(counts)
-        signed = lambda rows, is_add: rows.select(F.lit(is_add).alias("is_add"), "window_end", "rank", "item_id", "cnt")
-        return signed(old.exceptAll(new), False).unionByName(signed(new.exceptAll(old), True))
-
-    keep = lambda rows: _view_counts(rows).withColumn("day", utc_day("window_end"))
-    found = follow(spark, data_dir, "user_behavior", root, keep=keep, files_per_trigger=files_per_trigger, then=changes)
-    return found.select(F.col("batch").alias("batch_id"), "is_add", event_ts("window_end").alias("window_end"), "rank", "item_id", "cnt")
+        panes = read_slices(spark, f"{root}/user_behavior")
+        new, first = panes.filter(F.col("batch") == batch), 0
+        if batch:
+            first = new.agg(F.min("slice")).first()[0] or 0
+            shares_window = F.explode(F.array(*(utc_day((F.col("pane_end") + n) * slide) for n in (-reach, reach))))
+            days = [day for (day,) in new.select(shares_window).distinct().collect()]
+            # What came earlier counts as one slice, just before the new ones.
+            earlier = panes.filter((F.col("batch") < batch) & F.col("day").isin(days)).withColumn("slice", F.lit(first - 1).cast("long"))
+            new = new.unionByName(earlier)
+        steps = _contenders(new, reach).select("item_id", "slice", "cnt", F.col("pane_end").alias("start"),
+                                               (F.col("pane_end") + reach).alias("last"))
+        counts = windows.counts_over_slices(steps, "item_id", slide)
+        return ranking.boards_over_slices(counts, "item_id", 5, ranking.changed_rows).filter(F.col("slice") >= first)
+
+    found = follow(spark, data_dir, "user_behavior", root, keep=keep, files_per_slice=files_per_trigger, then=changes)
+    return found.select(F.col("slice").alias("batch_id"), "is_add", event_ts("window_end").alias("window_end"), "rank", "item_id", "cnt")
 
 
 def _top_pages(requests: DataFrame) -> DataFrame:

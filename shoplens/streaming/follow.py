@@ -21,29 +21,51 @@ SEQ_BLOCK = 1 << 16
 
 
 def follow(spark: SparkSession, data_dir: str, log: str, root: str, keep: Callable[[DataFrame], DataFrame] | None = None,
-           files_per_trigger: int | None = None, then: Callable[[int], DataFrame] | None = None) -> DataFrame:
-    """Take all input there is, and return all rows taken so far with ``batch``, the number of their slice.
-
-    ``keep`` turns a slice's rows into what is stored. ``then`` computes more
-    from a slice's number once it is stored; its rows are returned instead.
-    One slice takes all new files unless ``files_per_trigger`` limits it.
+           files_per_trigger: int | None = None, files_per_slice: int | None = None,
+           then: Callable[[int], DataFrame] | None = None) -> DataFrame:
+    """Take all input there is, and return all rows taken so far with ``batch``, the number of the run's batch.
+
+    ``keep`` turns a batch's rows into what is stored. ``then`` computes more
+    from a batch's number once it is stored; its rows are returned instead.
+    With ``files_per_slice``, rows also have ``slice``: files are numbered in the order
+    of their modification, so many to a slice. However many slices come at once, they
+    are one batch.
     """
     stored, derived = f"{root}/{log}", f"{root}/{log}-derived"
 
     def take(rows: DataFrame, batch: int) -> None:
+        if files_per_slice:
+            rows = _in_slices(rows, f"{root}/{log}-slices", batch, files_per_slice)
         (keep(rows) if keep else rows).write.mode("overwrite").parquet(f"{stored}/batch={batch}")
         if then:
             then(batch).write.mode("overwrite").parquet(f"{derived}/batch={batch}")
 
-    query = (stream_log(spark, data_dir, log, files_per_trigger).writeStream.foreachBatch(take)
+    source = stream_log(spark, data_dir, log, files_per_trigger)
+    if files_per_slice:
+        source = source.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+    query = (source.writeStream.foreachBatch(take)
              .option("checkpointLocation", f"{root}/{log}-checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     out = derived if then else stored
     if not path_exists(spark, out):  # no input so far: the columns are those of an empty slice
-        take(spark.createDataFrame([], LOGS[log]), 0)
+        none = spark.createDataFrame([], LOGS[log])
+        take(none.withColumns({"file": F.lit(""), "modified": F.current_timestamp()}) if files_per_slice else none, 0)
     return read_slices(spark, out)
 
 
+def _in_slices(rows: DataFrame, folder: str, batch: int, files_per_slice: int) -> DataFrame:
+    """Replace ``file`` and ``modified`` by ``slice``, which goes on from earlier batches. ``folder`` keeps the number of every file."""
+    spark, first = rows.sparkSession, 0
+    if batch and path_exists(spark, folder):
+        last = read_slices(spark, folder).filter(F.col("batch") < batch).agg(F.max("slice")).first()[0]
+        first = 0 if last is None else last + 1
+    place = F.row_number().over(Window.orderBy("modified", "file")) - F.lit(1)  # one row per file
+    files = rows.select("file", "modified").distinct().select("file", (floor_div(place, files_per_slice) + F.lit(first)).alias("slice"))
+    files.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+    numbers = spark.read.schema("file string, slice long").parquet(f"{folder}/batch={batch}")
+    return rows.join(F.broadcast(numbers), "file").drop("file", "modified")
+
+
 def read_slices(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).withColumn("batch", F.col("batch").cast("long"))
 

@@ -1,11 +1,14 @@
 """Streams over logs of several files: out of order, with copies that come much later, and restarted half way."""
 
+import datetime as dt
 import os
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoplens.plans import behavior, logins, streams
 from shoplens.sources.schemas import LOGS
@@ -75,6 +78,41 @@ def test_item_counts_and_changelog_over_slices(spark, delivered, tmp_path):
     assert {row for row, n in board.items() if n} == final
 
 
+def _write_parts(folder, log, rows, parts) -> None:
+    """Append files of made-up rows, modified one second after another."""
+    os.makedirs(folder / f"{log}.parquet", exist_ok=True)
+    for part in parts:
+        path = folder / f"{log}.parquet" / f"{part}.parquet"
+        columns = map(list, zip(*rows[part]))
+        pq.write_table(pa.table(list(columns), schema=to_arrow_schema(LOGS[log])), path)
+        os.utime(path, (1.7e9 + part, 1.7e9 + part))
+
+
+def test_changelog_takes_many_slices_at_once(spark, tmp_path):
+    """The changes of each of 12 files, by the plain rule, from two batches."""
+    rng = random.Random(4)
+    views = [[(1, int(rng.paretovariate(0.7)) % 60, 1, "pv", 1_715_000_000 + 600 * part + rng.randrange(-4000, 4000), part * 150 + i)
+              for i in range(150)] for part in range(12)]
+    got = None
+    for parts in (range(7), range(7, 12)):
+        _write_parts(tmp_path, "user_behavior", views, parts)
+        got = spark_rows(streams.hot_items_changelog(spark, str(tmp_path), root=str(tmp_path / "root")))
+
+    counts, before, want = defaultdict(Counter), {}, Counter()
+    for part, rows in enumerate(views):
+        for _, item, _, _, at, _ in rows:
+            for n in range(1, 13):
+                counts[(at // 300 + n) * 300][item] += 1
+        for window, items in counts.items():
+            top = sorted(items.items(), key=lambda x: (-x[1], x[0]))[:5]
+            now = {(dt.datetime.fromtimestamp(window, dt.timezone.utc).replace(tzinfo=None), rank, *row) for rank, row in enumerate(top, 1)}
+            old = before.get(window, set())
+            want.update([(part, False, *row) for row in old - now] + [(part, True, *row) for row in now - old])
+            before[window] = now
+    assert got == want, diff(got, want)
+    assert sorted(path.name for path in (tmp_path / "root" / "user_behavior").glob("batch=*")) == ["batch=0", "batch=1"]
+
+
 def test_revisions_end_in_the_final_ranking(spark, delivered, tmp_path):
     _, full, _ = delivered
     rows = streams.hot_pages_revisions(spark, full, files_per_trigger=2).collect()
