@@ -41,14 +41,14 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_FIELD_PATTERN), stamp)
 
 
-def parse_lines(df: DataFrame) -> DataFrame:
-    """``line, seq`` rows to ``ip, user_id, ts, method, url, seq, line, reason``.
+def parse_lines(df: DataFrame, *others: str) -> DataFrame:
+    """``line, seq`` rows to ``ip, user_id, ts, method, url, seq, line, reason`` and ``others``, columns kept as they are.
 
     The split and the parsed time are separate projections, so Spark computes
     each once per line instead of once per field that uses it.
     """
-    parts = df.select("line", "seq", fields(F.col("line")).alias("_f"))
-    cols = parts.select("line", "seq", field(F.col("_f"), 0).alias("ip"), field(F.col("_f"), 1).alias("user_id"),
+    parts = df.select("line", "seq", *others, fields(F.col("line")).alias("_f"))
+    cols = parts.select("line", "seq", *others, field(F.col("_f"), 0).alias("ip"), field(F.col("_f"), 1).alias("user_id"),
                         field(F.col("_f"), 3).alias("_time"), field(F.col("_f"), 5).alias("method"),
                         field(F.col("_f"), 6).alias("url"), F.size("_f").alias("_n"))
     timed = cols.withColumn("ts", parse_log_time(F.col("_time")))
@@ -56,4 +56,4 @@ def parse_lines(df: DataFrame) -> DataFrame:
     reason = (F.when(line.isNull() | (line == ""), F.lit("empty line"))
               .when(F.col("_n") < MIN_FIELDS, F.lit("fewer than 7 fields"))
               .when(F.col("ts").isNull(), F.lit("bad time field")))
-    return timed.select("ip", "user_id", "ts", "method", "url", "seq", "line", reason.alias("reason"))
+    return timed.select("ip", "user_id", "ts", "method", "url", "seq", "line", reason.alias("reason"), *others)

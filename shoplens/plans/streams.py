@@ -30,6 +30,7 @@ from ..sources.schemas import LOGS
 from ..sources.tables import path_exists
 from ..streaming.closing import Feed, close_results, complete_parts, open_rows, take_new
 from ..streaming.follow import arrival_marks, cut_index, follow, read_slices
+from ..streaming.revisions import closed_window_steps
 from . import orders as order_plans
 
 LOGIN_DISORDER_S = 5
@@ -130,9 +131,9 @@ def channel_stats_stream(spark: SparkSession, data_dir: str, root: str | None =
                          event_ts("window_end", 1000).alias("window_end"), "behavior", "channel", "cnt")
 
 
-def _requests(rows: DataFrame) -> DataFrame:
-    parsed = access_fn.parse_lines(rows)
-    return parsed.filter(F.col("reason").isNull()).select("url", F.unix_seconds("ts").alias("t"), "seq")
+def _requests(rows: DataFrame, *others: str) -> DataFrame:
+    parsed = access_fn.parse_lines(rows, *others)
+    return parsed.filter(F.col("reason").isNull()).select("url", F.unix_seconds("ts").alias("t"), "seq", *others)
 
 
 def _page_counts(rows: DataFrame) -> DataFrame:
@@ -417,18 +418,18 @@ def hot_pages_revisions(spark: SparkSession, data_dir: str, files_per_trigger: i
         return found.select(event_ts("window_end").alias("window_end"), "rank", "url", "cnt", "revision")
 
     def revised(batch: int) -> DataFrame:
-        rows = read_slices(spark, f"{root}/access_log").filter(F.col("batch") <= batch)
-
-        def closed(rows: DataFrame) -> DataFrame:
-            newest = _requests(rows).agg(F.max("t")).first()[0] or 0  # one number
-            return _top_pages(arrival_marks(_requests(rows), "t")).filter(F.col("window_end") <= newest - PAGE_DISORDER_S)
-
-        now, before = closed(rows), closed(rows.filter(F.col("batch") < batch))
-        changed = now.exceptAll(before).select("window_end").distinct()
-        return now.join(changed, "window_end", "left_semi")
-
-    found = follow(spark, data_dir, "access_log", root, files_per_trigger=files_per_trigger, then=revised)
-    return found.select(event_ts("window_end").alias("window_end"), "rank", "url", "cnt", F.col("batch").alias("revision"))
+        requests = read_slices(spark, f"{root}/access_log").filter(F.col("batch") <= batch)
+        first = requests.filter(F.col("batch") == batch).agg(F.min("slice")).first()[0] or 0
+        folder = f"{root}/window-steps"
+        closed_window_steps(requests, "url", PAGE_WINDOW_S, 5, PAGE_DISORDER_S, PAGE_LATENESS_S).write.mode("overwrite").parquet(folder)
+        steps = spark.read.parquet(folder)
+        shrinking = steps.filter("shrinks").select(F.explode(F.sequence(F.col("start") * 5, F.col("last") * 5, F.lit(5))).alias("window_end")).distinct()
+        boards = ranking.boards_over_slices(windows.counts_over_slices(steps, "url", 5), "url", 5, ranking.revised_board,
+                                            None if shrinking.isEmpty() else shrinking)
+        return boards.filter(F.col("slice") >= first)
+
+    found = follow(spark, data_dir, "access_log", root, keep=lambda rows: _requests(rows, "slice"), files_per_slice=files_per_trigger, then=revised)
+    return found.select(event_ts("window_end").alias("window_end"), "rank", "url", "cnt", F.col("slice").alias("revision"))
 
 
 # Reference SQL (DuckDB dialect) stating what the streaming jobs return

@@ -21,8 +21,7 @@ SEQ_BLOCK = 1 << 16
 
 
 def follow(spark: SparkSession, data_dir: str, log: str, root: str, keep: Callable[[DataFrame], DataFrame] | None = None,
-           files_per_trigger: int | None = None, files_per_slice: int | None = None,
-           then: Callable[[int], DataFrame] | None = None) -> DataFrame:
+           files_per_slice: int | None = None, then: Callable[[int], DataFrame] | None = None) -> DataFrame:
     """Take all input there is, and return all rows taken so far with ``batch``, the number of the run's batch.
 
     ``keep`` turns a batch's rows into what is stored. ``then`` computes more
@@ -40,7 +39,7 @@ def follow(spark: SparkSession, data_dir: str, log: str, root: str, keep: Callab
         if then:
             then(batch).write.mode("overwrite").parquet(f"{derived}/batch={batch}")
 
-    source = stream_log(spark, data_dir, log, files_per_trigger)
+    source = stream_log(spark, data_dir, log)
     if files_per_slice:
         source = source.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
     query = (source.writeStream.foreachBatch(take)

@@ -125,6 +125,40 @@ def test_revisions_end_in_the_final_ranking(spark, delivered, tmp_path):
     assert max(last.values()) > 0
 
 
+def test_revisions_judge_many_slices_at_once_in_any_order(spark, tmp_path):
+    """The revisions of each of 8 files of made-up lines, by the plain rule, from two batches. Later files take counted lines out."""
+    rng = random.Random(8)
+    requests = [(1_715_000_000 + 4 * seq + rng.randrange(-400, 400), f"/{rng.randrange(9)}", seq) for seq in range(320)]
+    rng.shuffle(requests)
+    files = [requests[part * 40:part * 40 + 40] for part in range(8)]
+    utc = lambda t: dt.datetime.fromtimestamp(t, dt.timezone.utc).replace(tzinfo=None)
+    lines = [[(f"10.0.0.1 7 - {utc(t):%d/%m/%Y:%H:%M:%S} +0000 GET {url}", seq) for t, url, seq in rows] for rows in files]
+    got = None
+    for parts in (range(5), range(5, 8)):
+        _write_parts(tmp_path, "access_log", lines, parts)
+        got = spark_rows(streams.hot_pages_revisions(spark, str(tmp_path), root=str(tmp_path / "root")))
+
+    before, totals, shrunk, want, so_far = {}, Counter(), False, Counter(), []
+    for part, rows in enumerate(files):
+        so_far = sorted(so_far + rows, key=lambda row: row[2])
+        counts, newest = defaultdict(Counter), None
+        for t, url, _ in so_far:
+            for end in range((t // 5 + 1) * 5, (t // 5 + 121) * 5, 5):
+                if newest is None or end > newest - 120:
+                    counts[end][url] += 1
+            newest = max(t, newest or t)
+        for end, urls in counts.items():
+            if end <= newest - 60:
+                top = sorted(urls.items(), key=lambda x: (-x[1], x[0]))[:5]
+                now = {(utc(end), rank, *row) for rank, row in enumerate(top, 1)}
+                if now - before.get(end, set()):
+                    want.update((*row, part) for row in now)
+                shrunk |= urls.total() < totals[end]
+                before[end], totals[end] = now, urls.total()
+    assert shrunk and got == want, diff(got, want)
+    assert len(list((tmp_path / "root" / "access_log").glob("batch=*"))) == 2
+
+
 def test_revisions_of_files_in_order_read_only_open_windows(spark, sf_dir, tmp_path):
     """After each of four files, the same revisions as from the whole history; old lines need not be there any more."""
     table = pq.read_table(f"{sf_dir}/access_log.parquet").sort_by("seq")
