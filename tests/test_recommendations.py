@@ -73,5 +73,27 @@ def test_cells_of_any_size_give_the_same(spark):
     assert whole == cut and len(whole) == 400
 
 
+@pytest.mark.parametrize("hot_items, step", [(12, 2), (3, 4), (0, 3)])
+def test_items_with_few_links_are_scored_where_they_may_be_among_the_best(spark, hot_items, step):
+    rng = random.Random(8)
+    draw = lambda: int(rng.paretovariate(0.7)) % 90
+    known = {(rng.randrange(50), draw()) for _ in range(700)} | {(50, item) for item in range(60)} | {(51, 88)}
+    links = {(a, b): rng.randrange(1, 4) for a, b in ((draw(), draw()) for _ in range(2500)) if a != b}
+    found = best_related(spark.createDataFrame(list(known), "user_id long, item_id long"),
+                         spark.createDataFrame([(*pair, weight) for pair, weight in links.items()], "item_id long, other long, weight long"),
+                         hot_items, step).collect()
+
+    scores = defaultdict(int)
+    for user, item in known:
+        for (a, b), weight in links.items():
+            if a == item and (user, b) not in known:
+                scores[user, b] += weight
+    expected = []
+    for user in {user for user, _ in known}:
+        best = sorted((-score, item) for (owner, item), score in scores.items() if owner == user)[:10]
+        expected += [(user, item, -score, rank) for rank, (score, item) in enumerate(best, 1)]
+    assert sorted(tuple(row[name] for name in ("user_id", "item_id", "score", "rank")) for row in found) == sorted(expected)
+
+
 def test_empty_log(spark, tmp_path):
     assert recommended(spark, tmp_path, []) == {}
