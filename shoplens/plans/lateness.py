@@ -15,24 +15,22 @@ from .access import PARSED_LINES_SQL, access_events
 
 
 def row_times(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    """``seq`` and event time ``t`` in milliseconds of every row that has one; copies count once."""
+    """``seq`` and event time ``t`` in milliseconds of every row that has one."""
     if log == "access_log":
-        rows = access_events(spark, data_dir).select("seq", (F.unix_seconds("ts") * 1000).alias("t"))
-    else:
-        rows = read_log(spark, data_dir, log)
-        rows = rows.select("seq", (F.col("epoch_ms") if "epoch_ms" in rows.columns else F.col("epoch_s") * 1000).alias("t"))
-    return rows.distinct()
+        return access_events(spark, data_dir).select("seq", (F.unix_seconds("ts") * 1000).alias("t"))
+    rows = read_log(spark, data_dir, log)
+    return rows.select("seq", (F.col("epoch_ms") if "epoch_ms" in rows.columns else F.col("epoch_s") * 1000).alias("t"))
 
 
 def watermark_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log: rows, late rows, the greatest lateness, and the waits that lose at most 1 % and 0.1 % of all rows.
 
     A row's lateness is how far it is behind the newest row that arrived before it.
-    Rows are counted by lateness first, so what is put in order are distinct values.
+    Copies of a row count once. Rows are counted by lateness first, so what is put in order are distinct values.
     """
     ensure_utc(spark)
     late = F.greatest(F.coalesce(F.col("m") - F.col("t"), F.lit(0)), F.lit(0)).alias("late")
-    logs = (arrival_marks(row_times(spark, data_dir, log), "t").select(F.lit(log).alias("log"), late) for log in LOGS)
+    logs = (arrival_marks(row_times(spark, data_dir, log), "t", once=True).select(F.lit(log).alias("log"), late) for log in LOGS)
     counts = reduce(DataFrame.unionByName, (rows.groupBy("log", "late").agg(F.count("*").alias("n")) for rows in logs))
     so_far = F.sum("n").over(Window.partitionBy("log").orderBy("late"))
     counts = counts.withColumns({"so_far": so_far, "all": F.sum("n").over(Window.partitionBy("log"))})

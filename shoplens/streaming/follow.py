@@ -18,6 +18,8 @@ from ..sources.schemas import LOGS
 from ..sources.tables import path_exists, stream_log
 
 SEQ_BLOCK = 1 << 16
+#: About so many rows are put in order by one task.
+TASK_ROWS = 500_000
 
 
 def follow(spark: SparkSession, data_dir: str, log: str, root: str, keep: Callable[[DataFrame], DataFrame] | None = None,
@@ -69,11 +71,12 @@ def read_slices(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).withColumn("batch", F.col("batch").cast("long"))
 
 
-def arrival_marks(df: DataFrame, time_col: str, block: int = SEQ_BLOCK) -> DataFrame:
+def arrival_marks(df: DataFrame, time_col: str, block: int = SEQ_BLOCK, once: bool = False) -> DataFrame:
     """Add ``m``: the largest ``time_col`` among rows of smaller ``seq``, null if there are none.
 
-    A running maximum in three levels, so that no task sees more than a block of
-    rows, or a block of blocks' maxima.
+    A running maximum in three levels: over a block of rows, a block of blocks' maxima, and all of those.
+    Tasks take several blocks each; a longer log has more tasks, not larger ones.
+    With ``once``, equal rows become one, which their block's task can see to.
     """
     rows = df.withColumn("_blk", floor_div("seq", block))
     blocks = rows.groupBy("_blk").agg(F.max(time_col).alias("_max")).withColumn("_sup", floor_div("_blk", block))
@@ -82,8 +85,13 @@ def arrival_marks(df: DataFrame, time_col: str, block: int = SEQ_BLOCK) -> DataF
     supers = supers.select("_sup", F.max("_of_sup").over(before().orderBy("_sup")).alias("_before_sup"))
     blocks = blocks.withColumn("_before", F.max("_max").over(before("_sup").orderBy("_blk"))).join(supers, "_sup")
     blocks = blocks.select("_blk", F.greatest("_before", "_before_sup").alias("_before"))
+    tasks = df.count() // TASK_ROWS + 1
+    more = tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "_blk") if more else rows.repartition("_blk")
+    if once:
+        rows = rows.distinct()
     inside = Window.partitionBy("_blk").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    return (rows.join(blocks, "_blk").withColumn("m", F.greatest("_before", F.max(time_col).over(inside)))
+    return (rows.join(F.broadcast(blocks), "_blk").withColumn("m", F.greatest("_before", F.max(time_col).over(inside)))
             .drop("_blk", "_before"))
 
 
