@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from shoplens.llm import decontamination, packing, quality, secrets, simhash
 from shoplens.session import arrow_batches_of, folders_made, remove_made, write_and_read
 
+#: Workers keep the ids of fewer words than when they only pack: the stages before have taken part of their memory.
+MEMO_CHARS = 1_000_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -39,7 +42,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences with their ids."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), memo_chars=MEMO_CHARS)
 
 
 STAGES = [

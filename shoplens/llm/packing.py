@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .wordwise import id_memo, ids_of
+from .wordwise import MEMO_CHARS, id_memo, ids_of
 
 MAX_LENGTH = 4096
 END_ID = 2
 #: Pieces leave a task in batches of about this many bytes.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def piece_lengths(tokens: int, longest: int = MAX_LENGTH) -> list[int]:
@@ -29,7 +29,8 @@ def piece_lengths(tokens: int, longest: int = MAX_LENGTH) -> list[int]:
     return [longest] * full + [1 << bit for bit in range(longest.bit_length() - 2, -1, -1) if rest >> bit & 1]
 
 
-def pack(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH, end_id: int = END_ID,
+         memo_chars: int = MEMO_CHARS) -> DataFrame:
     """One row per sequence, from ``doc_id`` and ``text``; other columns are ignored.
 
     Columns: doc_id, start (the document's ids before the sequence), length,
@@ -38,6 +39,9 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH, end_id
     bucket (sequences of equal length share it). A null or empty text is its
     end id alone. Repeated rows are packed once each. Rows are independent, so
     there is no shuffle, and a lost task repeats only its own part.
+
+    ``memo_chars`` limits the words whose ids a worker keeps (see ``WordMemo``):
+    fewer take less memory and more time, and give the same ids.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
@@ -47,7 +51,7 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH, end_id
     fields = {"doc_id": kind, "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = id_memo(tokenizer_file)
+        memo = id_memo(tokenizer_file, memo_chars)
         rows, held = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -48,13 +48,14 @@ class WordMemo(dict):
 
     Values can be added: a text's value is the sum of its words'.
 
-    When it is full, its words are set aside and come back as they are met
-    again, so that words in use stay and the many seen once go.
+    When it is full (``most_chars``), its words are set aside and come back as
+    they are met again, so that words in use stay and the many seen once go.
     """
 
     def __init__(self, learn: Callable[[list[str]], list]):
         super().__init__()
         self.learn = learn
+        self.most_chars = MEMO_CHARS
         self.marks = dict(zip(".,", learn([".", ","])))
         self.chars = 0
         self.aside: dict = {}
@@ -72,7 +73,7 @@ class WordMemo(dict):
             yield values
 
     def _meet(self, unseen: set[str]) -> None:
-        if self.chars > MEMO_CHARS:
+        if self.chars > self.most_chars:
             # Words that the caller still looks up are among the unseen ones, so all others may go.
             self.aside = dict(self)
             self.clear()
@@ -91,12 +92,18 @@ class WordMemo(dict):
             self[word] = self[word[:-1]] + self.marks[word[-1]]
 
 
-@cache
-def id_memo(tokenizer_file: str) -> WordMemo:
+def id_memo(tokenizer_file: str, most_chars: int = MEMO_CHARS) -> WordMemo:
     """A memo of ids, each word's as little-endian unsigned 32-bit integers in one bytes value.
 
-    A Python worker keeps it from task to task.
+    A Python worker keeps it from task to task; each task sets its limit.
     """
+    memo = _id_memo(tokenizer_file)
+    memo.most_chars = most_chars
+    return memo
+
+
+@cache
+def _id_memo(tokenizer_file: str) -> WordMemo:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
 

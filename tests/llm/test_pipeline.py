@@ -1,11 +1,14 @@
 """The pipeline on a small corpus in which each stage has something to do. Its credentials are made up."""
 
+import time
+
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 
-from .rows import SCHEMA, prose
+from .rows import SCHEMA, documents, prose
 from .test_tokens import WORDS
 
 
@@ -30,3 +33,21 @@ def test_run(spark, tmp_path):
     for doc in (0, 1, 9):
         assert ids[doc] == tokenizer.encode(texts[doc], add_special_tokens=False).ids + [2]
     assert "hunter" not in tokenizer.decode(ids[8]) and "[secret]" in tokenizer.decode(ids[8]).replace(" ", "").replace("</w>", "")
+
+
+def test_packing_keeps_few_words_in_memory(spark, tmp_path):
+    """Words made up of numbers, all different, so that a worker could keep 2.25 million characters of them."""
+    digits = str.maketrans("0123456789", "abcdefghij")
+    texts = [" ".join(f"{i:08}".translate(digits) for i in range(at, at + 1000)) for at in range(0, 250_000, 1000)]
+    assert corpus_pipeline.pack(spark, documents(spark, texts).coalesce(1), str(tmp_path)).agg({"length": "sum"}).first()[0] > 250_000
+
+    def kept(batches):
+        from shoplens.llm.wordwise import id_memo
+
+        memo = id_memo(WORDS)
+        time.sleep(0.1)  # so that every worker gets a part
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(map(len, memo)) + sum(map(len, memo.aside))])], ["chars"])
+
+    most = max(r.chars for r in spark.range(0, 24, 1, 24).mapInArrow(kept, "chars long").collect())
+    assert 1_000_000 < most < 2_100_000
