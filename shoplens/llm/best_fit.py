@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import write_and_read
-from .wordwise import id_memo, ids_of
+from .wordwise import id_memo
 
 CAPACITY = 2048
 END_ID = 0
@@ -215,8 +215,8 @@ def pieces_of(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
         memo, part, met = id_memo(tokenizer_file), TaskContext.get().partitionId(), [0] * (capacity + 1)
         rows, held = [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = ids_of(memo, text.as_py()) + end
+            for doc, ids in zip(batch.column(0).to_pylist(), memo.of(batch.column(1))):
+                ids += end
                 total, start = len(ids) // 4, 0
                 length = (total - 1) % capacity + 1
                 for piece in range(-(-total // capacity)):

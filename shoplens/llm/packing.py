@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .wordwise import MEMO_CHARS, id_memo, ids_of
+from .wordwise import MEMO_CHARS, id_memo
 
 MAX_LENGTH = 4096
 END_ID = 2
@@ -40,7 +40,7 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH, end_id
     end id alone. Repeated rows are packed once each. Rows are independent, so
     there is no shuffle, and a lost task repeats only its own part.
 
-    ``memo_chars`` limits the words whose ids a worker keeps (see ``WordMemo``):
+    ``memo_chars`` limits the words whose ids a worker keeps (see ``IdMemo``):
     fewer take less memory and more time, and give the same ids.
     """
     if longest < 1 or longest & (longest - 1):
@@ -54,8 +54,8 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH, end_id
         memo = id_memo(tokenizer_file, memo_chars)
         rows, held = [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = ids_of(memo, text.as_py()) + end
+            for doc, ids in zip(batch.column(0).to_pylist(), memo.of(batch.column(1))):
+                ids += end
                 total, start = len(ids) // 4, 0
                 for length in piece_lengths(total, longest):
                     rows.append((doc, start, length, total, ids[4 * start:4 * (start + length)]))

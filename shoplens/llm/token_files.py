@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir, write_and_read
-from .wordwise import id_memo, ids_of
+from .wordwise import id_memo
 
 END_ID = 2
 SEQUENCE_LENGTH = 2048
@@ -144,8 +144,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, length:
                     places.clear()
 
             while first is not None:
-                for doc, text in zip(first.column(0).to_pylist(), first.column(1)):
-                    found = ids_of(memo, text.as_py()) + end
+                for doc, found in zip(first.column(0).to_pylist(), memo.of(first.column(1))):
+                    found += end
                     places.append((doc, ids.written, len(found) // 4))
                     ids.add(found)
                     if len(places) >= INDEX_ROWS:

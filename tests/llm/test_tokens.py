@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from shoplens.llm.packing import pack, piece_lengths, write_buckets
 from shoplens.llm.token_counts import count_memo, count_tokens
 from shoplens.session import shared_dir
 
-from .rows import documents, odd_texts
+from .rows import documents, odd_texts, prose
 
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 
@@ -37,6 +38,46 @@ def test_word_by_word_equals_whole_text(text):
     assert sum(map(sum, COUNTS.of(text))) == len(MEMOS[BYTES][1].encode(text, add_special_tokens=False).ids)
 
 
+class CountingTokenizer:
+    """Passes texts on to the library and counts them."""
+
+    def __init__(self, file: str):
+        self.tokenizer, self.texts = Tokenizer.from_file(file), 0
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode(self, text, **options):
+        self.texts += 1
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+@pytest.mark.parametrize("file", [BYTES, WORDS])
+def test_new_words_are_encoded_together(file):
+    texts = [prose(2000, seed) for seed in range(5)] + odd_texts() + ["nul\0 in a text", "e\u0301. ő, x—. 3.5 a.b,c"]
+    counting = CountingTokenizer(file)
+    memo = wordwise.IdMemo(counting)
+    found = list(memo.of(pa.array(texts)))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library_ids(file, text) for text in texts]
+    assert len(memo.words) > 3000 and counting.texts < 100
+
+
+def test_full_memo_keeps_words_in_use():
+    texts = [prose(300, seed) for seed in range(40)]
+    counting = CountingTokenizer(BYTES)
+    memo = wordwise.IdMemo(counting)
+    memo.most_chars = 20_000
+    for _ in range(2):
+        found = list(memo.of(pa.array(texts)))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library_ids(BYTES, text) for text in texts]
+        assert all(sum(map(len, words)) <= memo.most_chars for words in (memo, memo.aside))
+    assert len(memo.aside.words) > 0
+
+
 def test_blocks_join_to_the_text():
     text = "".join(random.Random(3).choices("ab \n", k=5000))
     parts = list(wordwise.blocks(text, 50))
