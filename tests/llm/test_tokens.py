@@ -66,6 +66,15 @@ def test_new_words_are_encoded_together(file):
     assert len(memo.words) > 3000 and counting.texts < 100
 
 
+def test_words_are_looked_up_once_for_many_texts(monkeypatch):
+    memo, looked_up = wordwise.IdMemo(Tokenizer.from_file(BYTES)), []
+    monkeypatch.setattr(memo, "_look_up", lambda words: looked_up.extend(words.to_pylist()) or wordwise.IdMemo._look_up(memo, words))
+    text = prose(300)
+    found = list(memo.of(pa.array([text] * 500)))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in set(found)] == [library_ids(BYTES, text)] and len(found) == 500
+    assert 100 < len(looked_up) == len(set(looked_up))
+
+
 def test_full_memo_keeps_words_in_use():
     texts = [prose(300, seed) for seed in range(40)]
     counting = CountingTokenizer(BYTES)
